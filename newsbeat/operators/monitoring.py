@@ -52,16 +52,23 @@ def is_blank_contract(text: str | Column) -> Column:
     return has_no_visible_char(text)
 
 
-def approx_distinct_texts(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct texts per (keyword, day).
-
-    Landed copies do not change a distinct count, so no record shuffle is
-    needed: one partially aggregated sketch per group and map task.
+def approx_distinct_texts(messages: DataFrame, lg_nominal: int = 14) -> DataFrame:
+    """Theta-sketch estimate of distinct texts per (keyword, day).
+
+    A theta sketch keeps up to 2^lg_nominal hashed values, so it counts
+    exactly below that many distinct texts and has a relative standard error
+    of about 1/sqrt(2^lg_nominal) (0.8% at the default) above it.  Landed
+    copies do not change a distinct count, so no record shuffle is needed:
+    sketches are built per map task and merged per group.
     """
+    # The sketch ignores empty strings, so every text gets a one-character
+    # prefix; the mapping is injective and keeps nulls null.
     rows = messages.select(normalize_keyword("key").alias("keyword"),
-                           utc_day("timestamp").alias("day"), decode_utf8("value").alias("text"))
+                           utc_day("timestamp").alias("day"),
+                           F.concat(F.lit("t"), decode_utf8("value")).alias("text"))
     return (rows.groupBy("keyword", "day")
-            .agg(F.approx_count_distinct("text", rsd).cast("double").alias("distinct_texts")))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("text", lg_nominal))
+                 .cast("double").alias("distinct_texts")))
 
 
 def message_length_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -85,6 +85,21 @@ def duck_rows(con, sql: str, columns: list[str]) -> Counter:
     return Counter(tuple(norm(row[i]) for i in idx) for row in rel.fetchall())
 
 
+def assert_close_rows(got: list[tuple], want: list[tuple], n_key: int, label: str = "",
+                      tol: float = 1e-9) -> None:
+    """Rows keyed by their first ``n_key`` values; other values equal or within ``tol``."""
+    g = {r[:n_key]: r[n_key:] for r in got}
+    w = {r[:n_key]: r[n_key:] for r in want}
+    assert len(g) == len(got) and len(w) == len(want), f"{label}: repeated keys"
+    assert set(g) == set(w), f"{label}: keys differ, e.g. {list(set(g) ^ set(w))[:3]}"
+    for k, vals in w.items():
+        for a, b in zip(g[k], vals):
+            if isinstance(b, float) and a is not None:
+                assert abs(a - b) <= tol * max(1.0, abs(b)), f"{label}: {k}: {a} != {b}"
+            else:
+                assert a == b, f"{label}: {k}: {a} != {b}"
+
+
 def assert_same_rows(got: Counter, want: Counter, label: str = "") -> None:
     missing = want - got
     extra = got - want
