@@ -23,7 +23,7 @@ from newsbeat.operators.enrich import decode_records, enrich, replay_scorer
 from newsbeat.operators.sentiment import score_replay
 from newsbeat.plans.bundle import load_bundle
 from newsbeat.session import fresh_dir, job_dir
-from newsbeat.sources.messages import RECORD_KEY, read_landed_stream
+from newsbeat.sources.messages import RECORD_KEY, read_landed_stream, read_message_stream
 from newsbeat.sources.tables import read_table, stream_glob, table_path
 
 PROCESSING_TIME = "10 seconds"
@@ -74,13 +74,16 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 
 def distinct_record_stream(spark: SparkSession, data_dir: str, cols: tuple[str, ...],
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           messages_path: str | None = None) -> DataFrame:
     """Landed records as a stream, one row per (topic, partition, offset).
 
-    No watermark is set: a copy landed long after its first copy is still
-    recognised, and no record is ever dropped as late.
+    ``messages_path`` (a folder of landed message files) overrides the data
+    folder's table.  No watermark is set: a copy landed long after its first
+    copy is still recognised, and no record is ever dropped as late.
     """
-    stream = read_landed_stream(spark, data_dir, max_files_per_trigger)
+    stream = (read_message_stream(spark, messages_path, max_files_per_trigger) if messages_path
+              else read_landed_stream(spark, data_dir, max_files_per_trigger))
     return stream.select(*RECORD_KEY, *cols).dropDuplicates(RECORD_KEY)
 
 
@@ -91,11 +94,17 @@ RESULT_SCHEMA = ("id string, event_time timestamp, text string, sentiment_label
 def enrich_stream(spark: SparkSession, data_dir: str, results_path: str | None = None,
                   checkpoint: str | None = None, trigger: str | None = None,
                   max_files_per_trigger: int | None = None,
-                  on_batch: Callable[[int, int], None] | None = None) -> StreamingQuery:
-    """Enrich records as they arrive and append each non-empty batch to the results."""
+                  on_batch: Callable[[int, int], None] | None = None,
+                  messages_path: str | None = None) -> StreamingQuery:
+    """Enrich records as they arrive and append each non-empty batch to the results.
+
+    The model bundle and the logged replies of ``data_dir`` are static sides;
+    messages come from ``messages_path`` when given, else the data folder.
+    """
     model = load_bundle(spark, data_dir)
     replies = read_table(spark, data_dir, "sentiment_replies")
-    records = distinct_record_stream(spark, data_dir, ("value", "timestamp"), max_files_per_trigger)
+    records = distinct_record_stream(spark, data_dir, ("value", "timestamp"), max_files_per_trigger,
+                                     messages_path)
     rows = enrich(records, model, replay_scorer(replies), spark)
     target = results_path or job_dir(spark, "results-stream")
     writer = (rows.writeStream.foreachBatch(batch_writer(target, on_batch))
@@ -142,13 +151,18 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_stream(spark: SparkSession, data_dir: str, topic_path: str | None = None,
                   checkpoint: str | None = None, trigger: str | None = None,
-                  max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Flatten archived responses into messages as they arrive (specs are static)."""
+                  max_files_per_trigger: int | None = None,
+                  responses_path: str | None = None) -> StreamingQuery:
+    """Flatten archived responses into messages as they arrive (specs are static).
+
+    Responses come from ``responses_path`` (a folder) when given, else the
+    data folder's table.
+    """
     schema = read_table(spark, data_dir, "api_responses").schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    responses = reader.parquet(stream_glob(table_path(data_dir, "api_responses")))
+    responses = reader.parquet(responses_path or stream_glob(table_path(data_dir, "api_responses")))
     messages = I.ingest_messages(responses, read_table(spark, data_dir, "fetch_specs"))
     target = topic_path or job_dir(spark, "message-topic-stream")
     writer = (messages.writeStream.foreachBatch(batch_writer(target))
