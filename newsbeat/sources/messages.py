@@ -65,10 +65,17 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): landed copies count once.
 
-    Select only the columns a job needs before calling this, so the shuffle
-    on the record key moves as few bytes as possible.
+    The landing guarantees that rows equal in (topic, partition, offset) are
+    identical copies, so a plain ``distinct`` over the selected columns is the
+    same as deduplicating on the key.  It plans as a hash aggregate with a
+    map-side combine, where a key-only deduplication keeping other columns
+    would need a sort-based aggregate (its buffers are not fixed-width).
+    Select only the columns a job needs before calling this; streaming
+    inputs deduplicate on the key with state instead.
     """
-    return df.dropDuplicates(RECORD_KEY)
+    if df.isStreaming:
+        return df.dropDuplicates(RECORD_KEY)
+    return df.distinct()
 
 
 def with_text(df: DataFrame, name: str = "text") -> DataFrame:
