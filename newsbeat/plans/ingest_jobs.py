@@ -9,6 +9,7 @@ from newsbeat.operators import ingest as I
 from newsbeat.session import cut_lineage, fresh_dir
 from newsbeat.sinks.results import table_exists
 from newsbeat.sinks.topic import publish_messages
+from newsbeat.sources import fetch as FE
 from newsbeat.sources.tables import read_table
 
 
@@ -100,3 +101,29 @@ def spec_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.video_fanout(_responses(spark, data_dir))
+
+
+def _replay(spark: SparkSession, data_dir: str) -> FE.ArchiveTransport:
+    return FE.ArchiveTransport(_responses(spark, data_dir))
+
+
+def fetch_news(spark: SparkSession, data_dir: str, transport=None, as_of: str | None = None) -> DataFrame:
+    """One article-search response per planned news request.
+
+    Without a transport the archived responses are replayed (the latest one
+    per spec); pass ``fetch.HttpTransport`` to call the live API.
+    """
+    requests = plan_requests(spark, data_dir, as_of)
+    return FE.fetch_news(requests, transport or _replay(spark, data_dir))
+
+
+def fetch_videos(spark: SparkSession, data_dir: str, transport=None, as_of: str | None = None) -> DataFrame:
+    """One first-page video-search response per planned video request."""
+    requests = plan_requests(spark, data_dir, as_of)
+    return FE.fetch_videos(requests, transport or _replay(spark, data_dir))
+
+
+def fetch_comments(spark: SparkSession, data_dir: str, transport=None, as_of: str | None = None) -> DataFrame:
+    """One comment-thread response per video found by the fetched searches."""
+    t = transport or _replay(spark, data_dir)
+    return FE.fetch_comments(fetch_videos(spark, data_dir, t, as_of), t)
