@@ -155,7 +155,7 @@ def test_reply_decoding_cases(spark):
 
 def test_request_text_cases(spark):
     # Made-up texts: padding with tabs and newlines, long ASCII, emoji, and quotes.
-    texts = ["\t\tHello\n\n", "a" * 600, "\U0001F600" * 300, 'say "hi" \\ \x01', "　", " "]
+    texts = ["\t\tHello\n\n", "a" * 600, "\U0001F600" * 300, 'say "hi" \\ \x01 end', "　", " "]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
     rows = {r.i: r for r in df.select("i", make_snippet("text").alias("s"),
                                       is_blank("text").alias("b")).collect()}
