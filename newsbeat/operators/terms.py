@@ -46,7 +46,7 @@ def trending_terms_daily(messages: DataFrame, n: int = 10, min_count: int = 5) -
               .agg(F.count(F.lit(1)).alias("occurrences")))
     prev = counts.select(F.date_add("day", 1).alias("day"), "term",
                          F.col("occurrences").alias("previous"))
-    first_day = counts.select(F.min("day")).scalar()
+    first_day = messages.select(F.min(utc_day("timestamp"))).scalar()
     scored = (counts.where((F.col("occurrences") >= min_count) & (F.col("day") > first_day))
               .join(prev, ["day", "term"], "left")
               .withColumn("previous", F.coalesce("previous", F.lit(0)).cast("long"))

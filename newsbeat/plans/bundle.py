@@ -15,6 +15,7 @@ from newsbeat.sources.tables import read_table, table_path
 
 _LOCK = threading.Lock()
 _SAVED: dict[tuple, str] = {}
+_LOADED: dict[str, TopicModel] = {}
 
 
 def holdout_flag(path: str | Column = "path") -> Column:
@@ -25,6 +26,7 @@ def holdout_flag(path: str | Column = "path") -> Column:
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted corpus files of a data folder."""
     return read_corpus(read_table(spark, data_dir, "corpus_files"))
 
 
@@ -51,6 +53,14 @@ def bundle_path(spark: SparkSession, data_dir: str, holdout: bool) -> str:
         return _SAVED[key]
 
 
+def load_saved(path: str) -> TopicModel:
+    """Load a saved bundle once per process; later jobs reuse the loaded models."""
+    with _LOCK:
+        if path not in _LOADED:
+            _LOADED[path] = TopicModel.load(path)
+        return _LOADED[path]
+
+
 def load_bundle(spark: SparkSession, data_dir: str, holdout: bool = False) -> TopicModel:
     """The saved bundle of ``data_dir`` (fitted on all accepted files unless ``holdout``)."""
-    return TopicModel.load(bundle_path(spark, data_dir, holdout))
+    return load_saved(bundle_path(spark, data_dir, holdout))

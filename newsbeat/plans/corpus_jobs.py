@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsbeat.functions.text import content_tokens, has_no_visible_char, has_non_ascii
 from newsbeat.operators import vectorize as V
 from newsbeat.operators.classify import TopicModel, coefficient_table, index_labels
-from newsbeat.plans.bundle import corpus, holdout_flag, load_bundle, train_and_save
+from newsbeat.plans.bundle import bundle_path, corpus, holdout_flag, load_bundle, train_and_save
 from newsbeat.session import fresh_dir
 from newsbeat.sources.corpus import validate_corpus as validate
 from newsbeat.sources.tables import read_table
@@ -111,12 +111,15 @@ def index_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_topic_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Train on non-held-out files, save the bundle, reload it and predict held-out files.
 
-    Returns (path, label, category) of every held-out file.
+    With ``model_path`` the bundle is trained and written there, replacing an
+    earlier one; without it the process-wide holdout bundle of the data
+    folder is used (trained and saved on first use).  Returns (path, label,
+    category) of every held-out file, predicted by the reloaded bundle.
     """
     docs = corpus(spark, data_dir)
-    path = model_path or fresh_dir(spark, "topic-model")
-    train_and_save(spark, docs.where(~holdout_flag()), path)
-    model = TopicModel.load(path)
+    if model_path:
+        train_and_save(spark, docs.where(~holdout_flag()), model_path)
+    model = TopicModel.load(model_path or bundle_path(spark, data_dir, holdout=True))
     return model.predict(docs.where(holdout_flag()).select("path", "label", "text")) \
         .select("path", "label", "category")
 

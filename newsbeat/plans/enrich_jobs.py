@@ -14,7 +14,7 @@ from newsbeat.plans.bundle import load_bundle
 from newsbeat.session import cut_lineage, fresh_dir
 from newsbeat.sinks.results import append_results, replace_days
 from newsbeat.sources.messages import RECORD_KEY, distinct_records, read_messages
-from newsbeat.sources.tables import read_table
+from newsbeat.sources.tables import read_table, spread
 
 
 def _records(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -23,7 +23,7 @@ def _records(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) ->
 
 
 def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "sentiment_replies")
+    return spread(read_table(spark, data_dir, "sentiment_replies"))
 
 
 def sentiment_requests(spark: SparkSession, data_dir: str) -> DataFrame:

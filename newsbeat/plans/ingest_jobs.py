@@ -10,7 +10,7 @@ from newsbeat.session import cut_lineage, fresh_dir
 from newsbeat.sinks.results import table_exists
 from newsbeat.sinks.topic import publish_messages
 from newsbeat.sources import fetch as FE
-from newsbeat.sources.tables import read_table
+from newsbeat.sources.tables import read_table, spread
 
 
 def _specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def _specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "api_responses")
+    return spread(read_table(spark, data_dir, "api_responses"))
 
 
 def plan_requests(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:

@@ -1,8 +1,9 @@
 """Result-table writers: append, merge by record id, replace event days, JDBC.
 
-Tables are Parquet folders.  A merge rewrites only the hash buckets of ids it
-touches, using dynamic partition overwrite on a checkpointed (lineage-cut)
-merge result, so re-running a batch leaves the table unchanged.
+Tables are Parquet folders.  A merge rewrites only the (event day, id hash
+bucket) partitions a batch touches, using dynamic partition overwrite on a
+checkpointed (lineage-cut) merge result, so re-running a batch leaves the
+table unchanged.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from newsbeat.functions.time import utc_day
 from newsbeat.session import cut_lineage
 
-ID_BUCKETS = 64
+ID_BUCKETS = 8
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -32,33 +34,42 @@ def append_results(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+MERGE_PARTITIONS = ["event_date", "id_bucket"]
+
+
+def _with_merge_keys(df: DataFrame, buckets: int) -> DataFrame:
+    return (df.withColumn("event_date", utc_day("event_time"))
+            .withColumn("id_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")))
 
 
 def upsert_results(spark: SparkSession, batch: DataFrame, path: str,
                    buckets: int = ID_BUCKETS) -> None:
     """Merge ``batch`` into the table at ``path`` keyed by ``id``.
 
-    New ids are inserted, existing ids replaced; within the batch one row per
-    id is kept.  Only the id buckets present in the batch are rewritten.
+    New ids are inserted and existing ids replaced; within the batch one row
+    per id is kept.  The table is partitioned by event day and id hash
+    bucket; a record's day never changes, so only the (day, bucket)
+    partitions the batch touches are read and rewritten, however large the
+    table has grown.  The merge result is checkpointed before the dynamic
+    partition overwrite, so the overwrite never reads what it replaces.
     """
-    incoming = batch.dropDuplicates(["id"]).withColumn("id_bucket", _bucket(buckets))
+    incoming = _with_merge_keys(batch.dropDuplicates(["id"]), buckets)
     if not table_exists(spark, path):
-        incoming.write.mode("overwrite").partitionBy("id_bucket").parquet(path)
+        incoming.write.mode("overwrite").partitionBy(*MERGE_PARTITIONS).parquet(path)
         return
     current = spark.read.parquet(path)
-    touched = incoming.select("id_bucket").distinct()
-    kept = (current.join(touched, "id_bucket", "left_semi")
+    touched = incoming.select(*MERGE_PARTITIONS).distinct()
+    kept = (current.join(touched, MERGE_PARTITIONS, "left_semi")
             .join(incoming.select("id"), "id", "left_anti"))
     merged = cut_lineage(kept.unionByName(incoming.select(*current.columns)))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("id_bucket").parquet(path))
+     .partitionBy(*MERGE_PARTITIONS).parquet(path))
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
+    """The result columns of a merged table, without its partition columns."""
     df = spark.read.parquet(path)
-    return df.drop("id_bucket") if "id_bucket" in df.columns else df
+    return df.drop(*[c for c in MERGE_PARTITIONS if c in df.columns])
 
 
 def replace_days(spark: SparkSession, recomputed: DataFrame, path: str,
