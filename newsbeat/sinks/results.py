@@ -15,7 +15,10 @@ from pyspark.sql.utils import AnalysisException
 from newsbeat.functions.time import utc_day
 from newsbeat.session import cut_lineage
 
-ID_BUCKETS = 8
+# Id hash buckets per event day.  Raise it for large tables so that one
+# (day, bucket) partition stays around a few hundred megabytes; a merge then
+# rewrites only the buckets its batch touches.
+ID_BUCKETS = 1
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
