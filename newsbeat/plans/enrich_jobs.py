@@ -33,6 +33,7 @@ def sentiment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and score of every logged sentiment reply, with the neutral fallback."""
     return S.decode_sentiment(_replies(spark, data_dir))
 
 

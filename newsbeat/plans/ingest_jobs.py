@@ -28,22 +28,27 @@ def plan_requests(spark: SparkSession, data_dir: str, as_of: str | None = None)
 
 
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One text per article of every archived news response."""
     return I.extract_articles(_responses(spark, data_dir))
 
 
 def extract_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Video ids found by archived video searches (channels, playlists and empty ids skipped)."""
     return I.extract_video_ids(_responses(spark, data_dir))
 
 
 def extract_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One text per non-empty top-level comment of every archived comment-thread response."""
     return I.extract_comments(_responses(spark, data_dir))
 
 
 def video_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each found video paired with the comments fetched for it right after its search."""
     return I.video_comments(_responses(spark, data_dir))
 
 
 def cap_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result-array length of every parseable response before and after its spec's cap."""
     return I.cap_results(_responses(spark, data_dir), _specs(spark, data_dir))
 
 
@@ -59,6 +64,7 @@ def validate_responses(spark: SparkSession, data_dir: str,
 
 
 def response_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived responses per (spec, endpoint, UTC day, outcome)."""
     return I.response_health_daily(_responses(spark, data_dir))
 
 
@@ -91,15 +97,18 @@ def incremental_ingest(spark: SparkSession, data_dir: str, state_path: str | Non
 
 
 def repeated_poll_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages a fetcher republished on several polls, with first and last poll times."""
     return I.repeated_poll_items(_origin_messages(spark, data_dir))
 
 
 def spec_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses and ingested messages per fetch spec, including specs without responses."""
     return I.spec_yield(_specs(spark, data_dir), _responses(spark, data_dir),
                         _origin_messages(spark, data_dir))
 
 
 def video_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per found video: times found, distinct finding specs and extracted comments."""
     return I.video_fanout(_responses(spark, data_dir))
 
 

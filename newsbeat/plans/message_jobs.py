@@ -21,34 +21,42 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, distinct texts and blank records per (keyword, UTC day)."""
     return M.keyword_volume_daily(read_messages(spark, data_dir))
 
 
 def approx_distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of distinct texts per (keyword, UTC day), without a record shuffle."""
     return M.approx_distinct_texts(read_messages(spark, data_dir))
 
 
 def message_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact records and approximate median and 95th-percentile text length per keyword."""
     return M.message_length_quantiles(read_messages(spark, data_dir))
 
 
 def repost_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts published at least twice under one keyword, with copies and first and last times."""
     return M.repost_counts(read_messages(spark, data_dir))
 
 
 def partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct offsets, offset range and time range per topic partition."""
     return M.partition_summary(read_messages(spark, data_dir))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of offsets missing between each partition's first and last landed offset."""
     return M.offset_gaps(read_messages(spark, data_dir))
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records more than an hour behind the latest timestamp of an earlier offset in their partition."""
     return M.late_messages(read_messages(spark, data_dir))
 
 
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record positions landed more than once, with copy counts and whether the copies agree."""
     return M.duplicate_records(read_messages(spark, data_dir))
 
 
@@ -63,22 +71,27 @@ def quarantine_messages(spark: SparkSession, data_dir: str,
 
 
 def strip_source_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source tag, fetcher name and body text of every record."""
     return M.strip_source_tag(read_messages(spark, data_dir))
 
 
 def source_mix_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per (keyword, source tag); untagged records have a null source."""
     return M.source_mix_per_key(read_messages(spark, data_dir))
 
 
 def top_terms_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent content terms of each keyword's records."""
     return TR.top_terms_per_key(read_messages(spark, data_dir))
 
 
 def trending_terms_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten terms whose counts rose most against the previous day."""
     return TR.trending_terms_daily(read_messages(spark, data_dir))
 
 
 def approx_heavy_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate twenty most frequent terms over all records, in one pass."""
     return TR.approx_heavy_terms(read_messages(spark, data_dir))
 
 

@@ -27,6 +27,10 @@ def build_session(master: str | None = None, app_name: str = "newsbeat",
     for key, value in SQL_DEFAULTS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
+    # Streaming deduplication and windowed state live in RocksDB, off the JVM
+    # heap, so state that grows with distinct records does not pressure GC.
+    builder = builder.config("spark.sql.streaming.stateStore.providerClass",
+                             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():

@@ -35,6 +35,11 @@ def validate_corpus(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     return files.select("path", corpus_status("path", "content", root).alias("status"))
 
 
+def drop_incomplete(files: DataFrame) -> DataFrame:
+    """Drop listed files without a path or content; empty strings are kept."""
+    return files.na.drop(subset=["path", "content"])
+
+
 def read_corpus(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """(path, label, text) for files exactly one folder below ``root`` named *.txt.
 
@@ -43,16 +48,20 @@ def read_corpus(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """
     status = corpus_status("path", "content", root)
     rel = _relative(F.col("path"), root)
-    return (files.where(status.isin("ok", "empty"))
+    return (drop_incomplete(files).where(status.isin("ok", "empty"))
             .select("path", F.get(F.split(rel, "/", -1), 0).alias("label"),
                     F.col("content").alias("text")))
 
 
-def list_corpus_files(spark: SparkSession, root: str) -> DataFrame:
-    """(path, content) for every file below ``root`` on any Hadoop file system.
+def list_corpus_files(spark: SparkSession, root: str, min_partitions: int | None = None) -> DataFrame:
+    """(path, content) for every file one folder below ``root``, on any Hadoop file system.
 
-    The binary-file reader keeps empty files (the text reader would skip
-    them), so the document count used for IDF includes them.
+    ``wholeTextFiles`` keeps empty files, which the DataFrame file readers
+    skip (a zero-length file gets no split), and the document count used for
+    IDF must include them.  A folder matched one level down is read without
+    recursion, so files in deeper folders are listed too and rejected by
+    ``read_corpus``.
     """
-    raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root))
-    return raw.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
+    pattern = f"{root.rstrip('/')}/*/*"
+    files = spark.sparkContext.wholeTextFiles(pattern, minPartitions=min_partitions)
+    return spark.createDataFrame(files, "path string, content string")

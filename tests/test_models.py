@@ -179,3 +179,14 @@ def test_replace_results_days_only_touches_chosen_days(spark):
     cols = ["id", "event_time", "text", "sentiment_label", "sentiment_score", "category", "keywords"]
     assert rows_of(out, cols) == rows_of(enrich_jobs.enriched(spark, path), cols)
     assert out.where(F.col("event_date") != F.to_date("event_time")).count() == 0
+
+
+def test_upsert_with_several_buckets_per_day(spark):
+    path = data_dir("sf0.001")
+    rows = enrich_jobs.enriched(spark, path)
+    table = fresh_dir(spark, "test-merge-buckets")
+    upsert_results(spark, rows.where(F.col("sentiment_label") != "neutral"), table, buckets=4)
+    upsert_results(spark, rows, table, buckets=4)
+    upsert_results(spark, rows.where(F.col("sentiment_label") == "neutral"), table, buckets=4)
+    cols = ["id", "event_time", "text", "sentiment_label", "sentiment_score", "category", "keywords"]
+    assert rows_of(read_results(spark, table), cols) == rows_of(rows, cols)
