@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsbeat.functions.time import utc_day
-from newsbeat.functions.text import normalize_keyword
+from newsbeat.functions.text import is_blank, make_snippet, normalize_keyword
 from newsbeat.operators import sentiment as S
 from newsbeat.operators.enrich import decode_records, enrich, replay_scorer
 from newsbeat.operators.vectorize import FEATURES, attach_keywords
@@ -147,3 +147,31 @@ def replace_results_days(spark: SparkSession, data_dir: str, first_day: str, las
     recomputed = with_event_date(enrich(days, model, replay_scorer(_replies(spark, data_dir)), spark))
     replace_days(spark, recomputed, target)
     return spark.read.parquet(target)
+
+
+def keyword_category_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per (keyword, UTC day, predicted category): which topics a brand is
+    discussed in, day by day."""
+    model = load_bundle(spark, data_dir)
+    rec = _records(spark, data_dir, ("key",)).select(
+        *RECORD_KEY, "key", "timestamp", F.make_valid_utf8(F.col("value").cast("string")).alias("text"))
+    pred = model.predict(rec)
+    return (pred.groupBy(normalize_keyword("key").alias("keyword"), utc_day("timestamp").alias("day"),
+                         "category")
+            .agg(F.count(F.lit(1)).alias("records")))
+
+
+def reply_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: records needing no request (blank), records whose snippet has a
+    logged reply, and records without one (scored neutral by the fallback)."""
+    decoded = decode_records(_records(spark, data_dir))
+    replied = _replies(spark, data_dir).select(F.col("inputs").alias("snippet")).distinct() \
+        .withColumn("has_reply", F.lit(True))
+    keyed = decoded.withColumn("snippet", F.when(~is_blank("text"), make_snippet("text")))
+    joined = keyed.join(replied, "snippet", "left")
+    state = (F.when(F.col("snippet").isNull(), F.lit("blank"))
+             .when(F.col("has_reply"), F.lit("replied")).otherwise(F.lit("unreplied")))
+    return (joined.groupBy(utc_day("timestamp").alias("day"))
+            .agg(*[F.sum((state == s).cast("long")).alias(f"{s}_records")
+                   for s in ("blank", "replied", "unreplied")],
+                 F.count(F.lit(1)).alias("records")))

@@ -320,3 +320,35 @@ def test_write_lines_and_decode(spark, folder):
     got = rows_of(message_jobs.decode_messages(spark, data_dir(folder)),
                   ["text", "timestamp", "topic", "partition", "offset"])
     assert_same_rows(got, decoded, folder)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_reply_coverage_daily(spark, folder):
+    inputs = {r["inputs"] for r in pq.read_table(f"{data_dir(folder)}/sentiment_replies.parquet").to_pylist()}
+    want = defaultdict(lambda: [0, 0, 0, 0])
+    for r in records(folder):
+        t = text_of(r)
+        c = want[r["timestamp"].date().isoformat()]
+        c[0 if is_blank(t) else (1 if snippet(t) in inputs else 2)] += 1
+        c[3] += 1
+    got = rows_of(enrich_jobs.reply_coverage_daily(spark, data_dir(folder)),
+                  ["day", "blank_records", "replied_records", "unreplied_records", "records"])
+    assert_same_rows(got, Counter((d, *v) for d, v in want.items()), folder)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_category_reports_add_up(spark, folder):
+    path = data_dir(folder)
+    by_key = enrich_jobs.keyword_category_daily(spark, path).groupBy("day", "category").sum("records")
+    per_day = Counter({(r.day.isoformat(), r.category): r["sum(records)"] for r in by_key.collect()})
+    volume = Counter({(r.day.isoformat(), r.category): r.records
+                      for r in enrich_jobs.category_volume_daily(spark, path).collect()})
+    assert per_day == volume
+    assert sum(volume.values()) == len(records(folder))
+    mix = enrich_jobs.category_sentiment_mix(spark, path).collect()
+    replies = replayed(folder)
+    labels = Counter(sentiment_of(r, replies)[0] for r in records(folder))
+    summed = Counter()
+    for r in mix:
+        summed[r.sentiment_label] += r.records
+    assert summed == labels
