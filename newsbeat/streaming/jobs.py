@@ -19,18 +19,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsbeat.functions.text import decode_utf8, normalize_keyword
 from newsbeat.operators import ingest as I
-from newsbeat.operators.enrich import decode_records, enrich, replay_scorer
+from newsbeat.operators.enrich import enrich, replay_scorer
 from newsbeat.operators.sentiment import score_replay
 from newsbeat.plans.bundle import load_bundle
 from newsbeat.session import fresh_dir, job_dir
 from newsbeat.sources.messages import RECORD_KEY, read_landed_stream, read_message_stream
 from newsbeat.sources.tables import read_table, stream_glob, table_path
 
-PROCESSING_TIME = "10 seconds"
+PROCESSING_TIME = "10 seconds"  # the process program's micro-batch interval
 
 
 def start(writer, trigger: str | None) -> StreamingQuery:
-    """Start with a 10 s processing-time trigger, or all available input when ``None``."""
+    """Start with a processing-time trigger (``PROCESSING_TIME`` in production),
+    or process all available input and stop when ``trigger`` is ``None``."""
     writer = writer.trigger(availableNow=True) if trigger is None else \
         writer.trigger(processingTime=trigger)
     return writer.start()

@@ -190,3 +190,43 @@ def test_upsert_with_several_buckets_per_day(spark):
     upsert_results(spark, rows.where(F.col("sentiment_label") == "neutral"), table, buckets=4)
     cols = ["id", "event_time", "text", "sentiment_label", "sentiment_score", "category", "keywords"]
     assert rows_of(read_results(spark, table), cols) == rows_of(rows, cols)
+
+
+def test_incremental_ingest_emits_nothing_on_a_rerun(spark):
+    from newsbeat.plans import ingest_jobs
+    path = data_dir("sf0.01")
+    state = fresh_dir(spark, "test-ingest-state")
+    first = ingest_jobs.incremental_ingest(spark, path, state_path=state).count()
+    assert first > 0
+    assert ingest_jobs.incremental_ingest(spark, path, state_path=state).count() == 0
+
+
+def test_enrich_messages_writes_nothing_for_empty_input(spark):
+    import os
+    import shutil
+    import tempfile
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = data_dir("sf0.001")
+    for name in ("corpus_files", "sentiment_replies", "fetch_specs", "api_responses"):
+        shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"))
+    spark.read.parquet(os.path.join(src, "messages.parquet")).limit(0) \
+        .write.parquet(os.path.join(scratch, "messages.parquet"))
+    target = fresh_dir(spark, "test-empty-results")
+    assert enrich_jobs.enrich_messages(spark, scratch, results_path=target).count() == 0
+    assert not os.path.exists(target.replace("file:", ""))
+
+
+def test_sentiment_latency_quantiles_rank_bounds(spark):
+    import pyarrow.parquet as pq
+    from collections import defaultdict as dd
+    from tests.test_message_reports import _rank_ok
+    groups = dd(list)
+    for r in pq.read_table(f"{data_dir('sf0.01')}/sentiment_replies.parquet").to_pylist():
+        if r["status"] is not None and r["latency_ms"] is not None:
+            groups[str(r["status"])[0] + "xx"].append(r["latency_ms"])
+    rows = enrich_jobs.sentiment_latency_quantiles(spark, data_dir("sf0.01")).collect()
+    assert {r.status_class for r in rows} == set(groups)
+    for r in rows:
+        lat = groups[r.status_class]
+        assert r.replies == len(lat)
+        assert _rank_ok(lat, r.p50, 0.5) and _rank_ok(lat, r.p90, 0.9) and _rank_ok(lat, r.p99, 0.99)
