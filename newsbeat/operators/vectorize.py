@@ -54,16 +54,35 @@ def term_statistics(tokens: DataFrame, doc_col: str = "path") -> DataFrame:
             .groupBy("term").agg(F.sum("tf").alias("cf"), F.count(F.lit(1)).alias("df")))
 
 
+def count_cutoff(stats: DataFrame, max_size: int) -> Column:
+    """Smallest total count a term may have and still be among the ``max_size``
+    most frequent, as a scalar subquery (0 when every term fits).
+
+    It comes from the histogram of counts (one row per distinct count,
+    far fewer than terms), summed from the highest count down.
+    """
+    hist = stats.groupBy("cf").agg(F.count(F.lit(1)).alias("terms"))
+    running = F.sum("terms").over(Window.orderBy(F.col("cf").desc())
+                                  .rowsBetween(Window.unboundedPreceding, 0))
+    cut = hist.withColumn("running", running).where(F.col("running") >= max_size) \
+        .select(F.max("cf")).scalar()
+    return F.coalesce(cut, F.lit(0))
+
+
 def fit_vocabulary(tokens: DataFrame, doc_col: str = "path", min_df: int = MIN_DF,
                    max_size: int = VOCAB_SIZE) -> DataFrame:
     """(idx, term, cf, df): terms in at least ``min_df`` documents, the
     ``max_size`` most frequent by (cf desc, term asc); idx 0 is the most frequent.
 
-    The cap bounds the result, so numbering it in one ordered partition is safe.
+    Terms below the count cutoff are dropped before the ordered top-N, so
+    the final merge sees at most the cap plus the terms tied at the cutoff
+    instead of the cap from every partition; the capped result is then
+    numbered in one ordered partition.
     """
     stats = term_statistics(tokens, doc_col).where(F.col("df") >= min_df)
     order = [F.col("cf").desc(), F.col("term").asc()]
-    top = stats.orderBy(*order).limit(max_size)
+    candidates = stats.where(F.col("cf") >= count_cutoff(stats, max_size))
+    top = candidates.orderBy(*order).limit(max_size)
     return top.select((F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("idx"),
                       "term", "cf", "df")
 

@@ -230,3 +230,14 @@ def test_sentiment_latency_quantiles_rank_bounds(spark):
         lat = groups[r.status_class]
         assert r.replies == len(lat)
         assert _rank_ok(lat, r.p50, 0.5) and _rank_ok(lat, r.p90, 0.9) and _rank_ok(lat, r.p99, 0.99)
+
+
+def test_vocabulary_cap_keeps_the_most_frequent_terms(spark):
+    from newsbeat.operators.vectorize import fit_vocabulary, tokenize_documents
+    docs = spark.createDataFrame(TINY, "path string, label string, text string")
+    tokens = tokenize_documents(docs)
+    full = [r.term for r in fit_vocabulary(tokens).orderBy("idx").collect()]
+    for cap in (1, 2, 3, 5, 7, 50):
+        capped = fit_vocabulary(tokens, max_size=cap).orderBy("idx").collect()
+        assert [r.term for r in capped] == full[:cap]
+        assert [r.idx for r in capped] == list(range(len(capped)))
