@@ -161,6 +161,17 @@ def fit_vectorizer(docs: DataFrame, doc_col: str = "path", text_col: str = "text
     return build_vectorizer(terms, idf)
 
 
+def vocabulary_side(vectorizer: Vectorizer, spark: SparkSession) -> DataFrame:
+    """(idx, term, idf) for joins: broadcast when its measured size allows.
+
+    The vocabulary is bounded by its cap, and its byte size is measured on
+    the driver, where it already is; above ``BROADCAST_VOCAB_BYTES`` the join
+    is left to a shuffle.
+    """
+    vocab = vectorizer.vocabulary_frame(spark)
+    return F.broadcast(vocab) if vectorizer.vocabulary_bytes() <= BROADCAST_VOCAB_BYTES else vocab
+
+
 def sparse_entries(vector_col: str | Column) -> Column:
     """array<struct<idx, weight>> of the non-zero slots of a sparse vector."""
     u = F.unwrap_udt(F.col(vector_col) if isinstance(vector_col, str) else vector_col)
@@ -187,8 +198,7 @@ def attach_keywords(df: DataFrame, vectorizer: Vectorizer, spark: SparkSession,
     Each of the k positions is resolved with a left join to the vocabulary,
     broadcast when its measured size allows, so no shuffle of ``df`` occurs.
     """
-    vocab = vectorizer.vocabulary_frame(spark).select("idx", "term")
-    small = vectorizer.vocabulary_bytes() <= BROADCAST_VOCAB_BYTES
+    vocab = vocabulary_side(vectorizer, spark).select("idx", "term")
     tops = F.col("_kw_idx")
     out = df.withColumn("_kw_idx", top_indices(features_col, k))
     names = []
@@ -196,7 +206,7 @@ def attach_keywords(df: DataFrame, vectorizer: Vectorizer, spark: SparkSession,
         pos_col, term_col = f"_kw_i{i}", f"_kw_t{i}"
         side = vocab.select(F.col("idx").alias(pos_col), F.col("term").alias(term_col))
         out = (out.withColumn(pos_col, F.get(tops, i))
-               .join(F.broadcast(side) if small else side, on=pos_col, how="left"))
+               .join(side, on=pos_col, how="left"))
         names.append(term_col)
     out = out.withColumn(out_col, F.array_compact(F.array(*[F.col(n) for n in names])))
     return out.drop("_kw_idx", *names, *[f"_kw_i{i}" for i in range(k)])
@@ -214,8 +224,6 @@ def long_form(df: DataFrame, vectorizer: Vectorizer, spark: SparkSession, doc_co
     pairs = F.zip_with(u_tf["indices"], u_tf["values"],
                        lambda i, v: F.struct(i.alias("idx"), v.alias("tf")))
     exploded = vec.select(doc_col, F.explode(pairs).alias("e"))
-    vocab = vectorizer.vocabulary_frame(spark)
-    small = vectorizer.vocabulary_bytes() <= BROADCAST_VOCAB_BYTES
     out = (exploded.select(doc_col, F.col("e.idx").alias("idx"), F.col("e.tf").cast("long").alias("tf"))
-           .join(F.broadcast(vocab) if small else vocab, "idx"))
+           .join(vocabulary_side(vectorizer, spark), "idx"))
     return out.select(doc_col, "idx", "term", "tf", (F.col("tf") * F.col("idf")).alias("weight"))

@@ -97,9 +97,8 @@ def corpus_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _whole_corpus_model(spark, data_dir)
     vec = model.featurize(corpus(spark, data_dir).select("path", "text"))
     top = vec.select("path", F.posexplode(V.top_indices(V.FEATURES, V.TOP_K)).alias("p", "idx"))
-    vocab = model.vectorizer.vocabulary_frame(spark).select("idx", "term")
-    small = model.vectorizer.vocabulary_bytes() <= V.BROADCAST_VOCAB_BYTES
-    return (top.join(F.broadcast(vocab) if small else vocab, "idx")
+    vocab = V.vocabulary_side(model.vectorizer, spark).select("idx", "term")
+    return (top.join(vocab, "idx")
             .select("path", (F.col("p") + 1).cast("int").alias("pos"), "term"))
 
 
@@ -155,11 +154,11 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = _whole_corpus_model(spark, data_dir)
     coef = coefficient_table(model, spark)
-    vocab = model.vectorizer.vocabulary_frame(spark).select(F.col("idx").alias("term_idx"), "term")
+    vocab = V.vocabulary_side(model.vectorizer, spark).select(F.col("idx").alias("term_idx"), "term")
     pairs = coef.select("label", "class_idx", "intercept",
                         F.explode(F.arrays_zip(F.col("term_idx").alias("term_idx"),
                                                F.col("weight").alias("coefficient"))).alias("e"))
     return (pairs.select("label", "class_idx", "intercept", F.col("e.term_idx").alias("term_idx"),
                          F.col("e.coefficient").alias("coefficient"))
-            .join(F.broadcast(vocab), "term_idx")
+            .join(vocab, "term_idx")
             .select("label", "class_idx", "intercept", "term", "coefficient"))
