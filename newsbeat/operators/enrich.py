@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsbeat.functions.text import tag_body
 from newsbeat.operators.classify import TopicModel
 from newsbeat.operators.sentiment import score_replay
 from newsbeat.operators.vectorize import FEATURES, attach_keywords
@@ -35,14 +36,20 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 
 def enrich(records: DataFrame, model: TopicModel, scorer: Scorer, spark: SparkSession,
-           keep_position: bool = False) -> DataFrame:
+           keep_position: bool = False, strip_tag: bool = False) -> DataFrame:
     """The seven-column result table for distinct message records.
 
     ``records`` must already hold one row per (topic, partition, offset).
+    By default the source tag stays in the text the models see, so source
+    and fetcher name count as terms; ``strip_tag`` classifies and extracts
+    keywords from the message body only.  Sentiment always uses the text as
+    sent to the service, and ``text`` in the result is never altered.
     """
     base = decode_records(records)
     scored = scorer(base)
-    classified = model.classify(model.featurize(scored, "text"), "category")
+    model_text = tag_body("text") if strip_tag else F.col("text")
+    featurized = model.featurize(scored.withColumn("_model_text", model_text), "_model_text")
+    classified = model.classify(featurized.drop("_model_text"), "category")
     with_kw = attach_keywords(classified, model.vectorizer, spark, FEATURES).drop(FEATURES)
     cols = [record_id().alias("id"), F.col("timestamp").alias("event_time"), "text",
             "sentiment_label", "sentiment_score", "category", "keywords"]

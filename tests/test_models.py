@@ -241,3 +241,23 @@ def test_vocabulary_cap_keeps_the_most_frequent_terms(spark):
         capped = fit_vocabulary(tokens, max_size=cap).orderBy("idx").collect()
         assert [r.term for r in capped] == full[:cap]
         assert [r.idx for r in capped] == list(range(len(capped)))
+
+
+def test_strip_tag_changes_only_model_inputs(spark):
+    from newsbeat.operators.enrich import enrich, replay_scorer
+    from newsbeat.sources.tables import read_table
+    path = data_dir("sf0.001")
+    model = load_bundle(spark, path)
+    scorer = replay_scorer(read_table(spark, path, "sentiment_replies"))
+    recs = distinct_records(read_messages(spark, path).select(*RECORD_KEY, "value", "timestamp"))
+    kept = {r.id: r for r in enrich(recs, model, scorer, spark).collect()}
+    stripped = {r.id: r for r in enrich(recs, model, scorer, spark, strip_tag=True).collect()}
+    assert kept.keys() == stripped.keys()
+    for k, r in stripped.items():
+        assert (r.text, r.sentiment_label, r.sentiment_score) == \
+            (kept[k].text, kept[k].sentiment_label, kept[k].sentiment_score)
+    tag = re.compile(r"^\[(NEWS|YTB) ([^\]]+)\] ")
+    for r in stripped.values():
+        body = tag.sub("", r.text or "", count=1)
+        body_tokens = set(re.split(r"[^A-Za-z0-9_]+", body.lower()))
+        assert set(r.keywords) <= body_tokens
