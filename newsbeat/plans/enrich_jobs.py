@@ -118,14 +118,16 @@ def enriched(spark: SparkSession, data_dir: str, keep_position: bool = False) ->
 def enrich_messages(spark: SparkSession, data_dir: str, results_path: str | None = None) -> DataFrame:
     """Enrich every record and append the rows to a results table.
 
-    The batch is written once and read back, so the expensive plan runs a
-    single time; an empty input writes nothing.
+    The rows are materialised once (a lineage cut in the shared folder), so
+    the expensive plan runs a single time for the write and the returned
+    DataFrame.  The table is partitioned by ``event_date`` (UTC day of the
+    record time) so readers prune by day; an empty input writes nothing.
     """
     target = results_path or fresh_dir(spark, "results")
     rows = enriched(spark, data_dir)
     staged = cut_lineage(rows)
     if not staged.isEmpty():
-        append_results(staged, target)
+        append_results(with_event_date(staged), target, partition_by=["event_date"])
     return staged
 
 
