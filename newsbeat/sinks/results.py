@@ -56,7 +56,8 @@ def upsert_results(spark: SparkSession, batch: DataFrame, path: str,
     table has grown.  The merge result is checkpointed before the dynamic
     partition overwrite, so the overwrite never reads what it replaces.
     """
-    incoming = _with_merge_keys(batch.dropDuplicates(["id"]), buckets)
+    # The batch feeds three branches of the merge; materialise it once.
+    incoming = cut_lineage(_with_merge_keys(batch.dropDuplicates(["id"]), buckets))
     if not table_exists(spark, path):
         incoming.write.mode("overwrite").partitionBy(*MERGE_PARTITIONS).parquet(path)
         return
