@@ -188,3 +188,34 @@ def score_remote(requests: DataFrame, transport_factory: Callable[[], Transport]
             yield pdf
 
     return src.mapInPandas(call, schema)
+
+
+class ReplyArchive:
+    """Answer sentiment requests from logged replies instead of the live service.
+
+    Each payload's snippet is matched exactly to a logged ``inputs``; the
+    latest reply (then the larger request id) supplies status, body and
+    latency.  A snippet that was never logged is recorded like a failed call:
+    null status, body and latency.  This is a join, not a per-row lookup.
+    """
+
+    def __init__(self, replies: DataFrame):
+        self.replies = replies
+
+    def score(self, requests: DataFrame) -> DataFrame:
+        order = F.struct("replied_at", "request_id")
+        reply = F.struct("status", "body", "latency_ms")
+        latest = (self.replies.groupBy("inputs").agg(F.max_by(reply, order).alias("r"))
+                  .select(F.col("inputs").alias("snippet"), "r.status", "r.body", "r.latency_ms"))
+        return requests.join(latest, "snippet", "left")
+
+
+def score_requests(requests: DataFrame, transport) -> DataFrame:
+    """Status, body and latency for every request, from a live or archived service.
+
+    ``transport`` is a ``ReplyArchive`` or a factory of HTTP transports (see
+    ``http_transport``), which is called once per task.
+    """
+    if isinstance(transport, ReplyArchive):
+        return transport.score(requests)
+    return score_remote(requests, transport)

@@ -32,6 +32,18 @@ def sentiment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(*RECORD_KEY, "snippet", "payload"))
 
 
+def score_sentiment_remote(spark: SparkSession, data_dir: str, transport=None) -> DataFrame:
+    """(topic, partition, offset, snippet, status, body, latency_ms): one sentiment
+    request per non-blank record.
+
+    Pass ``http_transport`` factories to call the hosted model; without a
+    transport the logged replies answer, as the service did.
+    """
+    requests = sentiment_requests(spark, data_dir)
+    scored = S.score_requests(requests, transport or S.ReplyArchive(_replies(spark, data_dir)))
+    return scored.select(*RECORD_KEY, "snippet", "status", "body", "latency_ms")
+
+
 def decode_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and score of every logged sentiment reply, with the neutral fallback."""
     return S.decode_sentiment(_replies(spark, data_dir))

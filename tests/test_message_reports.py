@@ -352,3 +352,19 @@ def test_category_reports_add_up(spark, folder):
     for r in mix:
         summed[r.sentiment_label] += r.records
     assert summed == labels
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_replayed_service_calls_decode_to_replayed_sentiment(spark, folder):
+    path = data_dir(folder)
+    calls = enrich_jobs.score_sentiment_remote(spark, path)
+    from newsbeat.operators.sentiment import decode_reply
+    decoded = calls.select("topic", "partition", "offset", decode_reply("status", "body").alias("d"))
+    got = rows_of(decoded.select("topic", "partition", "offset", "d.label", "d.score"),
+                  ["topic", "partition", "offset", "label", "score"])
+    replay = enrich_jobs.score_sentiment_replay(spark, path)
+    non_blank = {(r.topic, r.partition, r.offset) for r in calls.select("topic", "partition", "offset").collect()}
+    want = Counter((r.topic, r.partition, r.offset, r.sentiment_label, round(r.sentiment_score, 6))
+                   for r in replay.collect() if (r.topic, r.partition, r.offset) in non_blank)
+    assert got == want
+    assert calls.count() == enrich_jobs.sentiment_requests(spark, path).count()
