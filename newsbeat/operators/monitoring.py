@@ -35,16 +35,29 @@ def keyword_day_records(messages: DataFrame, with_text: bool = True) -> DataFram
 def keyword_volume_daily(messages: DataFrame) -> DataFrame:
     """Records, distinct texts and blank records per (keyword, day).
 
-    Texts are first counted per (keyword, day, text), which spreads a hot
-    keyword over many tasks; the second aggregation is partial.
+    Record counts deduplicate only (position, keyword, day, blank flag), so
+    the text is not shuffled for them; distinct texts need no record
+    deduplication at all (copies repeat a text), so the text is shuffled
+    once, partially aggregated per (keyword, day, text), which also spreads
+    a hot keyword over many tasks.
     """
-    rec = keyword_day_records(messages)
-    per_text = (rec.groupBy("keyword", "day", "text")
-                .agg(F.count(F.lit(1)).alias("n"),
-                     F.sum(is_blank_contract("text").cast("long")).alias("blank")))
-    return (per_text.groupBy("keyword", "day")
-            .agg(F.sum("n").alias("records"), F.count("text").alias("distinct_texts"),
-                 F.sum("blank").alias("blank_records")))
+    keyword = normalize_keyword("key").alias("keyword")
+    day = utc_day("timestamp").alias("day")
+    text = decode_utf8("value")
+    per_record = (distinct_records(messages.select(*RECORD_KEY, keyword, day,
+                                                   is_blank_contract(text).alias("blank")))
+                  .groupBy("keyword", "day")
+                  .agg(F.count(F.lit(1)).alias("records"),
+                       F.sum(F.col("blank").cast("long")).alias("blank_records")))
+    per_text = (messages.select(keyword, day, text.alias("text")).where(F.col("text").isNotNull())
+                .groupBy("keyword", "day", "text").agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("keyword", "day").agg(F.count(F.lit(1)).alias("distinct_texts"))
+                .withColumnRenamed("keyword", "t_keyword").withColumnRenamed("day", "t_day"))
+    joined = per_record.join(per_text, (F.col("keyword").eqNullSafe(F.col("t_keyword")))
+                             & (F.col("day") == F.col("t_day")), "left")
+    return joined.select("keyword", "day", "records",
+                         F.coalesce("distinct_texts", F.lit(0)).cast("long").alias("distinct_texts"),
+                         "blank_records")
 
 
 def is_blank_contract(text: str | Column) -> Column:
@@ -72,11 +85,17 @@ def approx_distinct_texts(messages: DataFrame, lg_nominal: int = 14) -> DataFram
 
 
 def message_length_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Exact record count and approximate p50, p95 of text length per keyword."""
-    rec = keyword_day_records(messages).where(F.col("text").isNotNull())
+    """Exact record count and approximate p50, p95 of text length per keyword.
+
+    Lengths are computed before deduplication, so only (position, keyword,
+    length) is shuffled, never the text.
+    """
+    rec = distinct_records(messages.where(F.col("value").isNotNull())
+                           .select(*RECORD_KEY, normalize_keyword("key").alias("keyword"),
+                                   code_points(decode_utf8("value")).alias("length")))
     return (rec.groupBy("keyword")
             .agg(F.count(F.lit(1)).alias("records"),
-                 F.percentile_approx(code_points("text"), [0.5, 0.95], accuracy).alias("q"))
+                 F.percentile_approx("length", [0.5, 0.95], accuracy).alias("q"))
             .select("keyword", "records", F.col("q")[0].cast("double").alias("p50"),
                     F.col("q")[1].cast("double").alias("p95")))
 
@@ -174,9 +193,12 @@ def quarantine_reason(key: str | Column = "key", value: str | Column = "value")
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
-    """(topic, partition, offset, reason) for every record."""
-    rec = distinct_records(messages.select(*RECORD_KEY, "key", "value"))
-    return rec.select(*RECORD_KEY, quarantine_reason().alias("reason"))
+    """(topic, partition, offset, reason) for every record.
+
+    The reason is derived before deduplication (copies are identical rows),
+    so only positions and reasons are shuffled.
+    """
+    return distinct_records(messages.select(*RECORD_KEY, quarantine_reason().alias("reason")))
 
 
 def strip_source_tag(messages: DataFrame) -> DataFrame:
@@ -188,11 +210,13 @@ def strip_source_tag(messages: DataFrame) -> DataFrame:
 
 
 def source_mix_per_key(messages: DataFrame) -> DataFrame:
-    """Records per (keyword, source tag); untagged records have a null source."""
-    rec = distinct_records(messages.select(*RECORD_KEY, "key", "value"))
-    return (rec.select(normalize_keyword("key").alias("keyword"),
-                       tag_source(decode_utf8("value")).alias("source"))
-            .groupBy("keyword", "source").agg(F.count(F.lit(1)).alias("records")))
+    """Records per (keyword, source tag); untagged records have a null source.
+
+    Keyword and tag are derived before deduplication, so no text is shuffled.
+    """
+    rec = distinct_records(messages.select(*RECORD_KEY, normalize_keyword("key").alias("keyword"),
+                                           tag_source(decode_utf8("value")).alias("source")))
+    return rec.groupBy("keyword", "source").agg(F.count(F.lit(1)).alias("records"))
 
 
 def write_lines(messages: DataFrame, prefix: str = "Printer: ") -> DataFrame:

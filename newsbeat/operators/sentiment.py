@@ -110,20 +110,30 @@ def latest_replies(replies: DataFrame) -> DataFrame:
     return picked.select("inputs", F.col("r.label").alias("label"), F.col("r.score").alias("score"))
 
 
-def score_replay(records: DataFrame, replies: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add sentiment_label and sentiment_score by replaying logged replies.
+def request_snippet(text: str | Column) -> Column:
+    """The snippet a record is scored by, or null for blank text (no request)."""
+    return F.when(~is_blank(text), make_snippet(text))
+
+
+def replay_by_snippet(df: DataFrame, replies: DataFrame, snippet_col: str) -> DataFrame:
+    """Add sentiment_label and sentiment_score for a column of request snippets.
 
-    Blank texts are neutral without a lookup; others match a reply whose
-    inputs equal their snippet exactly.  The join is a plain equi-join, so
-    adaptive execution may broadcast a small reply table or split a hot
-    snippet's partition.
+    A null snippet (blank text) is neutral without a lookup; others match a
+    reply whose inputs equal the snippet exactly.  The join is a plain
+    equi-join, so adaptive execution may broadcast a small reply table or
+    split a hot snippet's partition.
     """
-    latest = latest_replies(replies).withColumnRenamed("inputs", "_snippet")
-    keyed = records.withColumn("_snippet", F.when(~is_blank(text_col), make_snippet(text_col)))
-    joined = keyed.join(latest, on="_snippet", how="left")
+    latest = latest_replies(replies).withColumnRenamed("inputs", snippet_col)
+    joined = df.join(latest, on=snippet_col, how="left")
     return (joined.withColumn("sentiment_label", F.coalesce(F.col("label"), F.lit(NEUTRAL)))
             .withColumn("sentiment_score", F.coalesce(F.col("score"), F.lit(0.0)))
-            .drop("_snippet", "label", "score"))
+            .drop("label", "score"))
+
+
+def score_replay(records: DataFrame, replies: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add sentiment_label and sentiment_score by replaying logged replies."""
+    keyed = records.withColumn("_snippet", request_snippet(text_col))
+    return replay_by_snippet(keyed, replies, "_snippet").drop("_snippet")
 
 
 # --- remote scoring -------------------------------------------------------

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsbeat.functions.time import utc_day
-from newsbeat.functions.text import is_blank, make_snippet, normalize_keyword
+from newsbeat.functions.text import normalize_keyword
 from newsbeat.operators import sentiment as S
 from newsbeat.operators.enrich import decode_records, enrich, replay_scorer
 from newsbeat.operators.vectorize import FEATURES, attach_keywords
@@ -70,24 +70,32 @@ def sentiment_latency_quantiles(spark: SparkSession, data_dir: str,
                                                   for i, n in enumerate(["p50", "p90", "p99"])]))
 
 
-def scored_records(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct records with decoded text and replayed sentiment."""
-    base = _records(spark, data_dir, extra)
-    decoded = base.select(*RECORD_KEY, "timestamp", *extra,
-                          F.make_valid_utf8(F.col("value").cast("string")).alias("text"))
-    return S.score_replay(decoded, _replies(spark, data_dir), "text")
+def snippet_records(spark: SparkSession, data_dir: str, *derived) -> DataFrame:
+    """Distinct records as (position, snippet, derived columns).
+
+    The snippet (or null for blank text) and any derived columns are
+    computed before deduplication: copies are identical rows, so they give
+    identical values, and at most 512 code points of text are shuffled
+    instead of the whole message.
+    """
+    text = F.make_valid_utf8(F.col("value").cast("string"))
+    rows = read_messages(spark, data_dir).select(*RECORD_KEY, S.request_snippet(text).alias("snippet"),
+                                                 *derived)
+    return distinct_records(rows)
 
 
 def score_sentiment_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """(topic, partition, offset, sentiment_label, sentiment_score) per record."""
-    return scored_records(spark, data_dir).select(*RECORD_KEY, "sentiment_label", "sentiment_score")
+    scored = S.replay_by_snippet(snippet_records(spark, data_dir), _replies(spark, data_dir), "snippet")
+    return scored.select(*RECORD_KEY, "sentiment_label", "sentiment_score")
 
 
 def keyword_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and mean score per (keyword, UTC day, sentiment label)."""
-    scored = scored_records(spark, data_dir, ("key",))
-    return (scored.groupBy(normalize_keyword("key").alias("keyword"), utc_day("timestamp").alias("day"),
-                           "sentiment_label")
+    rec = snippet_records(spark, data_dir, normalize_keyword("key").alias("keyword"),
+                          utc_day("timestamp").alias("day"))
+    scored = S.replay_by_snippet(rec, _replies(spark, data_dir), "snippet")
+    return (scored.groupBy("keyword", "day", "sentiment_label")
             .agg(F.count(F.lit(1)).alias("records"), F.avg("sentiment_score").alias("avg_score")))
 
 
@@ -115,7 +123,8 @@ def category_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_sentiment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per (predicted category, replayed sentiment label)."""
     model = load_bundle(spark, data_dir)
-    pred = model.predict(scored_records(spark, data_dir))
+    scored = S.score_replay(decode_records(_records(spark, data_dir)), _replies(spark, data_dir), "text")
+    pred = model.predict(scored)
     return (pred.groupBy("category", "sentiment_label")
             .agg(F.count(F.lit(1)).alias("records")))
 
@@ -178,14 +187,13 @@ def keyword_category_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def reply_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: records needing no request (blank), records whose snippet has a
     logged reply, and records without one (scored neutral by the fallback)."""
-    decoded = decode_records(_records(spark, data_dir))
+    keyed = snippet_records(spark, data_dir, utc_day("timestamp").alias("day"))
     replied = _replies(spark, data_dir).select(F.col("inputs").alias("snippet")).distinct() \
         .withColumn("has_reply", F.lit(True))
-    keyed = decoded.withColumn("snippet", F.when(~is_blank("text"), make_snippet("text")))
     joined = keyed.join(replied, "snippet", "left")
     state = (F.when(F.col("snippet").isNull(), F.lit("blank"))
              .when(F.col("has_reply"), F.lit("replied")).otherwise(F.lit("unreplied")))
-    return (joined.groupBy(utc_day("timestamp").alias("day"))
+    return (joined.groupBy("day")
             .agg(*[F.sum((state == s).cast("long")).alias(f"{s}_records")
                    for s in ("blank", "replied", "unreplied")],
                  F.count(F.lit(1)).alias("records")))
