@@ -190,26 +190,32 @@ def top_indices(vector_col: str | Column, k: int = TOP_K) -> Column:
     return F.transform(F.slice(F.array_sort(keyed), 1, k), lambda e: e["idx"])
 
 
-def attach_keywords(df: DataFrame, vectorizer: Vectorizer, spark: SparkSession,
-                    features_col: str = FEATURES, k: int = TOP_K,
-                    out_col: str = "keywords") -> DataFrame:
-    """Add ``keywords``: up to k terms by TF-IDF weight, heaviest first.
+def resolve_terms(df: DataFrame, indices_col: str, vectorizer: Vectorizer, spark: SparkSession,
+                  out_col: str = "keywords", k: int = TOP_K) -> DataFrame:
+    """Replace an array of up to k vocabulary indexes by the array of their terms.
 
-    Each of the k positions is resolved with a left join to the vocabulary,
-    broadcast when its measured size allows, so no shuffle of ``df`` occurs.
+    Each position is resolved with a left join to the vocabulary, broadcast
+    when its measured size allows, so no shuffle of ``df`` occurs.
     """
     vocab = vocabulary_side(vectorizer, spark).select("idx", "term")
-    tops = F.col("_kw_idx")
-    out = df.withColumn("_kw_idx", top_indices(features_col, k))
+    tops = F.col(indices_col)
+    out = df
     names = []
     for i in range(k):
         pos_col, term_col = f"_kw_i{i}", f"_kw_t{i}"
         side = vocab.select(F.col("idx").alias(pos_col), F.col("term").alias(term_col))
-        out = (out.withColumn(pos_col, F.get(tops, i))
-               .join(side, on=pos_col, how="left"))
+        out = out.withColumn(pos_col, F.get(tops, i)).join(side, on=pos_col, how="left")
         names.append(term_col)
     out = out.withColumn(out_col, F.array_compact(F.array(*[F.col(n) for n in names])))
-    return out.drop("_kw_idx", *names, *[f"_kw_i{i}" for i in range(k)])
+    return out.drop(indices_col, *names, *[f"_kw_i{i}" for i in range(k)])
+
+
+def attach_keywords(df: DataFrame, vectorizer: Vectorizer, spark: SparkSession,
+                    features_col: str = FEATURES, k: int = TOP_K,
+                    out_col: str = "keywords") -> DataFrame:
+    """Add ``keywords``: up to k terms by TF-IDF weight, heaviest first."""
+    with_idx = df.withColumn("_kw_idx", top_indices(features_col, k))
+    return resolve_terms(with_idx, "_kw_idx", vectorizer, spark, out_col, k)
 
 
 def long_form(df: DataFrame, vectorizer: Vectorizer, spark: SparkSession, doc_col: str = "path",

@@ -9,7 +9,7 @@ from newsbeat.functions.time import utc_day
 from newsbeat.functions.text import normalize_keyword
 from newsbeat.operators import sentiment as S
 from newsbeat.operators.enrich import decode_records, enrich, replay_scorer
-from newsbeat.operators.vectorize import FEATURES, attach_keywords
+from newsbeat.operators.vectorize import FEATURES, resolve_terms, top_indices
 from newsbeat.plans.bundle import load_bundle
 from newsbeat.session import cut_lineage, fresh_dir
 from newsbeat.sinks.results import append_results, replace_days
@@ -27,9 +27,14 @@ def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(topic, partition, offset, snippet, payload) for every non-blank record."""
-    return (S.sentiment_requests(decode_records(_records(spark, data_dir)))
-            .select(*RECORD_KEY, "snippet", "payload"))
+    """(topic, partition, offset, snippet, payload) for every non-blank record.
+
+    Snippets are cut before deduplication, so at most 512 code points of each
+    text are shuffled; the JSON payload is built afterwards.
+    """
+    rec = snippet_records(spark, data_dir).where(F.col("snippet").isNotNull())
+    return rec.select(*RECORD_KEY, "snippet",
+                      F.to_json(F.struct(F.col("snippet").alias("inputs"))).alias("payload"))
 
 
 def score_sentiment_remote(spark: SparkSession, data_dir: str, transport=None) -> DataFrame:
@@ -99,25 +104,49 @@ def keyword_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"), F.avg("sentiment_score").alias("avg_score")))
 
 
+def _decoded_landed(spark: SparkSession, data_dir: str, *extra) -> DataFrame:
+    """Every landed row with its position, time, decoded text and ``extra`` columns."""
+    rows = spread(read_messages(spark, data_dir))
+    return rows.select(*RECORD_KEY, "timestamp", *extra,
+                       F.make_valid_utf8(F.col("value").cast("string")).alias("text"))
+
+
+def classified_records(spark: SparkSession, data_dir: str, *extra) -> DataFrame:
+    """Distinct records as (position, category, extra columns).
+
+    Classification is deterministic per row and copies are identical rows,
+    so records are classified before deduplication and only positions and
+    categories are shuffled, never texts.
+    """
+    model = load_bundle(spark, data_dir)
+    rows = _decoded_landed(spark, data_dir, *extra)
+    extra_names = [c for c in rows.columns if c not in (*RECORD_KEY, "timestamp", "text")]
+    pred = model.predict(rows)
+    return distinct_records(pred.select(*RECORD_KEY, *extra_names, "category"))
+
+
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """(topic, partition, offset, category) with the whole-corpus classifier."""
-    model = load_bundle(spark, data_dir)
-    return model.predict(decode_records(_records(spark, data_dir))).select(*RECORD_KEY, "category")
+    return classified_records(spark, data_dir).select(*RECORD_KEY, "category")
 
 
 def message_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(topic, partition, offset, keywords): top-3 TF-IDF terms per record."""
+    """(topic, partition, offset, keywords): top-3 TF-IDF terms per record.
+
+    Keyword indexes are ranked per row before deduplication, so only
+    positions and three small integers are shuffled; terms are resolved
+    afterwards against the (size-checked, broadcast) vocabulary.
+    """
     model = load_bundle(spark, data_dir)
-    vec = model.featurize(decode_records(_records(spark, data_dir)))
-    return attach_keywords(vec, model.vectorizer, spark, FEATURES).select(*RECORD_KEY, "keywords")
+    vec = model.featurize(_decoded_landed(spark, data_dir))
+    ranked = distinct_records(vec.select(*RECORD_KEY, top_indices(FEATURES).alias("kw_idx")))
+    return resolve_terms(ranked, "kw_idx", model.vectorizer, spark).select(*RECORD_KEY, "keywords")
 
 
 def category_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per (UTC day, predicted category)."""
-    model = load_bundle(spark, data_dir)
-    pred = model.predict(decode_records(_records(spark, data_dir)))
-    return (pred.groupBy(utc_day("timestamp").alias("day"), "category")
-            .agg(F.count(F.lit(1)).alias("records")))
+    rec = classified_records(spark, data_dir, utc_day("timestamp").alias("day"))
+    return rec.groupBy("day", "category").agg(F.count(F.lit(1)).alias("records"))
 
 
 def category_sentiment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,13 +204,9 @@ def replace_results_days(spark: SparkSession, data_dir: str, first_day: str, las
 def keyword_category_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per (keyword, UTC day, predicted category): which topics a brand is
     discussed in, day by day."""
-    model = load_bundle(spark, data_dir)
-    rec = _records(spark, data_dir, ("key",)).select(
-        *RECORD_KEY, "key", "timestamp", F.make_valid_utf8(F.col("value").cast("string")).alias("text"))
-    pred = model.predict(rec)
-    return (pred.groupBy(normalize_keyword("key").alias("keyword"), utc_day("timestamp").alias("day"),
-                         "category")
-            .agg(F.count(F.lit(1)).alias("records")))
+    rec = classified_records(spark, data_dir, normalize_keyword("key").alias("keyword"),
+                             utc_day("timestamp").alias("day"))
+    return rec.groupBy("keyword", "day", "category").agg(F.count(F.lit(1)).alias("records"))
 
 
 def reply_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
