@@ -84,8 +84,8 @@ def snippet_records(spark: SparkSession, data_dir: str, *derived) -> DataFrame:
     instead of the whole message.
     """
     text = F.make_valid_utf8(F.col("value").cast("string"))
-    rows = read_messages(spark, data_dir).select(*RECORD_KEY, S.request_snippet(text).alias("snippet"),
-                                                 *derived)
+    rows = spread(read_messages(spark, data_dir)).select(
+        *RECORD_KEY, S.request_snippet(text).alias("snippet"), *derived)
     return distinct_records(rows)
 
 
