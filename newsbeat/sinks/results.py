@@ -1,9 +1,9 @@
 """Result-table writers: append, merge by record id, replace event days, JDBC.
 
-Tables are Parquet folders.  A merge rewrites only the (event day, id hash
-bucket) partitions a batch touches, using dynamic partition overwrite on a
-checkpointed (lineage-cut) merge result, so re-running a batch leaves the
-table unchanged.
+Tables are Parquet folders.  A keyed merge rewrites only the partitions a
+batch touches (event day and id hash bucket for results), using dynamic
+partition overwrite on a checkpointed (lineage-cut) merge result, so
+re-running a batch leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -40,34 +40,43 @@ def append_results(df: DataFrame, path: str, partition_by: list[str] | None = No
 MERGE_PARTITIONS = ["event_date", "id_bucket"]
 
 
-def _with_merge_keys(df: DataFrame, buckets: int) -> DataFrame:
-    return (df.withColumn("event_date", utc_day("event_time"))
-            .withColumn("id_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")))
+def merge_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
+                 partition_cols: list[str]) -> None:
+    """Upsert ``batch`` into the Parquet table at ``path``.
 
-
-def upsert_results(spark: SparkSession, batch: DataFrame, path: str,
-                   buckets: int = ID_BUCKETS) -> None:
-    """Merge ``batch`` into the table at ``path`` keyed by ``id``.
-
-    New ids are inserted and existing ids replaced; within the batch one row
-    per id is kept.  The table is partitioned by event day and id hash
-    bucket; a record's day never changes, so only the (day, bucket)
-    partitions the batch touches are read and rewritten, however large the
-    table has grown.  The merge result is checkpointed before the dynamic
-    partition overwrite, so the overwrite never reads what it replaces.
+    Rows whose ``keys`` are already present are replaced, others inserted;
+    one row per key is kept from the batch.  ``partition_cols`` must be
+    functions of the keys, so a key never moves between partitions: only the
+    partitions the batch touches are read and rewritten (dynamic partition
+    overwrite), however large the table has grown.  The merge result is
+    checkpointed first, so the overwrite never reads what it replaces, and
+    merging the same batch twice changes nothing.
     """
-    # The batch feeds three branches of the merge; materialise it once.
-    incoming = cut_lineage(_with_merge_keys(batch.dropDuplicates(["id"]), buckets))
+    incoming = cut_lineage(batch.dropDuplicates(keys))
     if not table_exists(spark, path):
-        incoming.write.mode("overwrite").partitionBy(*MERGE_PARTITIONS).parquet(path)
+        incoming.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
         return
     current = spark.read.parquet(path)
-    touched = incoming.select(*MERGE_PARTITIONS).distinct()
-    kept = (current.join(touched, MERGE_PARTITIONS, "left_semi")
-            .join(incoming.select("id"), "id", "left_anti"))
+    touched = incoming.select(*partition_cols).distinct()
+    key_match = [current[k].eqNullSafe(incoming[k]) for k in keys]
+    kept = (current.join(touched, partition_cols, "left_semi")
+            .join(incoming.select(*keys), key_match, "left_anti"))
     merged = cut_lineage(kept.unionByName(incoming.select(*current.columns)))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*MERGE_PARTITIONS).parquet(path))
+     .partitionBy(*partition_cols).parquet(path))
+
+
+def upsert_results(spark: SparkSession, batch: DataFrame, path: str,
+                   buckets: int = ID_BUCKETS) -> None:
+    """Merge enriched rows into the results table at ``path`` keyed by ``id``.
+
+    The table is partitioned by event day and id hash bucket; a record's day
+    never changes, so a merge rewrites only the (day, bucket) partitions its
+    batch touches.
+    """
+    keyed = (batch.withColumn("event_date", utc_day("event_time"))
+             .withColumn("id_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")))
+    merge_by_key(spark, keyed, path, ["id"], MERGE_PARTITIONS)
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:

@@ -22,7 +22,9 @@ from newsbeat.operators import ingest as I
 from newsbeat.operators.enrich import enrich, replay_scorer
 from newsbeat.operators.sentiment import score_replay
 from newsbeat.plans.bundle import load_bundle
+from newsbeat.functions.time import utc_day
 from newsbeat.session import fresh_dir, job_dir
+from newsbeat.sinks.results import merge_by_key
 from newsbeat.sources.messages import RECORD_KEY, read_landed_stream, read_message_stream
 from newsbeat.sources.tables import read_table, stream_glob, table_path
 
@@ -194,6 +196,35 @@ def dedup_reposts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{target}/out")
 
 
+WINDOW_DAY = "window_day"
+
+
+def window_merge_writer(spark: SparkSession, path: str, keys: list[str]):
+    """foreachBatch function merging updated window rows into ``path``.
+
+    Windows never merge, so in update mode each batch carries only the
+    windows it changed; they replace their earlier rows by key, and only
+    the window days touched are rewritten.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        merge_by_key(spark, batch.withColumn(WINDOW_DAY, utc_day("window_start")), path, keys,
+                     [WINDOW_DAY])
+
+    return write
+
+
+def _update_job(spark: SparkSession, kind: str, result: DataFrame, keys: list[str]) -> DataFrame:
+    target = fresh_dir(spark, kind)
+    q = start(result.writeStream.outputMode("update")
+              .foreachBatch(window_merge_writer(spark, f"{target}/out", keys))
+              .option("checkpointLocation", f"{target}/checkpoint"), None)
+    q.awaitTermination()
+    return spark.read.parquet(f"{target}/out").drop(WINDOW_DAY)
+
+
 def _complete_job(spark: SparkSession, kind: str, result: DataFrame) -> DataFrame:
     target = fresh_dir(spark, kind)
     q = start(result.writeStream.outputMode("complete").foreachBatch(complete_writer(f"{target}/out"))
@@ -202,14 +233,16 @@ def _complete_job(spark: SparkSession, kind: str, result: DataFrame) -> DataFram
     return spark.read.parquet(f"{target}/out")
 
 
-def windowed_key_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def windowed_key_volume(spark: SparkSession, data_dir: str, messages_path: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Records per (keyword, hour); late records count in their own hour."""
-    rec = distinct_record_stream(spark, data_dir, ("key", "timestamp"))
+    rec = distinct_record_stream(spark, data_dir, ("key", "timestamp"), max_files_per_trigger,
+                                 messages_path)
     counts = (rec.groupBy(F.window("timestamp", "1 hour").alias("w"),
                           normalize_keyword("key").alias("keyword"))
               .agg(F.count(F.lit(1)).alias("records"))
               .select("keyword", F.col("w.start").alias("window_start"), "records"))
-    return _complete_job(spark, "key-volume-stream", counts)
+    return _update_job(spark, "key-volume-stream", counts, ["keyword", "window_start"])
 
 
 def sliding_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,11 +258,15 @@ def sliding_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.sum((F.col("sentiment_label") == "NEG").cast("long")).alias("neg_records"))
               .select("keyword", F.col("w.start").alias("window_start"), "records", "pos_records",
                       "neg_records"))
-    return _complete_job(spark, "sentiment-trend-stream", counts)
+    return _update_job(spark, "sentiment-trend-stream", counts, ["keyword", "window_start"])
 
 
 def key_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
-    """Sessions of records per keyword separated by quiet gaps of at least ``gap``."""
+    """Sessions of records per keyword separated by quiet gaps of at least ``gap``.
+
+    A late record can bridge two sessions into one, and update mode cannot
+    retract the superseded rows, so this job emits complete results.
+    """
     rec = distinct_record_stream(spark, data_dir, ("key", "timestamp"))
     sessions = (rec.groupBy(F.session_window("timestamp", gap).alias("s"),
                             normalize_keyword("key").alias("keyword"))
