@@ -45,7 +45,7 @@ def keyword_volume_daily(messages: DataFrame) -> DataFrame:
     day = utc_day("timestamp").alias("day")
     text = decode_utf8("value")
     per_record = (distinct_records(messages.select(*RECORD_KEY, keyword, day,
-                                                   is_blank_contract(text).alias("blank")))
+                                                   has_no_visible_text(text).alias("blank")))
                   .groupBy("keyword", "day")
                   .agg(F.count(F.lit(1)).alias("records"),
                        F.sum(F.col("blank").cast("long")).alias("blank_records")))
@@ -60,7 +60,7 @@ def keyword_volume_daily(messages: DataFrame) -> DataFrame:
                          "blank_records")
 
 
-def is_blank_contract(text: str | Column) -> Column:
+def has_no_visible_text(text: str | Column) -> Column:
     """Null or no character above U+0020."""
     return has_no_visible_char(text)
 
