@@ -25,6 +25,7 @@ from newsbeat.plans.bundle import load_bundle
 from newsbeat.functions.time import utc_day
 from newsbeat.session import fresh_dir, job_dir
 from newsbeat.sinks.results import merge_by_key
+from newsbeat.sinks.topic import publish_messages
 from newsbeat.sources.messages import RECORD_KEY, read_landed_stream, read_message_stream
 from newsbeat.sources.tables import read_table, stream_glob, table_path
 
@@ -98,16 +99,21 @@ def enrich_stream(spark: SparkSession, data_dir: str, results_path: str | None =
                   checkpoint: str | None = None, trigger: str | None = None,
                   max_files_per_trigger: int | None = None,
                   on_batch: Callable[[int, int], None] | None = None,
-                  messages_path: str | None = None) -> StreamingQuery:
+                  messages_path: str | None = None,
+                  source: DataFrame | None = None) -> StreamingQuery:
     """Enrich records as they arrive and append each non-empty batch to the results.
 
-    The model bundle and the logged replies of ``data_dir`` are static sides;
-    messages come from ``messages_path`` when given, else the data folder.
+    The model bundle and the logged replies of ``data_dir`` are static sides.
+    Messages come from ``source`` (any stream with the Kafka columns, such as
+    ``read_kafka_stream``), else ``messages_path``, else the data folder.
     """
     model = load_bundle(spark, data_dir)
     replies = read_table(spark, data_dir, "sentiment_replies")
-    records = distinct_record_stream(spark, data_dir, ("value", "timestamp"), max_files_per_trigger,
-                                     messages_path)
+    if source is not None:
+        records = source.select(*RECORD_KEY, "value", "timestamp").dropDuplicates(RECORD_KEY)
+    else:
+        records = distinct_record_stream(spark, data_dir, ("value", "timestamp"),
+                                         max_files_per_trigger, messages_path)
     rows = enrich(records, model, replay_scorer(replies), spark)
     target = results_path or job_dir(spark, "results-stream")
     writer = (rows.writeStream.foreachBatch(batch_writer(target, on_batch))
@@ -155,11 +161,14 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_stream(spark: SparkSession, data_dir: str, topic_path: str | None = None,
                   checkpoint: str | None = None, trigger: str | None = None,
                   max_files_per_trigger: int | None = None,
-                  responses_path: str | None = None) -> StreamingQuery:
+                  responses_path: str | None = None,
+                  kafka_servers: str | None = None, kafka_topic: str | None = None) -> StreamingQuery:
     """Flatten archived responses into messages as they arrive (specs are static).
 
     Responses come from ``responses_path`` (a folder) when given, else the
-    data folder's table.
+    data folder's table.  Messages go to ``topic_path`` (one folder per
+    micro-batch, replaced on replay) or, with ``kafka_servers``, to a Kafka
+    topic; Kafka delivery is at-least-once when a batch is replayed.
     """
     schema = read_table(spark, data_dir, "api_responses").schema
     reader = spark.readStream.schema(schema)
@@ -168,7 +177,15 @@ def ingest_stream(spark: SparkSession, data_dir: str, topic_path: str | None = N
     responses = reader.parquet(responses_path or stream_glob(table_path(data_dir, "api_responses")))
     messages = I.ingest_messages(responses, read_table(spark, data_dir, "fetch_specs"))
     target = topic_path or job_dir(spark, "message-topic-stream")
-    writer = (messages.writeStream.foreachBatch(batch_writer(target))
+    if kafka_servers:
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            if not batch.isEmpty():
+                publish_messages(batch, kafka_servers=kafka_servers, topic=kafka_topic)
+
+        sink = publish
+    else:
+        sink = batch_writer(target)
+    writer = (messages.writeStream.foreachBatch(sink)
               .option("checkpointLocation", checkpoint or f"{target}/_checkpoint"))
     return start(writer, trigger)
 
