@@ -17,7 +17,8 @@ from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsbeat.operators.vectorize import FEATURES, Vectorizer, fit_vectorizer
+from newsbeat.functions.text import content_tokens
+from newsbeat.operators.vectorize import FEATURES, Vectorizer, fit_vectorizer_on_tokens
 
 LABEL_IDX = "label_idx"
 PREDICTION = "category_idx"
@@ -103,14 +104,16 @@ def train_topic_model(corpus: DataFrame, text_col: str = "text", label_col: str
                       doc_col: str = "path", max_iter: int = 100) -> TopicModel:
     """Fit vectorizer, label index and classifier on labelled documents.
 
-    The tokenised training set is persisted once because the vocabulary fit,
-    the document count and every optimiser pass read it.
+    Documents are tokenised once and persisted: the vocabulary fit, the
+    document count, the label index and the feature vectors all read the
+    same tokens, and the optimiser then reads the persisted features.
     """
-    docs = corpus.select(doc_col, text_col, label_col).persist(StorageLevel.MEMORY_AND_DISK)
+    docs = (corpus.select(doc_col, label_col, content_tokens(text_col).alias("tokens"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        vectorizer = fit_vectorizer(docs, doc_col, text_col)
+        vectorizer = fit_vectorizer_on_tokens(docs, doc_col)
         indexer = fit_label_indexer(docs, label_col)
-        train = indexer.transform(vectorizer.transform(docs, text_col)).select(FEATURES, LABEL_IDX)
+        train = indexer.transform(vectorizer.transform_tokens(docs, "tokens")).select(FEATURES, LABEL_IDX)
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             classifier = new_classifier(max_iter).fit(train)

@@ -124,6 +124,16 @@ class Vectorizer:
         drop = [DOC_TEXT, DOC_TOKENS, DOC_TERMS] + ([] if keep_tf else [TF])
         return out.drop(*drop)
 
+    def transform_tokens(self, df: DataFrame, tokens_col: str) -> DataFrame:
+        """Add ``features`` from an existing column of stop-word-free tokens.
+
+        Runs only the count and IDF stages, for inputs already tokenised
+        with ``content_tokens`` (the same tokens the first two stages give).
+        """
+        counting = PipelineModel(self.pipeline.stages[2:])
+        out = counting.transform(df.withColumn(DOC_TERMS, F.col(tokens_col)))
+        return out.drop(DOC_TERMS, TF)
+
     def vocabulary_frame(self, spark: SparkSession) -> DataFrame:
         """(idx, term, idf) as a small DataFrame; bounded by the vocabulary cap."""
         rows = list(zip(range(len(self.vocabulary)), self.vocabulary, self.idf))
@@ -152,9 +162,15 @@ def fit_vectorizer(docs: DataFrame, doc_col: str = "path", text_col: str = "text
     Only the capped vocabulary (at most ``max_size`` terms with their document
     frequencies) and the document count reach the driver.
     """
-    tokens = tokenize_documents(docs, doc_col, text_col)
+    return fit_vectorizer_on_tokens(tokenize_documents(docs, doc_col, text_col), doc_col,
+                                    min_df, max_size)
+
+
+def fit_vectorizer_on_tokens(tokens: DataFrame, doc_col: str = "path", min_df: int = MIN_DF,
+                             max_size: int = VOCAB_SIZE) -> Vectorizer:
+    """Fit vocabulary and IDF on (doc, tokens) rows; see ``fit_vectorizer``."""
     vocab = fit_vocabulary(tokens, doc_col, min_df, max_size)
-    n_docs = docs.count()
+    n_docs = tokens.count()
     rows = vocab.orderBy("idx").select("term", "df").collect()
     terms = [r.term for r in rows]
     idf = [math.log((n_docs + 1.0) / (r.df + 1.0)) for r in rows]

@@ -261,3 +261,13 @@ def test_strip_tag_changes_only_model_inputs(spark):
         body = tag.sub("", r.text or "", count=1)
         body_tokens = set(re.split(r"[^A-Za-z0-9_]+", body.lower()))
         assert set(r.keywords) <= body_tokens
+
+
+def test_token_and_text_paths_give_the_same_features(spark):
+    path = data_dir("sf0.01")
+    model = load_bundle(spark, path)
+    docs = corpus(spark, path).select("path", "text")
+    from_text = {r.path: r.features for r in model.vectorizer.transform(docs).collect()}
+    tokens = docs.select("path", content_tokens("text").alias("tokens"))
+    from_tokens = {r.path: r.features for r in model.vectorizer.transform_tokens(tokens, "tokens").collect()}
+    assert from_text == from_tokens
