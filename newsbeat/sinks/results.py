@@ -41,7 +41,7 @@ MERGE_PARTITIONS = ["event_date", "id_bucket"]
 
 
 def merge_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
-                 partition_cols: list[str]) -> None:
+                 partition_cols: list[str], unique_keys: bool = False) -> None:
     """Upsert ``batch`` into the Parquet table at ``path``.
 
     Rows whose ``keys`` are already present are replaced, others inserted;
@@ -50,12 +50,15 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     partitions the batch touches are read and rewritten (dynamic partition
     overwrite), however large the table has grown.  The merge result is
     checkpointed first, so the overwrite never reads what it replaces, and
-    merging the same batch twice changes nothing.
+    merging the same batch twice changes nothing.  ``unique_keys`` skips the
+    per-key deduplication for batches that already hold one row per key
+    (such as aggregation output).
     """
-    incoming = cut_lineage(batch.dropDuplicates(keys))
+    batch = batch if unique_keys else batch.dropDuplicates(keys)
     if not table_exists(spark, path):
-        incoming.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        batch.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
         return
+    incoming = cut_lineage(batch)
     current = spark.read.parquet(path)
     touched = incoming.select(*partition_cols).distinct()
     key_match = [current[k].eqNullSafe(incoming[k]) for k in keys]

@@ -228,7 +228,7 @@ def window_merge_writer(spark: SparkSession, path: str, keys: list[str]):
         if batch.isEmpty():
             return
         merge_by_key(spark, batch.withColumn(WINDOW_DAY, utc_day("window_start")), path, keys,
-                     [WINDOW_DAY])
+                     [WINDOW_DAY], unique_keys=True)
 
     return write
 
