@@ -225,10 +225,13 @@ def window_merge_writer(spark: SparkSession, path: str, keys: list[str]):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        merge_by_key(spark, batch.withColumn(WINDOW_DAY, utc_day("window_start")), path, keys,
-                     [WINDOW_DAY], unique_keys=True)
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not batch.isEmpty():
+                merge_by_key(spark, batch.withColumn(WINDOW_DAY, utc_day("window_start")), path, keys,
+                             [WINDOW_DAY], unique_keys=True)
+        finally:
+            batch.unpersist()
 
     return write
 
