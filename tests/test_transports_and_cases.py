@@ -81,7 +81,9 @@ def test_remote_sentiment_scoring_sends_one_authenticated_post_per_row(spark):
 
     records = spark.createDataFrame([(1, "  great launch\n"), (2, " \t "), (3, None)], "id int, text string")
     requests = S.sentiment_requests(records)
-    factory = lambda: S.http_transport("https://model.example.invalid", "t-test", opener=opener)
+    def factory():
+        return S.http_transport("https://model.example.invalid", "t-test", opener=opener)
+
     out = S.score_remote(requests, factory).collect()
     assert [r.id for r in out] == [1] and out[0].status == 200
     scored = S.score_remote(requests, factory).select(S.decode_reply("status", "body").alias("d"))
