@@ -197,16 +197,28 @@ def ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
                         "response_id long, pos int, key string, value string")
 
 
-def dedup_reposts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each (keyword bytes, text bytes) group on once; returns what was emitted.
+def first_reposts(stream: DataFrame, within: str | None = None) -> DataFrame:
+    """Pass each (keyword bytes, text bytes) group on once.
 
     Landed copies share key and value, so deduplicating on the raw bytes
-    alone also removes them; the state keeps every group seen so far.
+    alone also removes them.  By default every group seen is kept in state,
+    so a repost is recognised however late it arrives.  ``within`` (for
+    example "7 days") bounds the state instead: a group is forgotten once the
+    watermark passes its first record by that delay, and records behind the
+    watermark are dropped, which trades exactness for bounded state.
     """
+    rows = stream.select(*RECORD_KEY, "key", "value", "timestamp")
+    if within:
+        rows = rows.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(["key", "value"])
+    else:
+        rows = rows.dropDuplicates(["key", "value"])
+    return rows.select(*RECORD_KEY, decode_utf8("key").alias("key"), decode_utf8("value").alias("text"))
+
+
+def dedup_reposts_stream(spark: SparkSession, data_dir: str, within: str | None = None) -> DataFrame:
+    """Pass each (keyword bytes, text bytes) group on once; returns what was emitted."""
     target = fresh_dir(spark, "reposts-stream")
-    stream = read_landed_stream(spark, data_dir).select(*RECORD_KEY, "key", "value")
-    firsts = (stream.dropDuplicates(["key", "value"])
-              .select(*RECORD_KEY, decode_utf8("key").alias("key"), decode_utf8("value").alias("text")))
+    firsts = first_reposts(read_landed_stream(spark, data_dir), within)
     q = start(firsts.writeStream.format("parquet").option("path", f"{target}/out")
               .option("checkpointLocation", f"{target}/checkpoint"), None)
     q.awaitTermination()
