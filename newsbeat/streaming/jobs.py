@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsbeat.functions.text import decode_utf8, normalize_keyword
 from newsbeat.operators import ingest as I
+from newsbeat.operators.monitoring import windowed_volume
 from newsbeat.operators.enrich import enrich, replay_scorer
 from newsbeat.operators.sentiment import score_replay
 from newsbeat.plans.bundle import load_bundle
@@ -270,10 +271,7 @@ def windowed_key_volume(spark: SparkSession, data_dir: str, messages_path: str |
     """Records per (keyword, hour); late records count in their own hour."""
     rec = distinct_record_stream(spark, data_dir, ("key", "timestamp"), max_files_per_trigger,
                                  messages_path)
-    counts = (rec.groupBy(F.window("timestamp", "1 hour").alias("w"),
-                          normalize_keyword("key").alias("keyword"))
-              .agg(F.count(F.lit(1)).alias("records"))
-              .select("keyword", F.col("w.start").alias("window_start"), "records"))
+    counts = windowed_volume(rec.withColumn("keyword", normalize_keyword("key")), "1 hour")
     return _update_job(spark, "key-volume-stream", counts, ["keyword", "window_start"])
 
 
