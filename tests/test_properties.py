@@ -120,3 +120,64 @@ def test_enrichment_does_not_depend_on_partitioning(spark):
     one = rows_of(enrich(distinct_records(landed.repartition(1)), model, scorer, spark), cols)
     seven = rows_of(enrich(distinct_records(landed.repartition(7)), model, scorer, spark), cols)
     assert one == seven
+
+
+# Generated API bodies: made-up articles, search hits and comment threads,
+# plus bodies that are not JSON or lack the result array.
+_missing = object()
+_strings = st.sampled_from(["", " ", "T", "é \n x", "\U0001F600", "youtube#video", "youtube#channel", "v1"])
+_field = st.one_of(st.just(_missing), st.none(), _strings)
+_odd_field = st.one_of(_field, st.integers(-3, 3))
+
+
+def _obj(**fields):
+    return {k: v for k, v in fields.items() if v is not _missing}
+
+
+articles = st.builds(lambda t, d: _obj(title=t, description=d), _field, _field)
+hits = st.builds(lambda k, v: {"id": _obj(kind=k, videoId=v)}, _odd_field, _odd_field)
+threads = st.builds(lambda t: {"snippet": {"topLevelComment": {"snippet": _obj(textOriginal=t)}}}, _odd_field)
+
+
+def _body(array_name, elements):
+    return st.one_of(st.lists(elements, max_size=5).map(lambda xs: json.dumps({array_name: xs})),
+                     st.sampled_from(['{"status": "error"}', "<html>", '{"items": {}}', "[]", None]))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_body("articles", articles), min_size=1, max_size=15),
+       st.lists(_body("items", hits), min_size=1, max_size=15),
+       st.lists(_body("items", threads), min_size=1, max_size=15))
+def test_response_flattening_matches_its_definition(spark, news, searches, comments):
+    from newsbeat.operators import ingest as I
+    rows = ([(i, "news", None, b) for i, b in enumerate(news)]
+            + [(100 + i, "search", None, b) for i, b in enumerate(searches)]
+            + [(200 + i, "comments", "v", b) for i, b in enumerate(comments)])
+    df = spark.createDataFrame(rows, "response_id long, endpoint string, video_id string, body string")
+
+    def elements(body, name):
+        try:
+            v = json.loads(body) if body is not None else None
+        except ValueError:
+            return []
+        return v.get(name) if isinstance(v, dict) and isinstance(v.get(name), list) else []
+
+    want_articles = sorted((rid, pos, (a.get("title") or "") + " \n " + (a.get("description") or ""))
+                           for rid, ep, _, b in rows if ep == "news"
+                           for pos, a in enumerate(elements(b, "articles"), 1))
+    got_articles = sorted((r.response_id, r.pos, r.text) for r in I.extract_articles(df).collect())
+    assert got_articles == want_articles
+
+    want_ids = sorted((rid, pos, h["id"]["videoId"]) for rid, ep, _, b in rows if ep == "search"
+                      for pos, h in enumerate(elements(b, "items"), 1)
+                      if h["id"].get("kind") == "youtube#video" and isinstance(h["id"].get("videoId"), str)
+                      and h["id"]["videoId"] != "")
+    assert sorted((r.response_id, r.pos, r.video_id) for r in I.extract_video_ids(df).collect()) == want_ids
+
+    def text_of(t):
+        return t["snippet"]["topLevelComment"]["snippet"].get("textOriginal")
+
+    want_comments = sorted((rid, pos, text_of(t)) for rid, ep, _, b in rows if ep == "comments"
+                           for pos, t in enumerate(elements(b, "items"), 1)
+                           if isinstance(text_of(t), str) and text_of(t) != "")
+    assert sorted((r.response_id, r.pos, r.text) for r in I.extract_comments(df).collect()) == want_comments
