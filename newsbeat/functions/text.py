@@ -35,11 +35,13 @@ TOKEN_SEPARATOR = r"[^A-Za-z0-9_]+"
 # Unicode space separators except the no-break spaces U+00A0, U+2007, U+202F.
 BLANK_CHARS = (r"\x{0009}-\x{000D}\x{001C}-\x{001F}\x{0020}\x{1680}"
                r"\x{2000}-\x{2006}\x{2008}-\x{200A}\x{205F}\x{3000}")
-BLANK_PATTERN = rf"^[{BLANK_CHARS}]*$"
+BLANK_PATTERN = rf"^[{BLANK_CHARS}]*\z"
 
 # Trimming before the sentiment request removes every character up to U+0020
-# from both ends (the JVM's String.trim rule).
-CONTROL_TRIM_PATTERN = r"^[\x{0000}-\x{0020}]+|[\x{0000}-\x{0020}]+$"
+# from both ends (the JVM's String.trim rule).  Patterns end with \z, not $:
+# in Java regular expressions $ also matches before a final line terminator
+# (U+0085, U+2028 and U+2029 among them).
+CONTROL_TRIM_PATTERN = r"^[\x{0000}-\x{0020}]+|[\x{0000}-\x{0020}]+\z"
 
 # Message tags written by the ingest program: "[NEWS name] " or "[YTB name] ".
 TAG_PATTERN = r"^\[(NEWS|YTB) ([^\]]+)\] "
@@ -62,7 +64,7 @@ def normalize_keyword(key: str | Column) -> Column:
     A null key stays null and forms its own group.
     """
     text = decode_utf8(key)
-    return F.lower(F.regexp_replace(text, rf"^[\s{BLANK_CHARS}]+|[\s{BLANK_CHARS}]+$", ""))
+    return F.lower(F.regexp_replace(text, rf"^[\s{BLANK_CHARS}]+|[\s{BLANK_CHARS}]+\z", ""))
 
 
 def is_blank(text: str | Column) -> Column:
@@ -74,7 +76,7 @@ def is_blank(text: str | Column) -> Column:
 def has_no_visible_char(text: str | Column) -> Column:
     """True when no character is above U+0020 (null counts as empty)."""
     t = col_(text)
-    return t.isNull() | t.rlike(r"^[\x{0000}-\x{0020}]*$")
+    return t.isNull() | t.rlike(r"^[\x{0000}-\x{0020}]*\z")
 
 
 def trim_control(text: str | Column) -> Column:

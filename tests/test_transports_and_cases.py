@@ -201,3 +201,18 @@ def test_response_flattening_cases(spark):
         ("2024-01-21T00:00:00Z", "2024-01-30T00:00:00Z")
     assert [r.s for r in spark.createDataFrame([("[YTB a] nice",), ("[NEWS ] x",), ("nope",)], "t string")
             .select(tag_source("t").alias("s")).collect()] == ["YTB", None, None]
+
+
+def test_line_terminators_are_not_blank_and_not_trimmed(spark):
+    from newsbeat.functions.text import has_no_visible_char, normalize_keyword
+    # NEL, LINE SEPARATOR and PARAGRAPH SEPARATOR are line terminators, not
+    # blank characters, and they are above U+0020.
+    texts = ["\x85", "\u2028", "\u2029", "abc \x85", " \u2028", "ok\n"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = {r.i: r for r in df.select("i", is_blank("t").alias("b"), make_snippet("t").alias("s"),
+                                      has_no_visible_char("t").alias("v"),
+                                      normalize_keyword(df.t.cast("binary")).alias("k")).collect()}
+    assert [rows[i].b for i in range(6)] == [False, False, False, False, False, False]
+    assert [rows[i].v for i in range(6)] == [False, False, False, False, False, False]
+    assert rows[3].s == "abc \x85" and rows[4].s == "\u2028" and rows[5].s == "ok"
+    assert rows[3].k == "abc \x85"
