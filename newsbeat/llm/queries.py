@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsbeat.llm import host_rules, mixture, shards, simhash
+from newsbeat.llm import decontaminate, host_rules, mixture, quality, secret_links, shards, simhash, substrings, toxicity
 from newsbeat.llm.common import documents
+from newsbeat.sources.tables import read_table
 
 SHARDS = 8
 
@@ -37,3 +38,51 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(documents(spark, data_dir)).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document quote the benchmark, and which items."""
+    found = decontaminate.find_quotes(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the certain kinds, a digest of them, and all spans."""
+    def count(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    return secret_links.find_secrets(documents(spark, data_dir)).select(
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(secret_links.span_text(F.col("base")), 256).alias("base_sha256"),
+        secret_links.span_text(F.col("spans")).alias("spans"))
+
+
+def _folded(spark: SparkSession, data_dir: str, label: str, folds: int, held_out: int) -> tuple[DataFrame, Column]:
+    """Labels outside the held-out fold of ids, and whether a document is in that fold."""
+    fold = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held_out, F.lit(False))
+    return read_table(spark, data_dir, "labels").filter(~fold).select("doc_id", F.col(label).alias("label")), fold
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document with its nearest examples; a quarter of the ids is never learned from."""
+    labels, held_out = _folded(spark, data_dir, "toxic", 4, 2)
+    return toxicity.score_documents(documents(spark, data_dir), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        "neighbours", "similarities")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the ids is never learned from."""
+    labels, held_out = _folded(spark, data_dir, "quality", 5, 0)
+    return quality.score_documents(documents(spark, data_dir), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of earlier ones, and a digest of the rest."""
+    words_left = F.when(F.col("kept") == "", 0).otherwise(F.length(F.regexp_replace("kept", "[^ ]+", "")) + 1)
+    return substrings.remove_copied(documents(spark, data_dir)).select(
+        "doc_id", "n_words", (F.col("n_words") - words_left).cast("long").alias("n_removed"),
+        F.sha2("kept", 256).alias("kept_sha256"), "factors")
