@@ -50,22 +50,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints, model bundles and job tables.
 
     It is the folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``).  Jobs never fall back to a
-    machine-local temporary folder: on a cluster that folder would not be
-    visible to other executors or survive their loss.
+    ``SparkContext.setCheckpointDir``), else one below the warehouse, which
+    every executor can reach too.  Machine-local temporary folders are never
+    used: other executors could not see them.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(conf_dir)
-        return conf_dir.rstrip("/")
     ctx_dir = spark.sparkContext.getCheckpointDir()
-    if ctx_dir:
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and ctx_dir:
         # SparkContext appends a random child folder; its parent is the shared root.
         return ctx_dir.rstrip("/").rsplit("/", 1)[0]
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a shared folder "
-        "(for example an HDFS or object-store path) before running jobs")
+    root = (root or spark.conf.get("spark.sql.warehouse.dir") + "/_shared").rstrip("/")
+    if not ctx_dir:
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
