@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsbeat.llm import decontaminate, host_rules, mixture, quality, secret_links, shards, simhash, substrings, toxicity
+from newsbeat.llm import decontaminate, host_rules, mixture, near_lines, quality, secret_links, shards, simhash, substrings, toxicity
 from newsbeat.llm.common import documents
 from newsbeat.sources.tables import read_table
 
@@ -86,3 +86,11 @@ def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return substrings.remove_copied(documents(spark, data_dir)).select(
         "doc_id", "n_words", (F.col("n_words") - words_left).cast("long").alias("n_removed"),
         F.sha2("kept", 256).alias("kept_sha256"), "factors")
+
+
+def near_line_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, how many nearly repeat an earlier line, and the class and links of each."""
+    found = near_lines.number_classes(documents(spark, data_dir))
+    again = near_lines.repeated(F.col("lines"), F.col("row"))
+    return found.select("doc_id", "n_lines", F.size(again).cast("long").alias("n_repeated"),
+                        F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["links"]).alias("n_links"), "lines")
