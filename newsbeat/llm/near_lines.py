@@ -42,12 +42,12 @@ def _segment_key(line: Column, length: Column, segment: int, shift: int) -> Colu
     return F.xxhash64(F.substring(line, start + (shift + 1), end - start), length, F.lit(segment))
 
 
-def segment_keys(line: Column) -> Column:
+def segment_keys(line: Column, length: Column) -> Column:
     """Keys under which a line is indexed."""
-    return F.array(*[_segment_key(line, F.length(line), s, 0) for s in range(EDITS + 1)])
+    return F.array(*[_segment_key(line, length, s, 0) for s in range(EDITS + 1)])
 
 
-def lookup_keys(line: Column) -> Column:
+def lookup_keys(line: Column, length: Column) -> Column:
     """Keys under which a line finds all lines within the edits that are not longer.
 
     Some whole segment has at most as many edits before it as there are segments
@@ -55,7 +55,7 @@ def lookup_keys(line: Column) -> Column:
     Beside each key stands how much shorter the other line is.
     """
     return F.array(*[
-        F.struct(_segment_key(line, F.length(line) - less, s, shift).alias("key"), F.lit(less).alias("less"))
+        F.struct(_segment_key(line, length - less, s, shift).alias("key"), F.lit(less).alias("less"))
         for less in range(EDITS + 1) for s in range(EDITS + 1) for shift in range(-s, s + 1)
         if abs(shift - less) <= EDITS - s])
 
@@ -77,7 +77,11 @@ def counts_apart(x: Column, y: Column) -> Column:
 
 
 def edits_between(a: Column, b: Column) -> Column:
-    """Edits that turn one array of characters into the other, null if more than ``EDITS``."""
+    """Edits that turn one string into the other, null if more than ``EDITS``."""
+    return bind(F.split(a, ""), lambda x: bind(F.split(b, ""), lambda y: _edits_between(x, y)))
+
+
+def _edits_between(a: Column, b: Column) -> Column:
     names = [f"after{d}" for d in range(EDITS + 1)]
 
     def spread(levels: list[Column]) -> Column:
@@ -114,13 +118,13 @@ def split_lines(docs: DataFrame) -> DataFrame:
 
 def near_lines(lines: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between hashes of different lines within the edits."""
-    # Names and counts are made before the keys multiply the rows.
+    # What a line needs once is made before the keys multiply its rows.  Both sides read the same distinct lines.
     different = lines.filter(F.length("line") >= MIN_CHARS - EDITS).select("line").distinct() \
-        .select("line", F.xxhash64("line").alias("name"), letter_counts(F.col("line"), LETTERS[0]).alias("letters"))
-    line = F.col("line")
-    index = different.select(F.explode(segment_keys(line)).alias("key"), F.col("name").alias("a"), F.col("letters").alias("in_a"))
-    lookup = different.filter(F.length("line") >= MIN_CHARS) \
-        .select(F.explode(lookup_keys(line)).alias("at"), F.col("name").alias("b"), F.col("letters").alias("in_b")) \
+        .select("line", F.length("line").alias("chars"), F.xxhash64("line").alias("name"), letter_counts(F.col("line"), LETTERS[0]).alias("letters"))
+    line, chars = F.col("line"), F.col("chars")
+    index = different.select(F.explode(segment_keys(line, chars)).alias("key"), F.col("name").alias("a"), F.col("letters").alias("in_a"))
+    lookup = different \
+        .select(F.explode(F.when(chars >= MIN_CHARS, lookup_keys(line, chars))).alias("at"), F.col("name").alias("b"), F.col("letters").alias("in_b")) \
         .select("at.key", "at.less", "b", "in_b")
     # Lines of equal length find each other twice; once is enough.
     near = (index["key"] == lookup["key"]) & ((F.col("a") < F.col("b")) | ((F.col("less") > 0) & (F.col("a") != F.col("b")))) \
@@ -134,7 +138,7 @@ def near_lines(lines: DataFrame) -> DataFrame:
     other = texts.select(F.col("name").alias("b"), line.alias("y"), counts.alias("in_y"))
     apart = sum((counts_apart(F.col("in_x")[i], F.col("in_y")[i]) for i in range(len(LETTERS))), F.lit(0))
     return pairs.join(one, "a").join(other, "b").filter(apart <= 2 * EDITS) \
-        .filter(edits_between(F.split("x", ""), F.split("y", "")).isNotNull()).select("a", "b")
+        .filter(edits_between(F.col("x"), F.col("y")).isNotNull()).select("a", "b")
 
 
 def number_classes(docs: DataFrame) -> DataFrame:
