@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,43 +54,14 @@ def trending_terms_daily(messages: DataFrame, n: int = 10, min_count: int = 5) -
             .select("day", "rank", "term", "occurrences", "previous", "score"))
 
 
-def misra_gries(counters: int):
-    """A mapInPandas function keeping a Misra-Gries summary of the ``term`` column.
-
-    Each task counts its tokens per Arrow batch and keeps at most
-    ``counters`` terms, undercounting any term by at most (its task's
-    tokens) / (counters + 1).  It emits the summary and the task's total.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            summary = summary.add(pdf["term"].value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = int(summary.nlargest(counters + 1).iloc[-1])
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"term": summary.index.astype(str), "count": summary.values.astype("int64"),
-                            "total": 0})
-        yield pd.DataFrame({"term": [None], "count": [0], "total": [total]})
-
-    return summarize
-
-
-def approx_heavy_terms(messages: DataFrame, n: int = 20, counters: int = 4095) -> DataFrame:
+def approx_heavy_terms(messages: DataFrame, n: int = 20, counters: int = 10_000) -> DataFrame:
     """(rank, term, occurrences): approximate top-n terms in one pass.
 
-    Per-task Misra-Gries summaries are summed; every estimate undercounts by
-    at most T / (counters + 1) for T tokens in total, so with 4095 counters
-    the error is below 0.025% of T.  Only ``counters`` rows per task are
-    shuffled, however many distinct terms the data holds.
+    Each task keeps a sketch of at most ``counters`` terms, and only the
+    sketches are shuffled, however many distinct terms the data holds.
     """
-    terms = record_terms(messages, ()).select("term")
-    partial = terms.mapInPandas(misra_gries(counters), "term string, count long, total long")
-    merged = (partial.where(F.col("term").isNotNull()).groupBy("term")
-              .agg(F.sum("count").alias("occurrences")))
-    w = Window.orderBy(F.col("occurrences").desc(), F.col("term").asc())
-    top = merged.orderBy(F.col("occurrences").desc(), F.col("term").asc()).limit(n)
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "term",
-                      F.col("occurrences").cast("double").alias("occurrences"))
+    top = record_terms(messages, ()).agg(
+        F.expr(f"approx_top_k(term, {n}, {counters})").alias("top")).select(F.explode("top").alias("t"))
+    by_count = Window.orderBy(F.col("t.count").desc(), F.col("t.item").asc())
+    return top.select(F.row_number().over(by_count).cast("int").alias("rank"), F.col("t.item").alias("term"),
+                      F.col("t.count").cast("double").alias("occurrences"))

@@ -14,7 +14,7 @@ from newsbeat.plans.bundle import load_bundle
 from newsbeat.session import cut_lineage, fresh_dir
 from newsbeat.sinks.results import append_results, replace_days
 from newsbeat.sources.messages import RECORD_KEY, distinct_records, read_messages
-from newsbeat.sources.tables import read_table, spread
+from newsbeat.sources.tables import read_table
 
 
 def _records(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -23,7 +23,7 @@ def _records(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) ->
 
 
 def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "sentiment_replies"))
+    return read_table(spark, data_dir, "sentiment_replies")
 
 
 def sentiment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def snippet_records(spark: SparkSession, data_dir: str, *derived) -> DataFrame:
     instead of the whole message.
     """
     text = F.make_valid_utf8(F.col("value").cast("string"))
-    rows = spread(read_messages(spark, data_dir)).select(
+    rows = read_messages(spark, data_dir).select(
         *RECORD_KEY, S.request_snippet(text).alias("snippet"), *derived)
     return distinct_records(rows)
 
@@ -106,7 +106,7 @@ def keyword_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _decoded_landed(spark: SparkSession, data_dir: str, *extra) -> DataFrame:
     """Every landed row with its position, time, decoded text and ``extra`` columns."""
-    rows = spread(read_messages(spark, data_dir))
+    rows = read_messages(spark, data_dir)
     return rows.select(*RECORD_KEY, "timestamp", *extra,
                        F.make_valid_utf8(F.col("value").cast("string")).alias("text"))
 
@@ -186,19 +186,18 @@ def with_event_date(df: DataFrame) -> DataFrame:
 
 
 def replace_results_days(spark: SparkSession, data_dir: str, first_day: str, last_day: str,
-                         results_path: str | None = None) -> DataFrame:
-    """Backfill: write all results by event day, then recompute and replace the
-    day partitions from ``first_day`` to ``last_day`` only.  Returns the folder."""
-    target = results_path or fresh_dir(spark, "results-by-day")
-    replace_days(spark, with_event_date(enriched(spark, data_dir)), target)
-    in_range = utc_day("timestamp").between(F.lit(first_day).cast("date"),
-                                                       F.lit(last_day).cast("date"))
-    model = load_bundle(spark, data_dir)
-    days = distinct_records(read_messages(spark, data_dir)
-                            .select(*RECORD_KEY, "value", "timestamp").where(in_range))
-    recomputed = with_event_date(enrich(days, model, replay_scorer(_replies(spark, data_dir)), spark))
-    replace_days(spark, recomputed, target)
-    return spark.read.parquet(target)
+                         results_path: str) -> DataFrame:
+    """Backfill: recompute the days from ``first_day`` to ``last_day`` and replace their
+    partitions in the folder of results by day.  Returns the folder.
+
+    The days are compared with the raw timestamp, so the scan skips other files.
+    """
+    start, end = F.lit(first_day).cast("date"), F.date_add(F.lit(last_day).cast("date"), 1)
+    in_range = (F.col("timestamp") >= start.cast("timestamp")) & (F.col("timestamp") < end.cast("timestamp"))
+    days = distinct_records(read_messages(spark, data_dir).select(*RECORD_KEY, "value", "timestamp").where(in_range))
+    scorer = replay_scorer(_replies(spark, data_dir))
+    replace_days(spark, with_event_date(enrich(days, load_bundle(spark, data_dir), scorer, spark)), results_path)
+    return spark.read.parquet(results_path)
 
 
 def keyword_category_daily(spark: SparkSession, data_dir: str) -> DataFrame:

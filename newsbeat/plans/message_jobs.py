@@ -62,11 +62,12 @@ def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_messages(spark: SparkSession, data_dir: str,
                         quarantine_path: str | None = None) -> DataFrame:
-    """(topic, partition, offset, reason) per record; non-ok records are also
-    appended, with their reason, to a quarantine table."""
-    checked = M.quarantine_messages(read_messages(spark, data_dir))
+    """(topic, partition, offset, reason) per record; records other than ok are also
+    appended, whole and with their reason, to a quarantine table."""
+    messages = read_messages(spark, data_dir)
+    checked = M.quarantine_messages(messages)
     target = quarantine_path or fresh_dir(spark, "message-quarantine")
-    checked.where(F.col("reason") != "ok").write.mode("append").parquet(target)
+    messages.withColumn("reason", M.quarantine_reason()).where(F.col("reason") != "ok").distinct().write.mode("append").parquet(target)
     return checked
 
 

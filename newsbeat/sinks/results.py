@@ -61,6 +61,11 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     incoming = cut_lineage(batch)
     current = spark.read.parquet(path)
     touched = incoming.select(*partition_cols).distinct()
+    # Partition values as literals prune the files read; a plain join would read the whole table.
+    for c in partition_cols:
+        values = [r[0] for r in touched.select(c).distinct().collect()]
+        listed = F.col(c).isin([v for v in values if v is not None])
+        current = current.where(listed | F.col(c).isNull() if None in values else listed)
     key_match = [current[k].eqNullSafe(incoming[k]) for k in keys]
     kept = (current.join(touched, partition_cols, "left_semi")
             .join(incoming.select(*keys), key_match, "left_anti"))

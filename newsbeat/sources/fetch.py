@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsbeat.operators.ingest import cap, result_array, video_id_of
+from newsbeat.session import cut_lineage
 
 RESPONSE_FIELDS = "status:int,body:string,fetched_at:timestamp,latency_ms:int"
 
@@ -152,12 +153,15 @@ def fetch_comments(searches: DataFrame, transport) -> DataFrame:
 
 
 
-
 def fetch_all(requests: DataFrame, transport) -> DataFrame:
     """News and video-search responses for planned requests, plus comment
-    threads of the videos found, with the columns ingest needs."""
+    threads of the videos found, with the columns ingest needs.
+
+    The searches are stored before their videos are looked up, so each is sent
+    once and the comments belong to the stored reply.
+    """
     news = fetch_news(requests, transport)
-    searches = fetch_videos(requests, transport)
+    searches = cut_lineage(fetch_videos(requests, transport))
     comments = fetch_comments(searches, transport)
     cols = ["spec_id", "endpoint", "video_id", "status", "body", "fetched_at"]
     return (news.withColumn("video_id", F.lit(None).cast("string")).select(*cols)

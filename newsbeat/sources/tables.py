@@ -27,21 +27,3 @@ def stream_glob(path: str) -> str:
     if path.endswith(".parquet"):
         return path[:-1] + "[" + path[-1] + "]"
     return path
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Repartition a scan that yields fewer partitions than the cluster has cores.
-
-    A small table in one file (one row group) is read by a single task; JSON
-    parsing or tokenising it then runs serially.  Large inputs already span
-    many partitions and pass through unchanged, so no shuffle is added there.
-    The target is the number of cores, at most the shuffle partition count,
-    so a tiny table is not cut into thousands of empty tasks on a big cluster.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", str(cores)))
-    target = min_partitions or max(1, min(cores, shuffle))
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

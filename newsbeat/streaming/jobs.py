@@ -198,32 +198,32 @@ def ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
                         "response_id long, pos int, key string, value string")
 
 
-def first_reposts(stream: DataFrame, within: str | None = None) -> DataFrame:
+def first_reposts(stream: DataFrame) -> DataFrame:
     """Pass each (keyword bytes, text bytes) group on once.
 
-    Landed copies share key and value, so deduplicating on the raw bytes
-    alone also removes them.  By default every group seen is kept in state,
-    so a repost is recognised however late it arrives.  ``within`` (for
-    example "7 days") bounds the state instead: a group is forgotten once the
-    watermark passes its first record by that delay, and records behind the
-    watermark are dropped, which trades exactness for bounded state.
+    Landed copies share key and value, so deduplicating on both also removes
+    them.  Every group is remembered, so a repost is recognised however late it
+    arrives; the state holds SHA-256 digests, not the messages.
     """
-    rows = stream.select(*RECORD_KEY, "key", "value", "timestamp")
-    if within:
-        rows = rows.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(["key", "value"])
-    else:
-        rows = rows.dropDuplicates(["key", "value"])
+    digests = {f"{c}_digest": F.sha2(c, 256) for c in ("key", "value")}
+    rows = stream.select(*RECORD_KEY, "key", "value").withColumns(digests).dropDuplicates(list(digests))
     return rows.select(*RECORD_KEY, decode_utf8("key").alias("key"), decode_utf8("value").alias("text"))
 
 
-def dedup_reposts_stream(spark: SparkSession, data_dir: str, within: str | None = None) -> DataFrame:
-    """Pass each (keyword bytes, text bytes) group on once; returns what was emitted."""
+def dedup_reposts_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+                         checkpoint: str | None = None, trigger: str | None = None,
+                         messages_path: str | None = None) -> DataFrame:
+    """Pass each (keyword bytes, text bytes) group on once; returns what was emitted.
+
+    A run with the ``output`` and ``checkpoint`` of an earlier one goes on where it stopped.
+    """
     target = fresh_dir(spark, "reposts-stream")
-    firsts = first_reposts(read_landed_stream(spark, data_dir), within)
-    q = start(firsts.writeStream.format("parquet").option("path", f"{target}/out")
-              .option("checkpointLocation", f"{target}/checkpoint"), None)
+    output, checkpoint = output or f"{target}/out", checkpoint or f"{target}/checkpoint"
+    firsts = first_reposts(read_message_stream(spark, messages_path or table_path(data_dir, "messages")))
+    q = start(firsts.writeStream.format("parquet").option("path", output)
+              .option("checkpointLocation", checkpoint), trigger)
     q.awaitTermination()
-    return spark.read.parquet(f"{target}/out")
+    return spark.read.parquet(output)
 
 
 WINDOW_DAY = "window_day"
@@ -291,16 +291,23 @@ def sliding_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return _update_job(spark, "sentiment-trend-stream", counts, ["keyword", "window_start"])
 
 
-def key_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
-    """Sessions of records per keyword separated by quiet gaps of at least ``gap``.
+def sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions per keyword; one ends where the next record is ``gap_minutes`` or more later.
+
+    Spark joins records exactly one gap apart, so its gap is a microsecond shorter.
+    """
+    window = F.session_window("timestamp", f"{gap_minutes * 60_000_000 - 1} microseconds")
+    return (records.groupBy(window.alias("s"), normalize_keyword("key").alias("keyword"))
+            .agg(F.count(F.lit(1)).alias("records"))
+            .select("keyword", F.col("s.start").alias("session_start"),
+                    (F.col("s.end") + F.expr("interval 1 microsecond")).alias("session_end"), "records"))
+
+
+def key_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of records per keyword separated by quiet gaps of at least ``gap_minutes``.
 
     A late record can bridge two sessions into one, and update mode cannot
     retract the superseded rows, so this job emits complete results.
     """
     rec = distinct_record_stream(spark, data_dir, ("key", "timestamp"))
-    sessions = (rec.groupBy(F.session_window("timestamp", gap).alias("s"),
-                            normalize_keyword("key").alias("keyword"))
-                .agg(F.count(F.lit(1)).alias("records"))
-                .select("keyword", F.col("s.start").alias("session_start"),
-                        F.col("s.end").alias("session_end"), "records"))
-    return _complete_job(spark, "key-sessions-stream", sessions)
+    return _complete_job(spark, "key-sessions-stream", sessions(rec, gap_minutes))

@@ -175,7 +175,10 @@ def test_upsert_is_idempotent_and_complete(spark):
 
 def test_replace_results_days_only_touches_chosen_days(spark):
     path = data_dir("sf0.001")
-    out = enrich_jobs.replace_results_days(spark, path, "2026-11-10", "2026-11-12")
+    table = fresh_dir(spark, "test-results-by-day")
+    before = enrich_jobs.with_event_date(enrich_jobs.enriched(spark, path)).where("event_date <> '2026-11-11'")
+    before.write.partitionBy("event_date").parquet(table)
+    out = enrich_jobs.replace_results_days(spark, path, "2026-11-10", "2026-11-12", table)
     cols = ["id", "event_time", "text", "sentiment_label", "sentiment_score", "category", "keywords"]
     assert rows_of(out, cols) == rows_of(enrich_jobs.enriched(spark, path), cols)
     assert out.where(F.col("event_date") != F.to_date("event_time")).count() == 0
