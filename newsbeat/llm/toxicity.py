@@ -36,6 +36,7 @@ MAX_TERMS = 2000
 MIN_CONTRAST = 5.0   # standard errors between the shares of toxic and other examples with a term
 NEIGHBOURS = 15
 BLOCK = 128
+FIRST_BLOCKS = 8     # blocks visited at once; each further visit takes four times as many
 STEM = 5
 
 
@@ -92,11 +93,11 @@ def count_terms(docs: DataFrame, vocabulary: list[bytes]) -> DataFrame:
             held, counts = [], []
             for text in batch.column(1):
                 found: Counter = Counter()
-                for word in words(text.as_py()):
+                for word, times in Counter(words(text.as_py())).items():
                     if word in place:
-                        found[place[word]] += 1
+                        found[place[word]] += times
                     if word[:STEM] in stems and len(word) > STEM:
-                        found[place[word[:STEM] + b"-"]] += 1
+                        found[place[word[:STEM] + b"-"]] += times
                 held.append(sorted(found))
                 counts.append([found[t] for t in held[-1]])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(held, pa.list_(pa.int32())),
@@ -106,64 +107,99 @@ def count_terms(docs: DataFrame, vocabulary: list[bytes]) -> DataFrame:
         .mapInArrow(scan, "doc_id long, term array<int>, n array<int>")
 
 
+def document_frequencies(counts: DataFrame, size: int) -> dict[int, int]:
+    """In how many documents each term occurs.  Every task adds up its own documents first."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column(0).flatten().to_numpy(zero_copy_only=False), minlength=size)
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int64()), pa.array(total[held])], ["term", "n"])
+
+    tallies = counts.select("term").mapInArrow(tally, "term long, n long")
+    return {r.term: r.n for r in tallies.groupBy("term").agg(F.sum("n").alias("n")).collect()}
+
+
+def weigh(idf: np.ndarray, held, counts) -> tuple[np.ndarray, np.ndarray]:
+    """Terms and weights of a TF-IDF vector of length one."""
+    held = np.asarray(held, np.int64)
+    weights = (1 + np.log(np.asarray(counts, float))) * idf[held]
+    return held, weights / max(np.sqrt((weights ** 2).sum()), 1e-12)
+
+
 @dataclass
 class Neighbours:
-    """Labelled vectors with a block-max inverted index over their terms."""
+    """Labelled vectors with a block-max inverted index over their terms.
+
+    Entries lie in order of term and place.  ``starts`` tells where those of a
+    term in a block begin, ``peaks`` how large its weight gets there.
+    """
 
     idf: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
-    share: np.ndarray                                   # documents each example stands for
-    postings: dict[int, dict[int, tuple[np.ndarray, np.ndarray]]]   # term -> block -> places, weights
+    share: np.ndarray                       # documents each example stands for
+    places: np.ndarray
+    weights: np.ndarray
+    starts: np.ndarray
+    peaks: np.ndarray
     curve: tuple[float, float] = (1.0, 0.0)
-    silent: float = 0.0                                 # score without neighbours
+    silent: float = 0.0                     # score without neighbours
 
     @classmethod
     def fit(cls, idf: np.ndarray, rows: list) -> Neighbours:
         """Index example rows (doc_id, term, n, label, stands_for) and fit the curve to their own votes."""
+        pairs = [(row, weigh(idf, row.term, row.n)) for row in rows]
+        # Examples with the same heaviest term share blocks, which keeps the bounds of other blocks low.
+        pairs.sort(key=lambda p: (int(p[1][0][p[1][1].argmax()]) if len(p[1][0]) else -1, p[0].doc_id))
+        rows, vectors = [p[0] for p in pairs], [p[1] for p in pairs]
+        blocks = len(rows) // BLOCK + 1
+        term = np.concatenate([np.zeros(0, np.int64), *(held for held, _ in vectors)])
+        weights = np.concatenate([np.zeros(0), *(w for _, w in vectors)])
+        places = np.repeat(np.arange(len(rows)), [len(held) for held, _ in vectors])
+        order = np.lexsort((places, term))
+        cell = term * blocks + places // BLOCK
+        peaks = np.zeros(len(idf) * blocks)
+        np.maximum.at(peaks, cell, weights)
         made = cls(idf, np.array([r.doc_id for r in rows], np.int64), np.array([r.label for r in rows], float),
-                   np.array([r.stands_for for r in rows], float), {})
-        vectors = [made.vector(r.term, r.n) for r in rows]
-        by_term: dict[int, list[tuple[int, float]]] = {}
-        for place, (held, weights) in enumerate(vectors):
-            for t, w in zip(held.tolist(), weights.tolist()):
-                by_term.setdefault(t, []).append((place, w))
-        for t, entries in by_term.items():
-            places, weights = np.array([p for p, _ in entries]), np.array([w for _, w in entries])
-            made.postings[t] = {int(b): (places[m], weights[m]) for b in np.unique(places // BLOCK)
-                                for m in [places // BLOCK == b]}
+                   np.array([r.stands_for for r in rows], float), places[order], weights[order],
+                   np.searchsorted(cell[order], np.arange(len(idf) * blocks + 1)), peaks.reshape(len(idf), blocks))
         votes = np.array([made.vote(v, leave_out=i)[0] if len(v[0]) else np.nan for i, v in enumerate(vectors)])
         quiet = np.isnan(votes)
         made.silent = float((made.labels[quiet] @ made.share[quiet] + 0.01) / (made.share[quiet].sum() + 1))
         made.curve = _logistic(votes[~quiet], made.labels[~quiet], made.share[~quiet])
         return made
 
-    def vector(self, held, counts) -> tuple[np.ndarray, np.ndarray]:
-        held = np.asarray(held, np.int64)
-        weights = (1 + np.log(np.asarray(counts, float))) * self.idf[held]
-        return held, weights / max(np.sqrt((weights ** 2).sum()), 1e-12)
+    def similarities(self, vector: tuple[np.ndarray, np.ndarray], blocks: np.ndarray) -> np.ndarray:
+        """Cosine with every example in these blocks, zero elsewhere."""
+        cells = (vector[0][:, None] * self.peaks.shape[1] + blocks).ravel()
+        start = self.starts[cells]
+        sizes = self.starts[cells + 1] - start
+        entries = np.repeat(start - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        mine = np.repeat(np.repeat(vector[1], len(blocks)), sizes)
+        return np.bincount(self.places[entries], mine * self.weights[entries], len(self.ids))
 
     def nearest(self, vector: tuple[np.ndarray, np.ndarray], leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Places and similarities of the nearest examples, nearest first; ties by place."""
-        bound: dict[int, float] = {}
-        mine = [(w, self.postings[t]) for t, w in zip(vector[0].tolist(), vector[1].tolist()) if t in self.postings]
-        for w, blocks in mine:
-            for b, (_, weights) in blocks.items():
-                bound[b] = bound.get(b, 0.0) + w * float(weights.max())
+        bound = vector[1] @ self.peaks[vector[0]]
+        queue = np.argsort(-bound, kind="stable")
+        queue = queue[bound[queue] > 0]
         places, similar = np.zeros(0, np.int64), np.zeros(0)
-        for b in sorted(bound, key=lambda b: (-bound[b], b)):
-            if len(similar) == NEIGHBOURS and bound[b] < similar[-1] - 1e-12:
-                break
-            found = np.zeros(BLOCK)
-            for w, blocks in mine:
-                if b in blocks:
-                    found[blocks[b][0] - b * BLOCK] += w * blocks[b][1]
+        visit = FIRST_BLOCKS
+        while len(queue):
+            found = self.similarities(vector, queue[:visit])
             at = np.flatnonzero(found)
-            at = at[at + b * BLOCK != leave_out]
-            places = np.concatenate([places, at + b * BLOCK])
-            similar = np.concatenate([similar, found[at]])
+            at = at[at != leave_out]
+            places, similar = np.concatenate([places, at]), np.concatenate([similar, found[at]])
+            if len(places) > NEIGHBOURS:
+                near = similar >= np.partition(similar, -NEIGHBOURS)[-NEIGHBOURS] - 1e-11
+                places, similar = places[near], similar[near]
             order = np.lexsort((places, -similar.round(12)))[:NEIGHBOURS]
             places, similar = places[order], similar[order]
+            queue = queue[visit:]
+            if len(similar) == NEIGHBOURS:
+                queue = queue[bound[queue] >= similar[-1] - 1e-11]
+            visit *= 4
         return places, similar
 
     def vote(self, vector: tuple[np.ndarray, np.ndarray], leave_out: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
@@ -174,7 +210,7 @@ class Neighbours:
 
     def score(self, held, counts) -> tuple[float, list[int], list[float]]:
         """Probability, ids of the neighbours and their similarities."""
-        vote, places, similar = self.vote(self.vector(held, counts)) if len(held) else (np.nan, [], [])
+        vote, places, similar = self.vote(weigh(self.idf, held, counts)) if len(held) else (np.nan, [], [])
         if not len(places):
             return self.silent, [], []
         slope, level = self.curve
@@ -201,7 +237,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     texts = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id"))
     vocabulary = telling_terms(texts)
     counts = cut_lineage(count_terms(docs, vocabulary))
-    frequency = {r.term: r["count"] for r in counts.select(F.explode("term").alias("term")).groupBy("term").count().collect()}
+    frequency = document_frequencies(counts, len(vocabulary))
     total = counts.count()
     idf = np.array([1 + np.log((1 + total) / (1 + frequency.get(t, 0))) for t in range(len(vocabulary))])
     rows = count_terms(texts, vocabulary).join(F.broadcast(examples), "doc_id").orderBy("doc_id").collect()

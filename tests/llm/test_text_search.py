@@ -163,8 +163,8 @@ def test_block_index_finds_the_exact_neighbours():
     index = toxicity.Neighbours.fit(np.linspace(1, 5, 30), rows)
     dense = np.zeros((700, 30))
     for i, r in enumerate(rows):
-        held, weights = index.vector(r.term, r.n)
+        held, weights = toxicity.weigh(index.idf, r.term, r.n)
         dense[i, held] = weights
     for i in range(0, 700, 50):
-        _, similar = index.nearest(index.vector(rows[i].term, rows[i].n))
+        _, similar = index.nearest(toxicity.weigh(index.idf, rows[i].term, rows[i].n))
         assert np.allclose(similar, np.sort(dense @ dense[i])[::-1][:toxicity.NEIGHBOURS])
