@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from newsbeat.functions.text import tag_body
 from newsbeat.operators.classify import TopicModel
-from newsbeat.operators.sentiment import score_replay
+from newsbeat.operators.sentiment import Transport, decode_reply, request_snippet, score_remote, score_replay
 from newsbeat.operators.vectorize import FEATURES, attach_keywords
 from newsbeat.sources.messages import RECORD_KEY, decode_utf8, record_id
 
@@ -30,6 +30,19 @@ def replay_scorer(replies: DataFrame) -> Scorer:
     return lambda df: score_replay(df, replies, "text")
 
 
+def remote_scorer(transport_factory: Callable[[], Transport]) -> Scorer:
+    """A scorer that sends one request per record with text to the sentiment service."""
+    def score(df: DataFrame) -> DataFrame:
+        snippet = request_snippet("text")
+        payload = F.when(snippet.isNotNull(), F.to_json(F.struct(snippet.alias("inputs"))))
+        reply = decode_reply("status", "body")
+        return (score_remote(df.withColumn("payload", payload), transport_factory)
+                .withColumns({"sentiment_label": reply["label"], "sentiment_score": reply["score"]})
+                .drop("payload", "status", "body", "latency_ms"))
+
+    return score
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Record position, time and decoded text (null kept, tag kept, not truncated)."""
     return records.select(*RECORD_KEY, "timestamp", decode_utf8("value").alias("text"))

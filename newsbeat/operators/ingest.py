@@ -89,6 +89,30 @@ def extract_articles(responses: DataFrame) -> DataFrame:
     return ex.select("response_id", "pos", article_text(F.col("item")).alias("text"))
 
 
+def article_catalog(responses: DataFrame) -> DataFrame:
+    """One row per article url, described as in its latest occurrence.
+
+    ``specs`` counts the fetchers that found it.  Members that are not strings
+    are null, and so is a publication time not written as UTC to the second.
+    """
+    def member(path: str) -> Column:
+        value, kind = _string_member(F.col("item"), path)
+        return F.when(kind == "STRING", value)
+
+    published = member("$.publishedAt")
+    found = _explode_results(responses, "news", ["response_id", "spec_id", "fetched_at"]).select(
+        member("$.url").alias("url"), "spec_id", "fetched_at", F.struct("fetched_at", "response_id", "pos").alias("at"),
+        F.struct(member("$.source.name").alias("outlet"), member("$.title").alias("title"),
+                 member("$.description").alias("description"),
+                 F.when(published.rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"),
+                        F.try_to_timestamp(published, F.lit("yyyy-MM-dd'T'HH:mm:ssX"))).alias("published_at"))
+        .alias("article"))
+    return (found.where(F.length("url") > 0).groupBy("url")
+            .agg(F.max_by("article", "at").alias("article"), F.min("fetched_at").alias("first_seen"),
+                 F.max("fetched_at").alias("last_seen"), F.countDistinct("spec_id").alias("specs"))
+            .select("url", "article.*", "first_seen", "last_seen", "specs"))
+
+
 def extract_video_ids(responses: DataFrame) -> DataFrame:
     """(response_id, pos, video_id) for video hits of search responses."""
     ex = _explode_results(responses, "search", ["response_id"])

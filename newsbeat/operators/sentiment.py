@@ -136,6 +136,22 @@ def score_replay(records: DataFrame, replies: DataFrame, text_col: str = "text")
     return replay_by_snippet(keyed, replies, "_snippet").drop("_snippet")
 
 
+def reply_repairs(replies: DataFrame) -> DataFrame:
+    """(snippet, failure, sentiment_label, sentiment_score) of snippets whose first call failed.
+
+    Label and score come from the latest successful reply and are null
+    without one; a later failure never undoes a success.
+    """
+    at, ok = F.struct("replied_at", "request_id"), F.col("outcome") == "ok"
+    calls = replies.select("inputs", at.alias("at"), reply_outcome("status", "body").alias("outcome"),
+                           decode_reply("status", "body").alias("result"))
+    return (calls.groupBy(F.col("inputs").alias("snippet"))
+            .agg(F.min_by("outcome", "at").alias("failure"), F.max_by("result", F.when(ok, F.col("at"))).alias("r"))
+            .where(F.col("failure") != "ok")
+            .select("snippet", "failure", F.col("r.label").alias("sentiment_label"),
+                    F.col("r.score").alias("sentiment_score")))
+
+
 # --- remote scoring -------------------------------------------------------
 
 Transport = Callable[[list[str]], list[tuple[int | None, str | None, int | None]]]
@@ -182,7 +198,7 @@ def score_remote(requests: DataFrame, transport_factory: Callable[[], Transport]
     """Send every ``payload`` and keep status, body and latency_ms.
 
     Calls run inside ``mapInPandas``: one client per task, one request per
-    row.  ``partitions`` spreads the requests (and so the concurrency) evenly.
+    row; a row with a null payload sends none.  ``partitions`` spreads the requests (and so the concurrency) evenly.
     """
     src = requests.repartition(partitions) if partitions else requests
     schema = src.schema.simpleString()[len("struct<"):-1] + ",status:int,body:string,latency_ms:int"
@@ -190,7 +206,9 @@ def score_remote(requests: DataFrame, transport_factory: Callable[[], Transport]
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         send = transport_factory()
         for pdf in batches:
-            results = send(pdf["payload"].tolist())
+            asked = pdf["payload"].notna()
+            answers = iter(send(pdf.loc[asked, "payload"].tolist()))
+            results = [next(answers) if sent else (None, None, None) for sent in asked]
             pdf = pdf.copy()
             pdf["status"] = pd.array([r[0] for r in results], dtype="Int32")
             pdf["body"] = [r[1] for r in results]

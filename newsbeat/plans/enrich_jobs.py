@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsbeat.functions.time import utc_day
@@ -221,3 +221,37 @@ def reply_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(*[F.sum((state == s).cast("long")).alias(f"{s}_records")
                    for s in ("blank", "replied", "unreplied")],
                  F.count(F.lit(1)).alias("records")))
+
+
+def repair_sentiment(spark: SparkSession, data_dir: str, corrections_path: str | None = None,
+                     pending_path: str | None = None) -> DataFrame:
+    """Records whose first sentiment call failed, so that a false 'neutral' was stored.
+
+    Those with a later successful reply go to the corrections table; the others
+    still need a request and are set aside as pending.
+    """
+    repairs = S.reply_repairs(_replies(spark, data_dir))
+    rows = cut_lineage(snippet_records(spark, data_dir).join(repairs, "snippet").drop("snippet"))
+    repaired = F.col("sentiment_label").isNotNull()
+    rows.where(repaired).write.mode("append").parquet(corrections_path or fresh_dir(spark, "sentiment-corrections"))
+    rows.where(~repaired).write.mode("append").parquet(pending_path or fresh_dir(spark, "sentiment-pending"))
+    return rows
+
+
+def brand_report_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each keyword's share of a week's records and of praise and criticism, beside the week before.
+
+    Windows run over one row per keyword and week, never over records.
+    """
+    rec = snippet_records(spark, data_dir, normalize_keyword("key").alias("keyword"),
+                          F.trunc(utc_day("timestamp"), "week").alias("week_start"))
+    label = F.col("sentiment_label")
+    weekly = (S.replay_by_snippet(rec, _replies(spark, data_dir), "snippet").groupBy("keyword", "week_start")
+              .agg(F.count(F.lit(1)).alias("records"), F.avg((label == "POS").cast("int")).alias("pos_share"),
+                   F.avg((label == "NEG").cast("int")).alias("neg_share")))
+    shares = weekly.withColumn("voice_share", F.col("records") / F.sum("records").over(Window.partitionBy("week_start")))
+    by_week = Window.partitionBy("keyword").orderBy("week_start")
+    adjacent = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
+    return shares.select("keyword", "week_start", "records", "voice_share", "pos_share", "neg_share",
+                         *[F.when(adjacent, F.lag(c).over(by_week)).alias(f"previous_{c}")
+                           for c in ("voice_share", "neg_share")])

@@ -32,6 +32,11 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.extract_articles(_responses(spark, data_dir))
 
 
+def article_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct news articles behind all polls, and when and by how many fetchers they were found."""
+    return I.article_catalog(_responses(spark, data_dir))
+
+
 def extract_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Video ids found by archived video searches (channels, playlists and empty ids skipped)."""
     return I.extract_video_ids(_responses(spark, data_dir))

@@ -20,9 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from newsbeat.functions.text import decode_utf8, normalize_keyword
 from newsbeat.operators import ingest as I
 from newsbeat.operators.monitoring import windowed_volume
-from newsbeat.operators.enrich import enrich, replay_scorer
+from newsbeat.operators.enrich import Scorer, enrich, replay_scorer
 from newsbeat.operators.sentiment import score_replay
-from newsbeat.plans.bundle import load_bundle
+from newsbeat.plans.bundle import load_bundle, load_saved
 from newsbeat.functions.time import utc_day
 from newsbeat.session import fresh_dir, job_dir
 from newsbeat.sinks.results import merge_by_key
@@ -41,14 +41,17 @@ def start(writer, trigger: str | None) -> StreamingQuery:
     return writer.start()
 
 
-def batch_writer(path: str, on_batch: Callable[[int, int], None] | None = None):
-    """foreachBatch function writing each non-empty batch to ``path/batch_id=N``."""
+def batch_writer(path: str, on_batch: Callable[[int, int], None] | None = None,
+                 save: Callable[[DataFrame, int], None] | None = None):
+    """foreachBatch function handing each non-empty batch to ``save``, else writing ``path/batch_id=N``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows = batch.count()
-            if rows:
+            if rows and save:
+                save(batch, batch_id)
+            elif rows:
                 batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
             if on_batch:
                 on_batch(batch_id, rows)
@@ -101,23 +104,29 @@ def enrich_stream(spark: SparkSession, data_dir: str, results_path: str | None =
                   max_files_per_trigger: int | None = None,
                   on_batch: Callable[[int, int], None] | None = None,
                   messages_path: str | None = None,
-                  source: DataFrame | None = None) -> StreamingQuery:
+                  source: DataFrame | None = None, model_path: str | None = None,
+                  scorer: Scorer | None = None,
+                  save: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Enrich records as they arrive and append each non-empty batch to the results.
 
-    The model bundle and the logged replies of ``data_dir`` are static sides.
+    ``model_path`` names a saved bundle, so nothing is trained; without it one
+    is fitted to the corpus of ``data_dir``.  ``scorer`` can call the live
+    service (``remote_scorer``); without it the logged replies answer.
+    ``save`` (batch, batch id) replaces the results folder as the sink; it sees
+    a batch again after a failure, so it should be idempotent by batch id.
     Messages come from ``source`` (any stream with the Kafka columns, such as
     ``read_kafka_stream``), else ``messages_path``, else the data folder.
     """
-    model = load_bundle(spark, data_dir)
-    replies = read_table(spark, data_dir, "sentiment_replies")
+    model = load_saved(model_path) if model_path else load_bundle(spark, data_dir)
+    scorer = scorer or replay_scorer(read_table(spark, data_dir, "sentiment_replies"))
     if source is not None:
         records = source.select(*RECORD_KEY, "value", "timestamp").dropDuplicates(RECORD_KEY)
     else:
         records = distinct_record_stream(spark, data_dir, ("value", "timestamp"),
                                          max_files_per_trigger, messages_path)
-    rows = enrich(records, model, replay_scorer(replies), spark)
+    rows = enrich(records, model, scorer, spark)
     target = results_path or job_dir(spark, "results-stream")
-    writer = (rows.writeStream.foreachBatch(batch_writer(target, on_batch))
+    writer = (rows.writeStream.foreachBatch(batch_writer(target, on_batch, save))
               .option("checkpointLocation", checkpoint or f"{target}/_checkpoint"))
     return start(writer, trigger)
 
