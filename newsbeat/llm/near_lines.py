@@ -31,38 +31,44 @@ from newsbeat.session import cut_lineage
 EDITS = 2
 MIN_CHARS = 20
 
-# Letters counted to tell lines apart: the first group before pairs are made, the others before texts are compared.
-LETTERS = ("etaoinsr", "lhducmpf", "gwybvk,.")
+# Letters counted to tell lines apart: the first group before pairs are made, all before texts are compared.
+# Less frequent letters come first, as they are counted faster.
+LETTERS = ("gwybvk,-", "lhducmpf", "etaoinsr")
 
 
-def _segment_key(line: Column, length: Column, segment: int, shift: int) -> Column:
-    """Hash of where a segment of a line of ``length`` would stand in ``line``, moved by ``shift``."""
-    start = F.floor(length * segment / (EDITS + 1)).cast("int")
-    end = F.floor(length * (segment + 1) / (EDITS + 1)).cast("int")
-    return F.xxhash64(F.substring(line, start + (shift + 1), end - start), length, F.lit(segment))
+def _segment_chars(length: Column) -> Column:
+    """Characters in each segment; lines of six successive lengths share them, so one lookup serves several lengths."""
+    return 2 * F.floor(length / (2 * (EDITS + 1))).cast("int")
 
 
-def segment_keys(line: Column, length: Column) -> Column:
-    """Keys under which a line is indexed."""
-    return F.array(*[_segment_key(line, length, s, 0) for s in range(EDITS + 1)])
+def _segment_key(line: Column, length: Column, chars: Column, segment: int, shift: int) -> Column:
+    """Hash of a segment, moved by ``shift``.  The first half are placed from the line's start, the others from its end."""
+    start = chars * segment if 2 * segment <= EDITS else length - chars * (EDITS + 1 - segment)
+    return F.xxhash64(F.substring(line, start + (shift + 1), chars), F.lit(segment))
 
 
-def lookup_keys(line: Column, length: Column) -> Column:
+# Segments and how far each is moved to look it up.  Some whole segment has at most as many edits before it as
+# there are segments before it, and at most as many behind it as there are behind it, so it has moved by no more
+# than that from the nearer end of the line.
+MOVES = [(s, shift) for s in range(EDITS + 1) for shift in range(-min(s, EDITS - s), min(s, EDITS - s) + 1)]
+UNMOVED = [i for i, (_, shift) in enumerate(MOVES) if shift == 0]
+
+
+def line_keys(line: Column, length: Column) -> Column:
     """Keys under which a line finds all lines within the edits that are not longer.
 
-    Some whole segment has at most as many edits before it as there are segments
-    before it, and at most as many behind it as there are behind it.
-    Beside each key stands how much shorter the other line is.
+    It is itself indexed under those at the places ``UNMOVED``.
     """
-    return F.array(*[
-        F.struct(_segment_key(line, length - less, s, shift).alias("key"), F.lit(less).alias("less"))
-        for less in range(EDITS + 1) for s in range(EDITS + 1) for shift in range(-s, s + 1)
-        if abs(shift - less) <= EDITS - s])
+    def keys(chars: Column) -> Column:
+        return F.array(*[_segment_key(line, length, chars, s, shift) for s, shift in MOVES])
+
+    own, shorter = _segment_chars(length), _segment_chars(length - EDITS)
+    return F.when(own == shorter, keys(own)).otherwise(F.concat(keys(own), keys(shorter)))
 
 
 def letter_counts(line: Column, letters: str) -> Column:
     """How often each of eight letters occurs, modulo 16, packed into one number."""
-    counts = [F.shiftleft((F.length(line) - F.length(F.replace(line, F.lit(c)))).bitwiseAND(15), 4 * i)
+    counts = [F.shiftleft((F.size(F.split(line, c)) - 1).bitwiseAND(15), 4 * i)
               for i, c in enumerate(letters)]
     return reduce(Column.bitwiseOR, counts)
 
@@ -118,21 +124,26 @@ def split_lines(docs: DataFrame) -> DataFrame:
 
 def near_lines(lines: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between hashes of different lines within the edits."""
-    # What a line needs once is made before the keys multiply its rows.  Both sides read the same distinct lines.
-    different = lines.filter(F.length("line") >= MIN_CHARS - EDITS).select("line").distinct() \
-        .select("line", F.length("line").alias("chars"), F.xxhash64("line").alias("name"), letter_counts(F.col("line"), LETTERS[0]).alias("letters"))
-    line, chars = F.col("line"), F.col("chars")
-    index = different.select(F.explode(segment_keys(line, chars)).alias("key"), F.col("name").alias("a"), F.col("letters").alias("in_a"))
-    lookup = different \
-        .select(F.explode(F.when(chars >= MIN_CHARS, lookup_keys(line, chars))).alias("at"), F.col("name").alias("b"), F.col("letters").alias("in_b")) \
-        .select("at.key", "at.less", "b", "in_b")
+    # Only hashes and counts are shuffled, not the lines.  Index and lookup must differ only after the explosion:
+    # then Spark makes and shuffles the distinct lines once for both.
+    line, length = F.col("line"), F.length("line")
+    different = lines.filter(length >= MIN_CHARS - EDITS).select(
+        F.xxhash64("line").alias("name"), length.alias("chars"), letter_counts(line, LETTERS[0]).alias("letters"),
+        line_keys(line, length).alias("keys")).distinct()
+    keys = different.select("name", "chars", "letters", F.posexplode("keys").alias("place", "key"))
+    index = keys.filter(F.col("place").isin(UNMOVED)) \
+        .select("key", F.col("name").alias("a"), F.col("chars").alias("chars_a"), F.col("letters").alias("in_a"))
+    lookup = keys.select(F.col("key").alias("wanted"), F.col("name").alias("b"), F.col("chars").alias("chars_b"),
+                         F.col("letters").alias("in_b"))
     # Lines of equal length find each other twice; once is enough.
-    near = (index["key"] == lookup["key"]) & ((F.col("a") < F.col("b")) | ((F.col("less") > 0) & (F.col("a") != F.col("b")))) \
+    longer = F.col("chars_b") - F.col("chars_a")
+    near = (F.col("key") == F.col("wanted")) & (F.greatest("chars_a", "chars_b") >= MIN_CHARS) \
+        & (longer.between(1, EDITS) | ((longer == 0) & (F.col("a") < F.col("b")))) \
         & (counts_apart(F.col("in_a"), F.col("in_b")) <= 2 * EDITS)
     pairs = cut_lineage(index.join(lookup, near)
                         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    texts = cut_lineage(different.select("name", "line").join(wanted, "name", "left_semi"))
+    texts = cut_lineage(lines.select(F.xxhash64("line").alias("name"), "line").join(wanted, "name", "left_semi").distinct())
     counts = F.array(*[letter_counts(line, group) for group in LETTERS])
     one = texts.select(F.col("name").alias("a"), line.alias("x"), counts.alias("in_x"))
     other = texts.select(F.col("name").alias("b"), line.alias("y"), counts.alias("in_y"))
