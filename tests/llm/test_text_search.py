@@ -129,6 +129,14 @@ def test_secrets_are_linked_only_beside_their_complement(spark, nothing):
     assert secret_links.find_secrets(nothing).count() == 0
 
 
+def test_secrets_right_behind_an_equals_sign_are_linked():
+    # The settings below are made up for the test.
+    key, secret, host = b"AKIA" + b"Q7" * 8, b"aB3/" * 10, b"https://store.example/x"
+    text = b"AWS_ACCESS_KEY_ID=" + key + b"\nAWS_SECRET_ACCESS_KEY=" + secret + b"\nURL=" + host
+    assert secret_links.parts(text) == [(18, 1, 38), (61, 3, 101), (106, 4, 129)]
+    assert not [p for p in secret_links.parts(text.replace(secret, secret + b"=")) if p[1] == 3]
+
+
 def test_scores_separate_held_out_documents(spark, nothing):
     # Invented texts: one in three has words that mark it as toxic, another third is junk.
     rng, rows = random.Random(2), []
