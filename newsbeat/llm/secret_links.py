@@ -74,16 +74,19 @@ def scan(docs: DataFrame) -> DataFrame:
 def linked_parts(rows: DataFrame) -> DataFrame:
     """``row`` and ``linked``, the weak parts whose complement is in reach.
 
-    An interval join: positions are cut into stretches of ``REACH`` characters,
-    each part meets those of its own stretch and the two beside it, and the true
-    distance decides.  So few parts fit into a stretch that no group grows with
-    a document.
+    An interval join: positions are cut into stretches of ``REACH`` characters.
+    Each part stands in every stretch that it touches, a weak part also in those
+    within ``REACH`` of it; parts that share a stretch meet, and the true distance
+    decides.  So few parts fit into a stretch that no group grows with a document.
     """
+    def stretches(start: Column, end: Column) -> Column:
+        return F.explode(F.sequence(F.floor(start / REACH), F.floor(end / REACH))).alias("stretch")
+
     one = rows.select("row", F.explode("parts").alias("part"))
-    stretch = F.floor(F.col("part.start") / REACH)
-    weak = one.filter("part.kind >= 3").select("row", "part", F.explode(
-        F.array(stretch - 1, stretch, stretch + 1)).alias("stretch"))
-    other = one.filter("part.kind in (0, 1, 3)").select("row", F.col("part").alias("other"), stretch.alias("stretch"))
+    weak = one.filter("part.kind >= 3").select(
+        "row", "part", stretches(F.col("part.start") - REACH, F.col("part.end") + REACH))
+    other = one.filter("part.kind in (0, 1, 3)").select(
+        "row", F.col("part").alias("other"), stretches(F.col("part.start"), F.col("part.end")))
     gap = F.greatest("part.start", "other.start") - F.least("part.end", "other.end")
     near = weak.join(other, ["row", "stretch"]).filter(gap <= REACH).groupBy("row", "part").agg(
         F.bool_or(F.col("other.kind") == 1).alias("id"), F.bool_or(F.col("other.kind") != 1).alias("key"))

@@ -137,6 +137,18 @@ def test_secrets_right_behind_an_equals_sign_are_linked():
     assert not [p for p in secret_links.parts(text.replace(secret, secret + b"=")) if p[1] == 3]
 
 
+def test_secrets_meet_every_part_in_reach(spark):
+    # All keys and hosts here are made up for the test.
+    key, secret, host = "AKIA" + "Q7" * 8, "aB3/" * 10, "https://store.example/x"
+    texts = [f"{'.' * 480}{key}{' ' * gap}{secret}" for gap in (500, 501)]
+    texts.append(f"{key} token={'x' * 1100} {host} {key}")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in secret_links.find_secrets(rows).select(
+        "doc_id", secret_links.span_text(F.col("spans")).alias("spans")).collect()}
+    assert got == {0: "access:480:500,secret:1000:1040", 1: "access:480:500",
+                   2: "access:0:20,assign:21:1127,endpoint:1128:1151,access:1152:1172"}
+
+
 def test_scores_separate_held_out_documents(spark, nothing):
     # Invented texts: one in three has words that mark it as toxic, another third is junk.
     rng, rows = random.Random(2), []
