@@ -171,6 +171,16 @@ def test_scores_separate_held_out_documents(spark, nothing):
         assert operator.score_documents(docs, labels.limit(0)).count() == 603
 
 
+def test_rare_terms_find_a_labelled_copy(spark):
+    # Invented texts: every word occurs in two examples only, too few to mark a label by itself.
+    texts = [" ".join(f"w{i}x{k}" for k in range(8)) for i in range(80)]
+    docs = spark.createDataFrame([(n * 100 + i, t) for n in range(3) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(n * 100 + i, i % 2) for n in range(2) for i in range(80)], "doc_id long, label int")
+    got = {r.doc_id: r for r in toxicity.score_documents(docs, labels).collect()}
+    assert all(got[200 + i].neighbours == [i, 100 + i] and got[200 + i].similarities == [1, 1] for i in range(80))
+    assert min(got[i].score for i in range(201, 280, 2)) > 0.5 > max(got[i].score for i in range(200, 280, 2))
+
+
 def test_block_index_finds_the_exact_neighbours():
     rng = random.Random(4)
     import numpy as np
