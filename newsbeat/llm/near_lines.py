@@ -11,8 +11,9 @@ in the other line; only those substrings are looked up.  The pairs found are
 verified exactly by a banded automaton whose states are bits: one number holds,
 for each count of edits, all offsets between the lines that it can reach.
 
-Only lines of ``MIN_CHARS`` characters or more are compared this way; shorter
-ones must be equal.  Lines without a word do not count.  Null and empty texts
+If both lines have fewer than ``MIN_CHARS`` characters, two edits would change too
+much of them, so these are linked by a single edit.  They are found by what is left
+of them without one character.  Lines without a word do not count.  Null and empty texts
 have no lines.  Repeated rows are returned one by one; documents without an id
 come last in order.
 """
@@ -122,6 +123,21 @@ def split_lines(docs: DataFrame) -> DataFrame:
         .select("doc_id", "row", F.explode_outer(worded).alias("x")).select("doc_id", "row", "x.at", "x.line")
 
 
+def short_links(lines: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between hashes of lines below ``MIN_CHARS`` characters that are one edit apart."""
+    line, length = F.col("line"), F.length("line")
+    rests = F.transform(F.sequence(F.lit(1), length), lambda i: F.concat(
+        F.substring(line, F.lit(1), i - 1), F.substring(line, i + 1, F.lit(MIN_CHARS))))
+    short = cut_lineage(lines.filter(length.between(1, MIN_CHARS - 1)).select("line").distinct()
+                        .select(F.xxhash64("line").alias("name"), F.posexplode(rests).alias("at", "rest"))
+                        .select("name", F.xxhash64("rest").alias("rest"), F.xxhash64("rest", "at").alias("key")))
+    one, other = short.select("key", F.col("name").alias("a")), short.select("key", F.col("name").alias("b"))
+    replaced = one.join(other, "key").filter("a < b").select("a", "b")
+    names = short.select(F.col("name").alias("rest")).distinct()
+    deleted = short.join(names, "rest").select(F.least("name", "rest").alias("a"), F.greatest("name", "rest").alias("b"))
+    return replaced.union(deleted.distinct())
+
+
 def near_lines(lines: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between hashes of different lines within the edits."""
     # Only hashes and counts are shuffled, not the lines.  Index and lookup must differ only after the explosion:
@@ -149,7 +165,8 @@ def near_lines(lines: DataFrame) -> DataFrame:
     other = texts.select(F.col("name").alias("b"), line.alias("y"), counts.alias("in_y"))
     apart = sum((counts_apart(F.col("in_x")[i], F.col("in_y")[i]) for i in range(len(LETTERS))), F.lit(0))
     return pairs.join(one, "a").join(other, "b").filter(apart <= 2 * EDITS) \
-        .filter(edits_between(F.col("x"), F.col("y")).isNotNull()).select("a", "b")
+        .filter(edits_between(F.col("x"), F.col("y")).isNotNull()).select("a", "b") \
+        .union(short_links(lines))
 
 
 def number_classes(docs: DataFrame) -> DataFrame:

@@ -114,6 +114,17 @@ def test_near_lines_find_every_pair(spark, nothing):
     assert near_lines.number_classes(nothing).count() == 0
 
 
+def test_short_lines_are_linked_by_one_edit(spark):
+    rng = random.Random(6)
+    lines = {"".join(rng.choice("abé") for _ in range(rng.randrange(1, 7))) for _ in range(150)}
+    lines |= {"Share this article", "Share this article.", "Share that article"}
+    frame = spark.createDataFrame([(x,) for x in sorted(lines)], "line string")
+    named = frame.withColumn("name", F.xxhash64("line"))
+    want = sorted((r[0], r[1]) for r in named.alias("a").join(
+        named.alias("b"), F.expr("a.name < b.name and levenshtein(a.line, b.line) <= 1")).select("a.name", "b.name").collect())
+    assert want and sorted((r.a, r.b) for r in near_lines.near_lines(frame).collect()) == want
+
+
 def test_secrets_are_linked_only_beside_their_complement(spark, nothing):
     # All keys and hosts here are made up for the test.
     key, secret, host = "AKIA" + "Q7" * 8, "aB3/" * 10, "https://store.example/x"
