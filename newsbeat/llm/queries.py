@@ -1,15 +1,25 @@
-"""Jobs over the ``documents`` table: each takes (spark, data_dir) and returns one row per document."""
+"""Jobs over the landed documents and embeddings: each takes (spark, data_dir) and returns a DataFrame.
+
+Jobs that need a tokenizer look for its file in the folder ``tokenizers``, by default the
+one that the environment variable TOKENIZER_DIR names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsbeat.llm import decontaminate, host_rules, mixture, near_lines, quality, secret_links, shards, simhash, substrings, toxicity
+from newsbeat.llm import (decontaminate, host_rules, mixture, near_lines, quality, secret_links, shards, simhash, substrings,
+                          token_alignment, toxicity, whitening)
+from newsbeat.llm.byte_pairs import BytePairs
 from newsbeat.llm.common import documents
+from newsbeat.llm.token_counts import token_count
 from newsbeat.sources.tables import read_table
 
 SHARDS = 8
+MAX_TOKENS = 1024
 
 
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +104,36 @@ def near_line_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     again = near_lines.repeated(F.col("lines"), F.col("row"))
     return found.select("doc_id", "n_lines", F.size(again).cast("long").alias("n_repeated"),
                         F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["links"]).alias("n_links"), "lines")
+
+
+def _tokenizer(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a model's context."""
+    n = token_count(F.col("text"), BytePairs.read(_tokenizer(tokenizers, "byte_bpe_50k.json")))
+    return documents(spark, data_dir).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), n.alias("n_tokens")) \
+        .withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens of every document match, with a digest of the groups they share."""
+    files = token_alignment.Tokenizers(_tokenizer(tokenizers, "byte_bpe_50k.json"), _tokenizer(tokenizers, "piece_bpe_32k.model"))
+    digest = F.when(F.col("alignment") == "", "").otherwise(F.sha2("alignment", 256))
+    return token_alignment.align_documents(documents(spark, data_dir), files, digest).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("alignment").alias("groups_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first whitened components of every finite embedding, taken in steps of 1/64 up to 2^46."""
+    def step(entry: Column) -> Column:
+        scaled = F.greatest(F.lit(-2.0 ** 52), F.least(F.lit(2.0 ** 52), entry.cast("double") * 64))
+        return F.floor(scaled) + 1_000_000
+
+    finite = F.forall("embedding", lambda entry: entry.isNotNull() & (F.abs(entry) < float("inf")))
+    rows = read_table(spark, data_dir, "embeddings").filter(finite).select("vec_id", F.transform("embedding", step).alias("x"))
+    return whitening.whiten(rows).select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error",
+                                         F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "of")) \
+        .select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "of.whitened", "of.explained", "identity_error")
