@@ -5,13 +5,15 @@ same byte as a piece of the other, both id lists can be cut.  These places are t
 that two dictionaries, from end to index, have in common; sorted, they slice both lists
 into groups.  Inside a group, a pair of tokens is linked if its bytes overlap.
 
-The same groups return again and again, so tasks number them and work out the links of
-each once.  Pairs are counted over all documents, and each document learns how often its
-links occur: a link is typical if no other first id is linked to its second id more often.
+No token runs from a word into the white space behind it, save for carriage returns.  So texts
+without those are cut there, and each task aligns a stretch once, however often it returns.  Pairs are counted
+over all documents, and each document learns how often its links occur: a link is typical if
+no other first id is linked to its second id more often.
 
-Documents are worked off in chunks.  A chunk ends at ``CHUNK_GROUPS`` different groups or
-``CHUNK_LENGTH`` groups in all, so a task's memory does not grow with its share of the
-documents.  Only the different pairs of a chunk are joined with their counts.
+Documents are worked off in chunks.  A chunk ends at ``CHUNK_STRETCHES`` different stretches,
+``CHUNK_LENGTH`` stretches in all or ``CHUNK_TEXT`` characters of alignments, so a task's memory
+does not grow with its share of the documents.  Only the different pairs of a chunk are joined
+with their counts.
 
 The first tokenizer is a byte-level byte-pair vocabulary, the second a sentencepiece model;
 both read a text as if a space stood before it.  Null and empty texts have no tokens, and
@@ -21,14 +23,16 @@ Repeated documents are aligned and counted one by one.
 
 from __future__ import annotations
 
-import re
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
@@ -38,12 +42,15 @@ from pyspark.sql import functions as F
 from newsbeat.llm.byte_pairs import AGREED, WORDS, BytePairs
 from newsbeat.session import fresh_dir
 
-CHUNK_GROUPS = 150_000
+CHUNK_STRETCHES = 300_000
 CHUNK_LENGTH = 5_000_000
-PORTION = 500_000  # characters encoded at once
+CHUNK_TEXT = 30_000_000
+PORTION = 5_000_000  # characters of alignments handed on at once
 
-# Ids of both tokenizers.  Most groups are one token of each; these are one number, ``first << 32 | second``.
-Group = int | tuple[tuple[int, ...], tuple[int, ...]]
+# A word with the white space before it; that at the end of a text stays with the last word.
+STRETCH = regex.compile(r"\s+(?:\S+(?:\s+\Z)?)?")
+
+Group = tuple[tuple[int, ...], tuple[int, ...]]
 
 
 class Tokenizers:
@@ -69,61 +76,56 @@ class Tokenizers:
     @cached_property
     def second_bytes(self) -> dict[int, bytes]:
         def spelled(piece: str) -> bytes:
-            byte = re.fullmatch("<0x([0-9A-F]{2})>", piece)
+            byte = regex.fullmatch("<0x([0-9A-F]{2})>", piece)
             return bytes.fromhex(byte[1]) if byte else piece.replace("▁", " ").encode()
 
         return {i: spelled(self._model.id_to_piece(i)) for i in range(self._model.get_piece_size())}
 
-    def _pieces_of(self, texts: list[str | None]) -> Iterator[list[int]]:
-        """Ids of the second tokenizer; texts are handed over in portions, so few of these lists exist at once."""
-        portion = [], 0
-        for i, text in enumerate(texts, 1):
-            portion = [*portion[0], text or ""], portion[1] + len(text or "")
-            if portion[1] >= PORTION or len(portion[0]) >= 100 or i == len(texts):
-                yield from self._model.encode(portion[0], num_threads=1)
-                portion = [], 0
-
-    def sizes(self) -> tuple[np.ndarray, np.ndarray]:
+    @cached_property
+    def sizes(self) -> tuple[list[int], list[int]]:
         """Number of bytes of each id."""
         first, second = self.first_bytes, self.second_bytes
-        return tuple(np.array([len(t.get(i, b"")) for i in range(max(t) + 1)]) for t in (first, second))
+        return tuple([len(t.get(i, b"")) for i in range(max(t) + 1)] for t in (first, second))
 
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[list[int], list[int]]]:
-        """Ids of both tokenizers for each text, or none if one does not spell out the text."""
-        for text, second in zip(texts, self._pieces_of(texts)):
-            spaced = " " + (text or "")
-            first = self._fast.encode_ordinary(spaced) if AGREED.fullmatch(spaced) else \
-                self.pairs.library.encode(spaced, add_special_tokens=False).ids
-            want = spaced.encode()
-            same = all(b"".join(map(token.__getitem__, ids)) == want
-                       for ids, token in ((first, self.first_bytes), (second, self.second_bytes)))
-            yield (first, second) if text and same else ([], [])
-
-
-def groups(first: list[int], second: list[int], first_size: np.ndarray, second_size: np.ndarray) -> list[Group]:
+    @cached_property
+    def _separable(self) -> bool:
+        inside = regex.compile(r"[^▁\s](?!\r)[▁\s]")
+        return not any(inside.search(self._model.id_to_piece(i)) for i in range(self._model.get_piece_size()))
+
+    def cut(self, text: str) -> list[str]:
+        """Stretches that both tokenizers encode as they would inside the text; each begins with white space."""
+        separable = self._separable and "\r" not in text and AGREED.fullmatch(text)
+        return STRETCH.findall(" " + text) if separable else [" " + text]
+
+    def encode(self, stretches: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
+        """Ids of both tokenizers for each stretch, or none if one does not spell it out."""
+        # The model puts a space before all that it encodes.
+        pieces = self._model.encode([s[1:] if s[0] == " " else s for s in stretches], num_threads=1)
+        for stretch, second in zip(stretches, pieces):
+            first = self._fast.encode_ordinary(stretch) if AGREED.fullmatch(stretch) else \
+                self.pairs.library.encode(stretch, add_special_tokens=False).ids
+            second = second if stretch[0] == " " else second[1:]
+            want = stretch.encode()
+            same = b"".join(map(self.first_bytes.__getitem__, first)) == want \
+                and b"".join(map(self.second_bytes.__getitem__, second)) == want
+            yield (first, second) if same else None
+
+
+def groups(first: list[int], second: list[int], first_size: list[int], second_size: list[int]) -> list[Group]:
     """Both id lists, cut wherever tokens of both end at the same byte."""
-    if not first:
-        return []
-    ids = np.array(first), np.array(second)
-    first_at = dict(zip(np.cumsum(first_size[ids[0]]).tolist(), range(len(first))))
-    second_at = dict(zip(np.cumsum(second_size[ids[1]]).tolist(), range(len(second))))
-    common = sorted(first_at.keys() & second_at.keys())
-    lasts = [np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (first_at, second_at)]
-    found = (ids[0][lasts[0]] << 32 | ids[1][lasts[1]]).tolist()
-    longer = (np.diff(lasts[0], prepend=-1) > 1) | (np.diff(lasts[1], prepend=-1) > 1)
-    for at in np.flatnonzero(longer).tolist():
-        i, k = (int(last[at - 1]) + 1 if at else 0 for last in lasts)
-        found[at] = tuple(first[i:lasts[0][at] + 1]), tuple(second[k:lasts[1][at] + 1])
+    first_at = {end: i for i, end in enumerate(accumulate(map(first_size.__getitem__, first)), 1)}
+    second_at = {end: i for i, end in enumerate(accumulate(map(second_size.__getitem__, second)), 1)}
+    first, second, found, i, k = tuple(first), tuple(second), [], 0, 0
+    for end in sorted(first_at.keys() & second_at.keys()):
+        j, m = first_at[end], second_at[end]
+        found.append((first[i:j], second[k:m]))
+        i, k = j, m
     return found
 
 
-def ids_of(group: Group) -> tuple[tuple[int, ...], tuple[int, ...]]:
-    return ((group >> 32,), (group & 0xFFFFFFFF,)) if isinstance(group, int) else group
-
-
-def links(group: Group, first_size: np.ndarray, second_size: np.ndarray) -> list[tuple[int, int]]:
+def links(group: Group, first_size: list[int], second_size: list[int]) -> list[tuple[int, int]]:
     """The pairs of tokens in a group whose bytes overlap."""
-    first, second = ids_of(group)
+    first, second = group
     found, i, k = [(first[0], second[0])], 0, 0
     ahead = first_size[first[0]] - second_size[second[0]]
     while ahead:  # both end together only at the end of the group
@@ -138,75 +140,112 @@ def links(group: Group, first_size: np.ndarray, second_size: np.ndarray) -> list
 
 
 class _Chunk:
-    """Numbers the different groups of some documents, and keeps text and links of each."""
+    """Numbers the different stretches of some documents, and keeps tokens, alignment and links of each."""
 
-    def __init__(self, name: int, first_size: np.ndarray, second_size: np.ndarray):
-        self.name, self.sizes = name, (first_size, second_size)
-        self.numbers: dict[Group, int] = {}
+    def __init__(self, name: int, tokenizers: Tokenizers):
+        self.name, self.tokenizers = name, tokenizers
+        self.numbers: dict[str, int] = {}
         self.texts: list[str] = []
-        self.seen = np.zeros(0, np.int64)
-        self.length = 0
-
-    def number(self, found: list[Group]) -> np.ndarray:
-        numbers, texts = self.numbers, self.texts
-        for group in set(found).difference(numbers):
-            numbers[group] = len(texts)
-            texts.append("|".join(",".join(map(str, ids)) for ids in ids_of(group)))
-        at = np.fromiter(map(numbers.__getitem__, found), np.int32, len(found))
-        self.seen = np.concatenate([self.seen, np.zeros(len(texts) - len(self.seen), np.int64)])
-        np.add.at(self.seen, at, 1)
-        self.length += len(found)
-        return at
+        # Flat arrays: Python's garbage collector would visit each of as many small lists again and again.
+        self.tokens, self.links, self.link_sizes, self.seen = [array("q") for _ in range(3)], array("q"), array("i"), array("q")
+        self.held = self.length = 0
+        self.known: dict[Group, tuple[str, list[int]]] = {}
+
+    def _describe(self, group: Group) -> tuple[str, list[int]]:
+        """A group as text and as links, each ``first << 32 | second``; most groups return in many stretches."""
+        if group not in self.known:
+            text = "|".join(",".join(map(str, ids)) for ids in group)
+            self.known[group] = text, [a << 32 | b for a, b in links(group, *self.tokenizers.sizes)]
+        return self.known[group]
+
+    def _number(self, stretches: list[str]) -> list[int]:
+        """Number of each stretch, -1 for those that a tokenizer does not spell out."""
+        numbers, sizes = self.numbers, self.tokenizers.sizes
+        new = [s for s in dict.fromkeys(stretches) if s not in numbers]
+        for stretch, encoded in zip(new, self.tokenizers.encode(new)):
+            numbers[stretch] = len(self.texts) if encoded else -1
+            if not encoded:
+                continue
+            found = groups(*encoded, *sizes)
+            texts, linked = zip(*map(self._describe, found))
+            text = ";".join(texts)
+            for total, n in zip(self.tokens, (len(encoded[0]), len(encoded[1]), len(found))):
+                total.append(n)
+            self.texts.append(text)
+            self.links.extend(chain.from_iterable(linked))
+            self.link_sizes.append(sum(map(len, linked)))
+            self.seen.append(0)
+            self.held += len(text)
+        return list(map(numbers.__getitem__, stretches))
+
+    def align(self, text: str | None) -> tuple[list[int], str]:
+        """Numbers of a text's stretches and its alignment."""
+        at = self._number(self.tokenizers.cut(text)) if text else []
+        if -1 in at:  # only the whole text can tell whether it is spelled out
+            at = self._number([" " + text])
+        if -1 in at:
+            return [], ""
+        for i in at:
+            self.seen[i] += 1
+        self.length += len(at)
+        return at, ";".join(map(self.texts.__getitem__, at))
 
     @property
     def full(self) -> bool:
-        return len(self.texts) >= CHUNK_GROUPS or self.length >= CHUNK_LENGTH
-
-    def close(self) -> dict:
-        """One row: the different pairs with their number of links, and where each group's links are among them."""
-        held = [links(group, *self.sizes) for group in self.numbers]
-        sizes = np.fromiter(map(len, held), np.int32, len(held))
-        codes = np.array([a << 32 | b for group in held for a, b in group], np.int64)
-        pairs, place = np.unique(codes, return_inverse=True)
+        return len(self.numbers) >= CHUNK_STRETCHES or self.length >= CHUNK_LENGTH or self.held >= CHUNK_TEXT
+
+    def close(self) -> pa.RecordBatch:
+        """One row: the different pairs with their number of links, and where each stretch's links are among them."""
+        sizes = np.array(self.link_sizes, np.int32)
+        pairs, place = np.unique(np.array(self.links, np.int64), return_inverse=True)
         times = np.zeros(len(pairs), np.int64)
-        np.add.at(times, place, np.repeat(self.seen, sizes))
-        return {"chunk": self.name, "pairs": pairs, "times": times, "places": place.astype(np.int32), "sizes": sizes}
+        np.add.at(times, place, np.repeat(np.array(self.seen, np.int64), sizes))
+        return _stored(chunk=[self.name], pairs=[pairs], times=[times], places=[place.astype(np.int32)], sizes=[sizes])
 
 
 _STORED = pa.schema({
-    "chunk": pa.int64(), "doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "alignment": pa.string(),
-    "groups": pa.list_(pa.int32()), "pairs": pa.list_(pa.int64()), "times": pa.list_(pa.int64()),
+    "chunk": pa.int64(), "doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(),
+    "alignment": pa.string(), "stretches": pa.list_(pa.int32()), "pairs": pa.list_(pa.int64()), "times": pa.list_(pa.int64()),
     "places": pa.list_(pa.int32()), "sizes": pa.list_(pa.int32())})
-_STORED_SQL = ("chunk long, doc_id long, n_a long, n_b long, alignment string, groups array<int>, pairs array<long>, "
-               "times array<long>, places array<int>, sizes array<int>")
+_STORED_SQL = ("chunk long, doc_id long, n_a long, n_b long, n_groups long, alignment string, stretches array<int>, "
+               "pairs array<long>, times array<long>, places array<int>, sizes array<int>")
+
+
+def _stored(**columns: list) -> pa.RecordBatch:
+    """Rows with null in all other columns."""
+    nothing = [None] * len(columns["chunk"])
+    return pa.RecordBatch.from_arrays([pa.array(columns.get(f.name, nothing), f.type) for f in _STORED], schema=_STORED)
 
 
 def _align_all(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
-    """A row for each document, with the numbers of its groups, and one for each chunk of documents."""
+    """A row for each document, with the numbers of its stretches, and one for each chunk of documents."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = tokenizers.sizes()
-        name = TaskContext.get().partitionId() << 32
-        chunk = _Chunk(name, *sizes)
+        chunk = _Chunk(TaskContext.get().partitionId() << 32, tokenizers)
         for batch in batches:
-            rows = []
-            for doc_id, (first, second) in zip(batch.column(0).to_pylist(), tokenizers.encode(batch.column(1).to_pylist())):
-                at = chunk.number(groups(first, second, *sizes))
-                rows.append({"chunk": chunk.name, "doc_id": doc_id, "n_a": len(first), "n_b": len(second), "groups": at,
-                             "alignment": ";".join(map(chunk.texts.__getitem__, at.tolist()))})
+            rows, waiting = [], 0
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                at, alignment = chunk.align(text.as_py())
+                tokens = [sum(map(of_stretch.__getitem__, at)) for of_stretch in chunk.tokens]
+                rows.append((chunk.name, doc_id, *tokens, alignment, np.array(at, np.int32)))
+                waiting += len(alignment)
                 if chunk.full:
-                    rows.append(chunk.close())
-                    chunk = _Chunk(chunk.name + 1, *sizes)
-            yield pa.RecordBatch.from_pylist(rows, _STORED)
-        yield pa.RecordBatch.from_pylist([chunk.close()], _STORED)
+                    yield chunk.close()
+                    chunk = _Chunk(chunk.name + 1, tokenizers)
+                if waiting >= PORTION:
+                    yield _stored(**dict(zip(_STORED.names, zip(*rows))))
+                    rows, waiting = [], 0
+            if rows:
+                yield _stored(**dict(zip(_STORED.names, zip(*rows))))
+        yield chunk.close()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, _STORED_SQL)
 
 
 def _add_counts(key: tuple, rows: pa.Table, counts: pa.Table) -> pa.Table:
     """Links of each document of a chunk, summed up from the counts of the chunk's pairs."""
-    whole = rows.filter(pa.compute.is_valid(rows["pairs"]))
-    docs = rows.filter(pa.compute.is_null(rows["pairs"]))
+    whole = rows.filter(pc.is_valid(rows["pairs"]))
+    docs = rows.filter(pc.is_null(rows["pairs"]))
 
     def flat(column: pa.ChunkedArray) -> np.ndarray:
         return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks] or [np.zeros(0, int)])
@@ -214,19 +253,19 @@ def _add_counts(key: tuple, rows: pa.Table, counts: pa.Table) -> pa.Table:
     sizes, places = flat(whole["sizes"]), flat(whole["places"])
     order = np.argsort(counts["pair"].to_numpy())  # the chunk's pairs are stored in this order
     ends = np.concatenate([[0], np.cumsum(sizes)])
-    ids = flat(docs["groups"])
-    doc_ends = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(docs["groups"]).to_numpy())])
+    ids = flat(docs["stretches"])
+    doc_ends = np.concatenate([[0], np.cumsum(pc.list_value_length(docs["stretches"]).to_numpy())])
 
     def per_doc(of_pair: np.ndarray) -> pa.Array:
         running = np.concatenate([[0], np.cumsum(of_pair[order][places])])
-        of_group = running[ends[1:]] - running[ends[:-1]]
-        total = np.concatenate([[0], np.cumsum(of_group[ids])])
+        of_stretch = running[ends[1:]] - running[ends[:-1]]
+        total = np.concatenate([[0], np.cumsum(of_stretch[ids])])
         return pa.array(total[doc_ends[1:]] - total[doc_ends[:-1]], pa.int64())
 
     n = np.ones(len(order), np.int64)
     return pa.table({
         "doc_id": docs["doc_id"], "n_a": docs["n_a"], "n_b": docs["n_b"], "alignment": docs["alignment"],
-        "n_groups": pa.array(np.diff(doc_ends), pa.int64()), "n_links": per_doc(n),
+        "n_groups": docs["n_groups"], "n_links": per_doc(n),
         "n_best": per_doc(counts["best"].to_numpy().astype(np.int64)), "count_sum": per_doc(counts["count"].to_numpy())})
 
 

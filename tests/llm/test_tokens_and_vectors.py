@@ -21,7 +21,7 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 BYTE_PAIRS, PIECES = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
 
 # Texts made up to contain what tokenizers treat in special ways.
-ODD = ["<|endoftext|>", "a <|endoftext|><|endoftext|> b", "<s> x </s>", "▁ low line ▁", "  two  spaces \n\n\t tabs ", "don't we'll",
+ODD = ["<|endoftext|>", "a <|endoftext|><|endoftext|> b", "<s> x </s>", "▁ low line ▁", "  two  spaces \n\n\t tabs ", "a;\r\nb {\r\n", "tail\n", "c \xa0d\x1ce\x85 f", "don't we'll",
        "日本語 テキスト 안녕", "é è 🙂👍🏽 ﬁ", "\x00 \x1c \x85  ", "՘⃁ \U0001fae9", "x" * 5000, "ab1" * 3000, "١٢٣ ½ Ⅷ", "", None, " "]
 
 
@@ -109,7 +109,7 @@ def plain_alignment(data):
 
 @pytest.mark.parametrize("chunk", [150_000, 40])
 def test_alignment_equals_overlaps_of_byte_ranges(spark, data, folder, monkeypatch, chunk):
-    monkeypatch.setattr(token_alignment, "CHUNK_GROUPS", chunk)
+    monkeypatch.setattr(token_alignment, "CHUNK_STRETCHES", chunk)
     plain = plain_alignment(data)
     count = Counter(pair for *_, pairs in plain for pair in pairs)
     highest = defaultdict(int)
