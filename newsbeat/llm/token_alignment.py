@@ -23,6 +23,7 @@ Repeated documents are aligned and counted one by one.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
 from functools import cached_property
@@ -32,23 +33,26 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from newsbeat.llm.byte_pairs import AGREED, WORDS, BytePairs
 from newsbeat.session import fresh_dir
 
+TOKENS = ["n_a", "n_b", "n_groups"]
+
 CHUNK_STRETCHES = 300_000
 CHUNK_LENGTH = 5_000_000
 CHUNK_TEXT = 30_000_000
 PORTION = 5_000_000  # characters of alignments handed on at once
 
 # A word with the white space before it; that at the end of a text stays with the last word.
-STRETCH = regex.compile(r"\s+(?:\S+(?:\s+\Z)?)?")
+SPACES = r"\t-\r \x85\xa0"
+STRETCH = re.compile(rf"[{SPACES}]+(?:[^{SPACES}]+(?:[{SPACES}]+\Z)?)?")
 
 Group = tuple[tuple[int, ...], tuple[int, ...]]
 
@@ -76,7 +80,7 @@ class Tokenizers:
     @cached_property
     def second_bytes(self) -> dict[int, bytes]:
         def spelled(piece: str) -> bytes:
-            byte = regex.fullmatch("<0x([0-9A-F]{2})>", piece)
+            byte = re.fullmatch("<0x([0-9A-F]{2})>", piece)
             return bytes.fromhex(byte[1]) if byte else piece.replace("▁", " ").encode()
 
         return {i: spelled(self._model.id_to_piece(i)) for i in range(self._model.get_piece_size())}
@@ -89,7 +93,7 @@ class Tokenizers:
 
     @cached_property
     def _separable(self) -> bool:
-        inside = regex.compile(r"[^▁\s](?!\r)[▁\s]")
+        inside = re.compile(rf"[^▁{SPACES}](?!\r)[▁{SPACES}]")
         return not any(inside.search(self._model.id_to_piece(i)) for i in range(self._model.get_piece_size()))
 
     def cut(self, text: str) -> list[str]:
@@ -97,18 +101,15 @@ class Tokenizers:
         separable = self._separable and "\r" not in text and AGREED.fullmatch(text)
         return STRETCH.findall(" " + text) if separable else [" " + text]
 
-    def encode(self, stretches: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
-        """Ids of both tokenizers for each stretch, or none if one does not spell it out."""
+    def encode(self, stretches: list[str]) -> tuple[list[list[int]], list[list[int]], list[bool]]:
+        """Ids of both tokenizers for each stretch, and whether the second one spells it out; the first always does."""
+        first = [self._fast.encode_ordinary(s) if AGREED.fullmatch(s) else
+                 self.pairs.library.encode(s, add_special_tokens=False).ids for s in stretches]
         # The model puts a space before all that it encodes.
         pieces = self._model.encode([s[1:] if s[0] == " " else s for s in stretches], num_threads=1)
-        for stretch, second in zip(stretches, pieces):
-            first = self._fast.encode_ordinary(stretch) if AGREED.fullmatch(stretch) else \
-                self.pairs.library.encode(stretch, add_special_tokens=False).ids
-            second = second if stretch[0] == " " else second[1:]
-            want = stretch.encode()
-            same = b"".join(map(self.first_bytes.__getitem__, first)) == want \
-                and b"".join(map(self.second_bytes.__getitem__, second)) == want
-            yield (first, second) if same else None
+        second = [ids if s[0] == " " else ids[1:] for s, ids in zip(stretches, pieces)]
+        spelled = self.second_bytes.__getitem__
+        return first, second, [b"".join(map(spelled, ids)) == s.encode() for s, ids in zip(stretches, second)]
 
 
 def groups(first: list[int], second: list[int], first_size: list[int], second_size: list[int]) -> list[Group]:
@@ -147,7 +148,8 @@ class _Chunk:
         self.numbers: dict[str, int] = {}
         self.texts: list[str] = []
         # Flat arrays: Python's garbage collector would visit each of as many small lists again and again.
-        self.tokens, self.links, self.link_sizes, self.seen = [array("q") for _ in range(3)], array("q"), array("i"), array("q")
+        self.tokens, self.links, self.link_sizes = [array("i") for _ in range(3)], array("q"), array("i")
+        self.used: list[np.ndarray] = []
         self.held = self.length = 0
         self.known: dict[Group, tuple[str, list[int]]] = {}
 
@@ -160,35 +162,36 @@ class _Chunk:
 
     def _number(self, stretches: list[str]) -> list[int]:
         """Number of each stretch, -1 for those that a tokenizer does not spell out."""
-        numbers, sizes = self.numbers, self.tokenizers.sizes
-        new = [s for s in dict.fromkeys(stretches) if s not in numbers]
-        for stretch, encoded in zip(new, self.tokenizers.encode(new)):
-            numbers[stretch] = len(self.texts) if encoded else -1
-            if not encoded:
-                continue
-            found = groups(*encoded, *sizes)
-            texts, linked = zip(*map(self._describe, found))
-            text = ";".join(texts)
-            for total, n in zip(self.tokens, (len(encoded[0]), len(encoded[1]), len(found))):
-                total.append(n)
-            self.texts.append(text)
-            self.links.extend(chain.from_iterable(linked))
-            self.link_sizes.append(sum(map(len, linked)))
-            self.seen.append(0)
-            self.held += len(text)
+        numbers = self.numbers
+        new = list(dict.fromkeys([s for s in stretches if s not in numbers]))
+        if new:
+            # One step after the other for all of them is a good deal faster than all steps for one after the other.
+            first, second, spelled = self.tokenizers.encode(new)
+            found = [groups(a, b, *self.tokenizers.sizes) if ok else [] for a, b, ok in zip(first, second, spelled)]
+            described = [[self._describe(group) for group in of_stretch] for of_stretch in found]
+            texts = [";".join([text for text, _ in of_stretch]) for of_stretch in described]
+            numbers.update(zip(new, [i if ok else -1 for i, ok in enumerate(spelled, len(self.texts))]))
+            for held, of_each in zip(self.tokens, (first, second, found)):
+                held.extend(map(len, of_each))
+            for of_stretch in described:
+                before = len(self.links)
+                for _, linked in of_stretch:
+                    self.links.extend(linked)
+                self.link_sizes.append(len(self.links) - before)
+            self.texts += texts
+            self.held += sum(map(len, texts))
         return list(map(numbers.__getitem__, stretches))
 
-    def align(self, text: str | None) -> tuple[list[int], str]:
+    def align(self, text: str | None) -> tuple[np.ndarray, str]:
         """Numbers of a text's stretches and its alignment."""
         at = self._number(self.tokenizers.cut(text)) if text else []
         if -1 in at:  # only the whole text can tell whether it is spelled out
             at = self._number([" " + text])
         if -1 in at:
-            return [], ""
-        for i in at:
-            self.seen[i] += 1
+            at = []
+        self.used.append(np.array(at, np.int32))
         self.length += len(at)
-        return at, ";".join(map(self.texts.__getitem__, at))
+        return self.used[-1], ";".join(map(self.texts.__getitem__, at))
 
     @property
     def full(self) -> bool:
@@ -198,17 +201,17 @@ class _Chunk:
         """One row: the different pairs with their number of links, and where each stretch's links are among them."""
         sizes = np.array(self.link_sizes, np.int32)
         pairs, place = np.unique(np.array(self.links, np.int64), return_inverse=True)
+        used = np.bincount(np.concatenate([np.zeros(0, np.int32), *self.used]), minlength=len(sizes))
         times = np.zeros(len(pairs), np.int64)
-        np.add.at(times, place, np.repeat(np.array(self.seen, np.int64), sizes))
-        return _stored(chunk=[self.name], pairs=[pairs], times=[times], places=[place.astype(np.int32)], sizes=[sizes])
+        np.add.at(times, place, np.repeat(used, sizes))
+        return _stored(chunk=[self.name], pairs=[pairs], times=[times], places=[place.astype(np.int32)], sizes=[sizes],
+                       **{name: [np.array(held)] for name, held in zip(TOKENS, self.tokens)})
 
 
-_STORED = pa.schema({
-    "chunk": pa.int64(), "doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(),
-    "alignment": pa.string(), "stretches": pa.list_(pa.int32()), "pairs": pa.list_(pa.int64()), "times": pa.list_(pa.int64()),
-    "places": pa.list_(pa.int32()), "sizes": pa.list_(pa.int32())})
-_STORED_SQL = ("chunk long, doc_id long, n_a long, n_b long, n_groups long, alignment string, stretches array<int>, "
-               "pairs array<long>, times array<long>, places array<int>, sizes array<int>")
+# Rows are either a document with the numbers of its stretches, or a chunk with its pairs and what each stretch has.
+_STORED = pa.schema([("chunk", pa.int64()), ("doc_id", pa.int64()), ("alignment", pa.string()), ("stretches", pa.list_(pa.int32())),
+                     ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64())), ("places", pa.list_(pa.int32())),
+                     ("sizes", pa.list_(pa.int32())), *[(name, pa.list_(pa.int32())) for name in TOKENS]])
 
 
 def _stored(**columns: list) -> pa.RecordBatch:
@@ -226,8 +229,7 @@ def _align_all(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
             rows, waiting = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 at, alignment = chunk.align(text.as_py())
-                tokens = [sum(map(of_stretch.__getitem__, at)) for of_stretch in chunk.tokens]
-                rows.append((chunk.name, doc_id, *tokens, alignment, np.array(at, np.int32)))
+                rows.append((chunk.name, doc_id, alignment, at))
                 waiting += len(alignment)
                 if chunk.full:
                     yield chunk.close()
@@ -239,7 +241,7 @@ def _align_all(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
                 yield _stored(**dict(zip(_STORED.names, zip(*rows))))
         yield chunk.close()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, _STORED_SQL)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, from_arrow_schema(_STORED))
 
 
 def _add_counts(key: tuple, rows: pa.Table, counts: pa.Table) -> pa.Table:
@@ -256,17 +258,17 @@ def _add_counts(key: tuple, rows: pa.Table, counts: pa.Table) -> pa.Table:
     ids = flat(docs["stretches"])
     doc_ends = np.concatenate([[0], np.cumsum(pc.list_value_length(docs["stretches"]).to_numpy())])
 
-    def per_doc(of_pair: np.ndarray) -> pa.Array:
-        running = np.concatenate([[0], np.cumsum(of_pair[order][places])])
-        of_stretch = running[ends[1:]] - running[ends[:-1]]
-        total = np.concatenate([[0], np.cumsum(of_stretch[ids])])
+    def per_doc(of_stretch: np.ndarray) -> pa.Array:
+        total = np.concatenate([[0], np.cumsum(of_stretch[ids], dtype=np.int64)])
         return pa.array(total[doc_ends[1:]] - total[doc_ends[:-1]], pa.int64())
 
-    n = np.ones(len(order), np.int64)
+    def per_stretch(of_pair: pa.ChunkedArray) -> np.ndarray:
+        running = np.concatenate([[0], np.cumsum(of_pair.to_numpy()[order][places], dtype=np.int64)])
+        return running[ends[1:]] - running[ends[:-1]]
+
     return pa.table({
-        "doc_id": docs["doc_id"], "n_a": docs["n_a"], "n_b": docs["n_b"], "alignment": docs["alignment"],
-        "n_groups": docs["n_groups"], "n_links": per_doc(n),
-        "n_best": per_doc(counts["best"].to_numpy().astype(np.int64)), "count_sum": per_doc(counts["count"].to_numpy())})
+        "doc_id": docs["doc_id"], "alignment": docs["alignment"], **{name: per_doc(flat(whole[name])) for name in TOKENS},
+        "n_links": per_doc(sizes), "n_best": per_doc(per_stretch(counts["best"])), "count_sum": per_doc(per_stretch(counts["count"]))})
 
 
 def align_documents(docs: DataFrame, tokenizers: Tokenizers, keep: Column | None = None) -> DataFrame:
@@ -293,4 +295,4 @@ def align_documents(docs: DataFrame, tokenizers: Tokenizers, keep: Column | None
     counts = counts.join(highest, "second").select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))
     counted = seen.drop("times").join(counts, "pair")
     return stored.drop("times").groupBy("chunk").cogroup(counted.groupBy("of")).applyInArrow(
-        _add_counts, "doc_id long, n_a long, n_b long, alignment string, n_groups long, n_links long, n_best long, count_sum long")
+        _add_counts, "doc_id long, alignment string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long")
