@@ -15,19 +15,31 @@ from pyspark.sql import functions as F
 
 from newsbeat.functions.text import tag_body
 from newsbeat.operators.classify import TopicModel
-from newsbeat.operators.sentiment import Transport, decode_reply, request_snippet, score_remote, score_replay
+from newsbeat.operators.sentiment import (Transport, decode_reply, latest_replies, look_up_replies, request_snippet,
+                                          score_remote)
 from newsbeat.operators.vectorize import FEATURES, attach_keywords
+from newsbeat.session import cut_lineage
 from newsbeat.sources.messages import RECORD_KEY, decode_utf8, record_id
 
 RESULT_COLUMNS = ["id", "event_time", "text", "sentiment_label", "sentiment_score", "category",
                   "keywords"]
 
+# Adds sentiment_label, sentiment_score and sentiment_status (of the call; null if there was none or no reply).
 Scorer = Callable[[DataFrame], DataFrame]
 
 
-def replay_scorer(replies: DataFrame) -> Scorer:
-    """A scorer that looks sentiment up in logged service replies."""
-    return lambda df: score_replay(df, replies, "text")
+def replay_scorer(replies: DataFrame, store: bool = False) -> Scorer:
+    """A scorer that looks sentiment up in logged service replies.
+
+    With ``store`` the latest reply of each text is decoded and stored right away, so
+    a stream does not read and decode all replies again for every micro-batch.
+    """
+    latest = cut_lineage(latest_replies(replies)) if store else latest_replies(replies)
+
+    def score(df: DataFrame) -> DataFrame:
+        return look_up_replies(df.withColumn("_snippet", request_snippet("text")), latest, "_snippet").drop("_snippet")
+
+    return score
 
 
 def remote_scorer(transport_factory: Callable[[], Transport]) -> Scorer:
@@ -38,7 +50,7 @@ def remote_scorer(transport_factory: Callable[[], Transport]) -> Scorer:
         reply = decode_reply("status", "body")
         return (score_remote(df.withColumn("payload", payload), transport_factory)
                 .withColumns({"sentiment_label": reply["label"], "sentiment_score": reply["score"]})
-                .drop("payload", "status", "body", "latency_ms"))
+                .withColumnRenamed("status", "sentiment_status").drop("payload", "body", "latency_ms"))
 
     return score
 
@@ -58,12 +70,16 @@ def enrich(records: DataFrame, model: TopicModel, scorer: Scorer, spark: SparkSe
     keywords from the message body only.  Sentiment always uses the text as
     sent to the service, and ``text`` in the result is never altered.
     """
-    base = decode_records(records)
-    scored = scorer(base)
+    return add_topics(scorer(decode_records(records)), model, spark, keep_position, strip_tag)
+
+
+def add_topics(scored: DataFrame, model: TopicModel, spark: SparkSession, keep_position: bool = False,
+               strip_tag: bool = False, keep_status: bool = False) -> DataFrame:
+    """The result table for decoded records that have their sentiment; see ``enrich``."""
     model_text = tag_body("text") if strip_tag else F.col("text")
     featurized = model.featurize(scored.withColumn("_model_text", model_text), "_model_text")
     classified = model.classify(featurized.drop("_model_text"), "category")
     with_kw = attach_keywords(classified, model.vectorizer, spark, FEATURES).drop(FEATURES)
     cols = [record_id().alias("id"), F.col("timestamp").alias("event_time"), "text",
             "sentiment_label", "sentiment_score", "category", "keywords"]
-    return with_kw.select(*(RECORD_KEY if keep_position else []), *cols)
+    return with_kw.select(*(RECORD_KEY if keep_position else []), *cols, *(["sentiment_status"] if keep_status else []))

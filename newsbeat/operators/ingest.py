@@ -1,6 +1,6 @@
 """Ingest: plan dated requests, flatten archived API responses into messages.
 
-Response bodies are parsed once with ``try_parse_json``; an invalid or
+Response bodies are parsed strictly; an invalid or
 truncated body parses to null and simply yields no rows, so one bad response
 never stops the job.  Arrays are exploded with their 1-based positions.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsbeat.functions.json import parse_json
 from newsbeat.functions.time import utc_day
 
 ARTICLE_SEPARATOR = " \n "
@@ -38,7 +39,7 @@ def plan_requests(specs: DataFrame, as_of: str | Column) -> DataFrame:
 
 def result_array(body: str | Column, endpoint: str | Column) -> Column:
     """The top-level result array of a body as array<variant>, null if absent or invalid."""
-    v = F.try_parse_json(_c(body))
+    v = parse_json(body)
     return F.when(_c(endpoint) == "news", F.try_variant_get(v, "$.articles", "array<variant>")) \
         .otherwise(F.try_variant_get(v, "$.items", "array<variant>"))
 
@@ -172,7 +173,7 @@ def response_outcome(status: str | Column = "status", body: str | Column = "body
                      endpoint: str | Column = "endpoint") -> Column:
     """transport_error, http_error, not_json, api_error, empty or ok."""
     s, b = _c(status), _c(body)
-    parsed = F.try_parse_json(b)
+    parsed = parse_json(b)
     arr = result_array(b, endpoint)
     return (F.when(s.isNull(), F.lit("transport_error"))
             .when((s < 200) | (s > 299), F.lit("http_error"))

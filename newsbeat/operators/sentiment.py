@@ -12,11 +12,13 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsbeat.functions.json import parse_json
 from newsbeat.functions.text import is_blank, make_snippet
 
 NEUTRAL = "neutral"
@@ -37,7 +39,7 @@ def is_success(status: str | Column) -> Column:
 
 def first_result(body: str | Column) -> Column:
     """The first object of ``[[{...}, ...]]`` or ``[{...}, ...]``, else null."""
-    v = F.try_parse_json(_c(body))
+    v = parse_json(body)
     nested = F.try_variant_get(v, "$[0][0]", "variant")
     flat = F.try_variant_get(v, "$[0]", "variant")
     return F.when(is_object(nested), nested).when(is_object(flat), flat)
@@ -67,7 +69,7 @@ def decode_reply(status: str | Column, body: str | Column) -> Column:
 def reply_outcome(status: str | Column, body: str | Column) -> Column:
     """transport_error, http_error, not_json, error_object, ok or no_result."""
     s, b = _c(status), _c(body)
-    v = F.try_parse_json(b)
+    v = parse_json(b)
     error_member = F.try_variant_get(v, "$.error", "variant")
     return (F.when(s.isNull(), F.lit("transport_error"))
             .when(~is_success(s), F.lit("http_error"))
@@ -96,8 +98,8 @@ def sentiment_requests(records: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:
-    """(inputs, label, score): the decoded reply with the latest replied_at,
-    then the larger request_id, for every distinct input.
+    """(inputs, label, score, reply_status): the decoded reply with the latest
+    replied_at, then the larger request_id, for every distinct input.
 
     Replies are decoded before the shuffle, and the pick is a partially
     aggregated max_by, so a hot input costs one row per map task.
@@ -105,9 +107,10 @@ def latest_replies(replies: DataFrame) -> DataFrame:
     d = decode_reply("status", "body")
     order = F.struct("replied_at", "request_id")
     picked = (replies.select("inputs", order.alias("o"),
-                             F.struct(d["label"].alias("label"), d["score"].alias("score")).alias("r"))
+                             F.struct(d["label"].alias("label"), d["score"].alias("score"),
+                                      F.col("status").alias("reply_status")).alias("r"))
               .groupBy("inputs").agg(F.max_by("r", "o").alias("r")))
-    return picked.select("inputs", F.col("r.label").alias("label"), F.col("r.score").alias("score"))
+    return picked.select("inputs", "r.*")
 
 
 def request_snippet(text: str | Column) -> Column:
@@ -115,19 +118,24 @@ def request_snippet(text: str | Column) -> Column:
     return F.when(~is_blank(text), make_snippet(text))
 
 
-def replay_by_snippet(df: DataFrame, replies: DataFrame, snippet_col: str) -> DataFrame:
-    """Add sentiment_label and sentiment_score for a column of request snippets.
+def look_up_replies(df: DataFrame, latest: DataFrame, snippet_col: str) -> DataFrame:
+    """Add sentiment_label, sentiment_score and sentiment_status from ``latest_replies``.
 
     A null snippet (blank text) is neutral without a lookup; others match a
     reply whose inputs equal the snippet exactly.  The join is a plain
     equi-join, so adaptive execution may broadcast a small reply table or
     split a hot snippet's partition.
     """
-    latest = latest_replies(replies).withColumnRenamed("inputs", snippet_col)
-    joined = df.join(latest, on=snippet_col, how="left")
+    joined = df.join(latest.withColumnRenamed("inputs", snippet_col), on=snippet_col, how="left")
     return (joined.withColumn("sentiment_label", F.coalesce(F.col("label"), F.lit(NEUTRAL)))
             .withColumn("sentiment_score", F.coalesce(F.col("score"), F.lit(0.0)))
-            .drop("label", "score"))
+            .withColumn("sentiment_status", F.col("reply_status").cast("int"))
+            .drop("label", "score", "reply_status"))
+
+
+def replay_by_snippet(df: DataFrame, replies: DataFrame, snippet_col: str) -> DataFrame:
+    """Add label and score for a column of request snippets from logged replies."""
+    return look_up_replies(df, latest_replies(replies), snippet_col).drop("sentiment_status")
 
 
 def score_replay(records: DataFrame, replies: DataFrame, text_col: str = "text") -> DataFrame:
@@ -157,38 +165,41 @@ def reply_repairs(replies: DataFrame) -> DataFrame:
 Transport = Callable[[list[str]], list[tuple[int | None, str | None, int | None]]]
 
 
-def http_transport(endpoint: str, token: str, timeout_s: float = 30.0,
-                   retries: int = 2, opener: Callable | None = None) -> Transport:
+def http_transport(endpoint: str, token: str, timeout_s: float = 30.0, retries: int = 2,
+                   opener: Callable | None = None, in_flight: int = 8) -> Transport:
     """One authenticated JSON POST per payload, timed in whole milliseconds.
 
+    A task waits for up to ``in_flight`` replies at once and returns them in the order
+    of the payloads, so tasks times ``in_flight`` bounds the load on the service.
     Transport failures give a null status and body instead of failing the
     task; a bounded number of retries is made for them and for 5xx replies.
     """
     open_ = opener or urllib.request.urlopen
 
+    def ask(payload: str) -> tuple[int | None, str | None, int | None]:
+        result: tuple[int | None, str | None, int | None] = (None, None, None)
+        for _ in range(retries + 1):
+            req = urllib.request.Request(
+                endpoint, data=payload.encode("utf-8"), method="POST",
+                headers={"Authorization": f"Bearer {token}",
+                         "Content-Type": "application/json", "Accept": "application/json"})
+            start = time.perf_counter()
+            try:
+                with open_(req, timeout=timeout_s) as resp:
+                    body = resp.read().decode("utf-8", "replace")
+                    result = (int(resp.status), body, int((time.perf_counter() - start) * 1000))
+            except urllib.error.HTTPError as err:
+                body = err.read().decode("utf-8", "replace") if err.fp else ""
+                result = (int(err.code), body, int((time.perf_counter() - start) * 1000))
+            except (urllib.error.URLError, OSError):
+                result = (None, None, None)
+            if result[0] is not None and result[0] < 500:
+                break
+        return result
+
     def send(payloads: list[str]) -> list[tuple[int | None, str | None, int | None]]:
-        out = []
-        for payload in payloads:
-            result: tuple[int | None, str | None, int | None] = (None, None, None)
-            for _ in range(retries + 1):
-                req = urllib.request.Request(
-                    endpoint, data=payload.encode("utf-8"), method="POST",
-                    headers={"Authorization": f"Bearer {token}",
-                             "Content-Type": "application/json", "Accept": "application/json"})
-                start = time.perf_counter()
-                try:
-                    with open_(req, timeout=timeout_s) as resp:
-                        body = resp.read().decode("utf-8", "replace")
-                        result = (int(resp.status), body, int((time.perf_counter() - start) * 1000))
-                except urllib.error.HTTPError as err:
-                    body = err.read().decode("utf-8", "replace") if err.fp else ""
-                    result = (int(err.code), body, int((time.perf_counter() - start) * 1000))
-                except (urllib.error.URLError, OSError):
-                    result = (None, None, None)
-                if result[0] is not None and result[0] < 500:
-                    break
-            out.append(result)
-        return out
+        with ThreadPoolExecutor(in_flight) as pool:
+            return list(pool.map(ask, payloads))
 
     return send
 

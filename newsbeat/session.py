@@ -14,6 +14,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A JSON object that repeats a member name is valid; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

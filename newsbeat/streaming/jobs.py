@@ -20,15 +20,16 @@ from pyspark.sql.streaming import StreamingQuery
 from newsbeat.functions.text import decode_utf8, normalize_keyword
 from newsbeat.operators import ingest as I
 from newsbeat.operators.monitoring import windowed_volume
-from newsbeat.operators.enrich import Scorer, enrich, replay_scorer
-from newsbeat.operators.sentiment import score_replay
-from newsbeat.plans.bundle import load_bundle, load_saved
+from newsbeat.operators.enrich import Scorer, add_topics, decode_records, replay_scorer
+from newsbeat.plans.bundle import bundle_path, load_bundle, load_saved
 from newsbeat.functions.time import utc_day
-from newsbeat.session import fresh_dir, job_dir
+from newsbeat.session import cut_lineage, fresh_dir, job_dir
 from newsbeat.sinks.results import merge_by_key
 from newsbeat.sinks.topic import publish_messages
 from newsbeat.sources.messages import RECORD_KEY, read_landed_stream, read_message_stream
 from newsbeat.sources.tables import read_table, stream_glob, table_path
+from newsbeat.streaming.ledger import ReplyLedger, write_once
+from newsbeat.streaming.sessions import changed_sessions, read_sessions, session_pieces
 
 PROCESSING_TIME = "10 seconds"  # the process program's micro-batch interval
 
@@ -61,15 +62,6 @@ def batch_writer(path: str, on_batch: Callable[[int, int], None] | None = None,
     return write
 
 
-def complete_writer(path: str):
-    """foreachBatch function replacing ``path`` with the full result of each batch."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All rows a batch sink wrote, without the batch folder column."""
     try:
@@ -106,29 +98,45 @@ def enrich_stream(spark: SparkSession, data_dir: str, results_path: str | None =
                   messages_path: str | None = None,
                   source: DataFrame | None = None, model_path: str | None = None,
                   scorer: Scorer | None = None,
-                  save: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+                  save: Callable[[DataFrame, int], None] | None = None,
+                  keep_status: bool = False, ledger_path: str | None = None) -> StreamingQuery:
     """Enrich records as they arrive and append each non-empty batch to the results.
 
     ``model_path`` names a saved bundle, so nothing is trained; without it one
     is fitted to the corpus of ``data_dir``.  ``scorer`` can call the live
     service (``remote_scorer``); without it the logged replies answer.
+    With ``keep_status``, rows say how their sentiment call ended, so a failed
+    call can be told from a neutral text.
     ``save`` (batch, batch id) replaces the results folder as the sink; it sees
     a batch again after a failure, so it should be idempotent by batch id.
+    Answers are kept below ``ledger_path`` (default: beside the checkpoint), and a
+    repeated batch sends no request again; see ``streaming.ledger``.
     Messages come from ``source`` (any stream with the Kafka columns, such as
     ``read_kafka_stream``), else ``messages_path``, else the data folder.
     """
     model = load_saved(model_path) if model_path else load_bundle(spark, data_dir)
-    scorer = scorer or replay_scorer(read_table(spark, data_dir, "sentiment_replies"))
+    scorer = scorer or replay_scorer(read_table(spark, data_dir, "sentiment_replies"), store=True)
     if source is not None:
         records = source.select(*RECORD_KEY, "value", "timestamp").dropDuplicates(RECORD_KEY)
     else:
         records = distinct_record_stream(spark, data_dir, ("value", "timestamp"),
                                          max_files_per_trigger, messages_path)
-    rows = enrich(records, model, scorer, spark)
     target = results_path or job_dir(spark, "results-stream")
-    writer = (rows.writeStream.foreachBatch(batch_writer(target, on_batch, save))
-              .option("checkpointLocation", checkpoint or f"{target}/_checkpoint"))
-    return start(writer, trigger)
+    checkpoint = checkpoint or f"{target}/_checkpoint"
+    ledger = ReplyLedger(spark, ledger_path or f"{checkpoint}-answers")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        scored, rows = ledger.answered(batch, batch_id, lambda records: scorer(decode_records(records)))
+        if rows:
+            enriched = add_topics(scored, model, spark, keep_status=keep_status)
+            if save:
+                save(enriched, batch_id)
+            else:
+                enriched.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        if on_batch:
+            on_batch(batch_id, rows)
+
+    return start(records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
 
 
 def enrich_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,33 +147,32 @@ def enrich_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, f"{target}/table", RESULT_SCHEMA)
 
 
-def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(batch_id, rows, preview): size and first ten texts of every enrichment batch."""
-    target = fresh_dir(spark, "results-stream")
-    model = load_bundle(spark, data_dir)
-    replies = read_table(spark, data_dir, "sentiment_replies")
-    records = distinct_record_stream(spark, data_dir, ("value", "timestamp"))
-    rows = enrich(records, model, replay_scorer(replies), spark)
-    metrics_path = f"{target}/metrics"
-    table = f"{target}/table"
+def process_live(spark: SparkSession, data_dir: str, model_path: str | None = None, service: Scorer | None = None,
+                 results_path: str | None = None, checkpoint: str | None = None, **options) -> DataFrame:
+    """The process program as deployed: a saved bundle, live sentiment calls and a sink of one's own.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            n = batch.count()
-            preview = [r.text for r in batch.select("text").limit(10).collect()]
-            if n:
-                batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-            (spark.createDataFrame([(batch_id, n, preview)],
-                                   "batch_id long, rows long, preview array<string>")
-             .write.mode("overwrite").parquet(f"{metrics_path}/b={batch_id}"))
-        finally:
-            batch.unpersist()
+    Works off all messages that have arrived and returns the results with the
+    status of each sentiment call.  Without ``service``, the service's logged
+    replies answer.  A run with the ``results_path`` and ``checkpoint`` of an
+    earlier one goes on where that stopped; other options are those of ``enrich_stream``.
+    """
+    target = fresh_dir(spark, "live-results")
+    results = results_path or f"{target}/table"
 
-    q = start(rows.writeStream.foreachBatch(write)
-              .option("checkpointLocation", f"{target}/checkpoint"), None)
-    q.awaitTermination()
-    return spark.read.parquet(metrics_path).drop("b")
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{results}/batch_id={batch_id}")
+
+    enrich_stream(spark, data_dir, checkpoint=checkpoint or f"{target}/checkpoint", scorer=service, keep_status=True,
+                  model_path=model_path or bundle_path(spark, data_dir, holdout=False),
+                  **{"save": deliver} | options).awaitTermination()
+    return read_batches(spark, results, f"{RESULT_SCHEMA}, sentiment_status int")
+
+
+def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, sentiment requests, failures and first texts of every batch, as the enrichment itself saw them."""
+    target = fresh_dir(spark, "results-stream")
+    enrich_stream(spark, data_dir, f"{target}/table", f"{target}/checkpoint", ledger_path=f"{target}/ledger").awaitTermination()
+    return ReplyLedger(spark, f"{target}/ledger").metrics()
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, topic_path: str | None = None,
@@ -258,38 +265,39 @@ def window_merge_writer(spark: SparkSession, path: str, keys: list[str]):
     return write
 
 
-def _update_job(spark: SparkSession, kind: str, result: DataFrame, keys: list[str]) -> DataFrame:
+def _update_job(spark: SparkSession, kind: str, result: DataFrame, keys: list[str], output: str | None,
+                checkpoint: str | None) -> DataFrame:
     target = fresh_dir(spark, kind)
+    output, checkpoint = output or f"{target}/out", checkpoint or f"{target}/checkpoint"
     q = start(result.writeStream.outputMode("update")
-              .foreachBatch(window_merge_writer(spark, f"{target}/out", keys))
-              .option("checkpointLocation", f"{target}/checkpoint"), None)
-    q.awaitTermination()
-    return spark.read.parquet(f"{target}/out").drop(WINDOW_DAY)
-
-
-def _complete_job(spark: SparkSession, kind: str, result: DataFrame) -> DataFrame:
-    target = fresh_dir(spark, kind)
-    q = start(result.writeStream.outputMode("complete").foreachBatch(complete_writer(f"{target}/out"))
-              .option("checkpointLocation", f"{target}/checkpoint"), None)
+              .foreachBatch(window_merge_writer(spark, output, keys))
+              .option("checkpointLocation", checkpoint), None)
     q.awaitTermination()
-    return spark.read.parquet(f"{target}/out")
+    return spark.read.parquet(output).drop(WINDOW_DAY)
 
 
 def windowed_key_volume(spark: SparkSession, data_dir: str, messages_path: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Records per (keyword, hour); late records count in their own hour."""
+                        max_files_per_trigger: int | None = None, output: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
+    """Records per (keyword, hour); late records count in their own hour.
+
+    A run with the ``output`` and ``checkpoint`` of an earlier one adds what has arrived since.
+    """
     rec = distinct_record_stream(spark, data_dir, ("key", "timestamp"), max_files_per_trigger,
                                  messages_path)
     counts = windowed_volume(rec.withColumn("keyword", normalize_keyword("key")), "1 hour")
-    return _update_job(spark, "key-volume-stream", counts, ["keyword", "window_start"])
+    return _update_job(spark, "key-volume-stream", counts, ["keyword", "window_start"], output, checkpoint)
+
 
+def sliding_sentiment_trend(spark: SparkSession, data_dir: str, messages_path: str | None = None,
+                            output: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Six-hour windows every hour per keyword: records, POS and NEG records.
 
-def sliding_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six-hour windows every hour per keyword: records, POS and NEG records."""
-    rec = distinct_record_stream(spark, data_dir, ("key", "value", "timestamp"))
-    replies = read_table(spark, data_dir, "sentiment_replies")
+    A run with the ``output`` and ``checkpoint`` of an earlier one adds what has arrived since.
+    """
+    rec = distinct_record_stream(spark, data_dir, ("key", "value", "timestamp"), messages_path=messages_path)
     decoded = rec.select(*RECORD_KEY, "key", "timestamp", decode_utf8("value").alias("text"))
-    scored = score_replay(decoded, replies)
+    scored = replay_scorer(read_table(spark, data_dir, "sentiment_replies"), store=True)(decoded)
     counts = (scored.groupBy(F.window("timestamp", "6 hours", "1 hour").alias("w"),
                              normalize_keyword("key").alias("keyword"))
               .agg(F.count(F.lit(1)).alias("records"),
@@ -297,26 +305,32 @@ def sliding_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.sum((F.col("sentiment_label") == "NEG").cast("long")).alias("neg_records"))
               .select("keyword", F.col("w.start").alias("window_start"), "records", "pos_records",
                       "neg_records"))
-    return _update_job(spark, "sentiment-trend-stream", counts, ["keyword", "window_start"])
+    return _update_job(spark, "sentiment-trend-stream", counts, ["keyword", "window_start"], output, checkpoint)
 
 
-def sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions per keyword; one ends where the next record is ``gap_minutes`` or more later.
+def key_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30, messages_path: str | None = None,
+                 max_files_per_trigger: int | None = None, output: str | None = None,
+                 checkpoint: str | None = None) -> DataFrame:
+    """Sessions of records per keyword separated by quiet gaps of at least ``gap_minutes``.
 
-    Spark joins records exactly one gap apart, so its gap is a microsecond shorter.
+    The sessions found so far are a table, and a micro-batch rewrites only the days
+    in which it changes one.  A late record can bridge two sessions: the later one
+    is then kept with no records, which marks it as replaced.
+    A run with the ``output`` and ``checkpoint`` of an earlier one adds what has arrived since.
     """
-    window = F.session_window("timestamp", f"{gap_minutes * 60_000_000 - 1} microseconds")
-    return (records.groupBy(window.alias("s"), normalize_keyword("key").alias("keyword"))
-            .agg(F.count(F.lit(1)).alias("records"))
-            .select("keyword", F.col("s.start").alias("session_start"),
-                    (F.col("s.end") + F.expr("interval 1 microsecond")).alias("session_end"), "records"))
+    target = fresh_dir(spark, "key-sessions-stream")
+    output, checkpoint = output or f"{target}/out", checkpoint or f"{target}/checkpoint"
+    records = distinct_record_stream(spark, data_dir, ("key", "timestamp"), max_files_per_trigger, messages_path)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Sessions are added up, so the changes of a batch are worked out once and only put in place again.
+        def find(batch: DataFrame) -> DataFrame:
+            return changed_sessions(cut_lineage(session_pieces(batch)), read_sessions(spark, output), gap_minutes)
 
-def key_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
-    """Sessions of records per keyword separated by quiet gaps of at least ``gap_minutes``.
+        changes = write_once(batch, f"{checkpoint}-changes/batch_id={batch_id}", find)
+        if not changes.isEmpty():
+            merge_by_key(spark, changes.withColumn(WINDOW_DAY, utc_day("session_start")), output,
+                         ["keyword", "session_start"], [WINDOW_DAY], unique_keys=True)
 
-    A late record can bridge two sessions into one, and update mode cannot
-    retract the superseded rows, so this job emits complete results.
-    """
-    rec = distinct_record_stream(spark, data_dir, ("key", "timestamp"))
-    return _complete_job(spark, "key-sessions-stream", sessions(rec, gap_minutes))
+    start(records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), None).awaitTermination()
+    return read_sessions(spark, output).filter("records > 0")
