@@ -22,11 +22,13 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from newsbeat.operators.ingest import cap, result_array, video_id_of
+from newsbeat.operators.ingest import cap, ingest_messages, result_array, video_id_of
 from newsbeat.session import cut_lineage
+from newsbeat.sinks.topic import publish_messages
 
 RESPONSE_FIELDS = "status:int,body:string,fetched_at:timestamp,latency_ms:int"
 
@@ -113,21 +115,43 @@ class HttpTransport:
 
 @dataclass
 class ArchiveTransport:
-    """Answer each request with the latest archived response of its spec
-    (and video, for comment threads) from an ``api_responses`` table."""
+    """Answer each request from an ``api_responses`` table of archived responses.
+
+    A request gets the latest response of its spec (and video, for comment
+    threads), as of its ``asked_at`` where it has one.
+    """
 
     responses: DataFrame
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         keys = ["spec_id", "endpoint"] + (["video_id"] if "video_id" in requests.columns else [])
         archived = self.responses.select(*keys, "response_id", "status", "body", "fetched_at")
-        latest = (archived.groupBy(*keys)
-                  .agg(F.max(F.struct("fetched_at", "response_id")).alias("k"))
-                  .select(*keys, F.col("k.response_id").alias("response_id")))
-        picked = latest.join(archived.select("response_id", "status", "body", "fetched_at"), "response_id")
+        order = F.struct("fetched_at", "response_id")
+        if "asked_at" in requests.columns:
+            latest = self._as_of(requests.select(*keys, "asked_at").distinct(), archived.select(*keys, order.alias("k")), keys)
+            keys = [*keys, "asked_at"]
+        else:
+            latest = archived.groupBy(*keys).agg(F.max(order).alias("k"))
+        picked = latest.select(*keys, "k.response_id").join(
+            archived.select("response_id", "status", "body", "fetched_at"), "response_id")
         return (requests.join(picked, keys, "left")
                 .withColumn("latency_ms", F.lit(None).cast("int")).drop("response_id"))
 
+    @staticmethod
+    def _as_of(asked: DataFrame, archived: DataFrame, keys: list[str]) -> DataFrame:
+        """The latest response of each key at each time it was asked for.
+
+        Responses between two times are reduced to their latest one first, so
+        what is sorted per key grows with the times, not with the responses.
+        The times are those of one micro-batch of ticks, and few.
+        """
+        times = sorted({r.asked_at for r in asked.select("asked_at").distinct().collect()})
+        next_time = F.array_min(F.filter(F.array(*map(F.lit, times)), lambda t: t >= F.col("k.fetched_at")))
+        between = archived.withColumn("asked_at", next_time).filter("asked_at is not null") \
+            .groupBy(*keys, "asked_at").agg(F.max("k").alias("k"))
+        so_far = Window.partitionBy(*keys).orderBy("asked_at")
+        return asked.join(between, [*keys, "asked_at"], "full").withColumn("k", F.max("k").over(so_far))
+
 
 def fetch_news(requests: DataFrame, transport) -> DataFrame:
     """One article-search response per planned news request."""
@@ -139,11 +163,16 @@ def fetch_videos(requests: DataFrame, transport) -> DataFrame:
     return transport.fetch(video_search_params(requests.where(F.col("source") == "video")))
 
 
+def _poll_columns(requests: DataFrame) -> list[str]:
+    """Which tick a request belongs to and when it was asked, for requests that are polls."""
+    return [c for c in ("tick_id", "asked_at") if c in requests.columns]
+
+
 def found_videos(searches: DataFrame) -> DataFrame:
     """(spec_id, name, query, max_results, video_id) for every video hit of fetched searches."""
-    hits = searches.select("spec_id", "name", "query", "max_results",
-                           F.explode(cap(result_array("body", "endpoint"), "max_results")).alias("item"))
-    return (hits.select("spec_id", "name", "query", "max_results", video_id_of(F.col("item")).alias("video_id"))
+    kept = ["spec_id", "name", "query", "max_results", *_poll_columns(searches)]
+    hits = searches.select(*kept, F.explode(cap(result_array("body", "endpoint"), "max_results")).alias("item"))
+    return (hits.select(*kept, video_id_of(F.col("item")).alias("video_id"))
             .where(F.col("video_id").isNotNull()))
 
 
@@ -163,31 +192,42 @@ def fetch_all(requests: DataFrame, transport) -> DataFrame:
     news = fetch_news(requests, transport)
     searches = cut_lineage(fetch_videos(requests, transport))
     comments = fetch_comments(searches, transport)
-    cols = ["spec_id", "endpoint", "video_id", "status", "body", "fetched_at"]
+    cols = ["spec_id", "endpoint", "video_id", "status", "body", "fetched_at", *_poll_columns(requests)]
     return (news.withColumn("video_id", F.lit(None).cast("string")).select(*cols)
             .unionByName(searches.withColumn("video_id", F.lit(None).cast("string")).select(*cols))
             .unionByName(comments.select(*cols)))
 
 
-def poll_sources(ticks: DataFrame, requests: DataFrame, transport, specs: DataFrame, sink_path: str,
-                 checkpoint: str, interval: str = "10 seconds"):
-    """Fetch every planned request again on every tick and append the messages.
+def poll_sources(ticks: DataFrame, requests: DataFrame, transport, specs: DataFrame, checkpoint: str,
+                 topic_path: str | None = None, kafka_servers: str | None = None, kafka_topic: str | None = None,
+                 trigger: str | None = "10 seconds", catch_up: bool = False) -> StreamingQuery:
+    """Send every planned request again on every tick and publish the messages.
 
-    ``ticks`` is any stream (for example the ``rate-micro-batch`` source);
-    it only paces the polls.  Each non-empty micro-batch runs one batch fetch
-    over the static request table and writes its messages to
-    ``sink_path/batch_id=N`` (replaced if the batch is replayed).  Windows
-    never move, so the same items are republished on every poll.
-    """
-    from newsbeat.operators.ingest import ingest_messages
+    ``ticks`` is a stream of (tick_id, ticked_at), such as ``sources.ticks``.  A
+    micro-batch that holds several ticks, as after a pause, polls for the last of
+    them only; with ``catch_up`` it polls for each, which suits an archive that can
+    answer as of any time.  Windows never move, so the same items are
+    republished on every poll.
 
+    Messages go to the Kafka topic or to ``topic_path/batch_id=N``, which a
+    repeated micro-batch replaces.  Without a trigger, all ticks that have
+    arrived are worked off and the stream stops.
+    """
     def poll(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        due = batch.select("tick_id", F.col("ticked_at").alias("asked_at"))
+        due = cut_lineage(due if catch_up else due.orderBy(F.desc("asked_at"), F.desc("tick_id")).limit(1))
+        if due.isEmpty():
             return
-        fetched = fetch_all(requests, transport).withColumn(
-            "response_id", F.xxhash64(F.lit(batch_id), "spec_id", "endpoint", "video_id"))
-        messages = ingest_messages(fetched, specs).withColumn("poll", F.lit(batch_id))
-        messages.write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
-
-    return (ticks.writeStream.foreachBatch(poll).option("checkpointLocation", checkpoint)
-            .trigger(processingTime=interval).start())
+        # Every tick asks every fetcher: that is what polling means.
+        asked = requests.withColumn("tick", F.explode(F.array(*[
+            F.struct(F.lit(t.tick_id).alias("tick_id"), F.lit(t.asked_at).alias("asked_at")) for t in due.collect()])))
+        fetched = fetch_all(asked.select("*", "tick.*").drop("tick"), transport)
+        messages = ingest_messages(fetched.withColumns({
+            "response_id": F.xxhash64("tick_id", "spec_id", "endpoint", "video_id"), "fetched_at": F.col("asked_at")}), specs, with_origin=True)
+        if kafka_servers:
+            publish_messages(messages, kafka_servers=kafka_servers, topic=kafka_topic)
+        else:
+            messages.withColumnRenamed("fetched_at", "polled_at").write.mode("overwrite").parquet(f"{topic_path}/batch_id={batch_id}")
+
+    writer = ticks.writeStream.foreachBatch(poll).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)).start()

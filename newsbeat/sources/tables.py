@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Every landed table is one Parquet dataset named <table>.parquet.
-TABLES = ("fetch_specs", "api_responses", "messages", "sentiment_replies", "corpus_files")
+TABLES = ("fetch_specs", "api_responses", "poll_ticks", "messages", "sentiment_replies", "corpus_files")
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -26,6 +26,7 @@ from newsbeat.functions.time import utc_day
 from newsbeat.session import cut_lineage, fresh_dir, job_dir
 from newsbeat.sinks.results import merge_by_key
 from newsbeat.sinks.topic import publish_messages
+from newsbeat.sources import fetch
 from newsbeat.sources.messages import RECORD_KEY, read_landed_stream, read_message_stream
 from newsbeat.sources.tables import read_table, stream_glob, table_path
 from newsbeat.streaming.ledger import ReplyLedger, write_once
@@ -214,6 +215,25 @@ def ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
                         "response_id long, pos int, key string, value string")
 
 
+def poll_sources(spark: SparkSession, data_dir: str, topic_path: str | None = None, checkpoint: str | None = None,
+                 ticks_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replay the poll timer: what every fetcher published at each of its firings.
+
+    Each firing polls every fetch spec, and the archive answers as of that moment.
+    A run with the ``topic_path`` and ``checkpoint`` of an earlier one repeats no firing.
+    """
+    target = fresh_dir(spark, "polled-topic")
+    topic, specs = topic_path or f"{target}/topic", read_table(spark, data_dir, "fetch_specs")
+    reader = spark.readStream.schema("tick_id long, ticked_at timestamp")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    archive = fetch.ArchiveTransport(read_table(spark, data_dir, "api_responses"))
+    fetch.poll_sources(reader.parquet(ticks_path or stream_glob(table_path(data_dir, "poll_ticks"))),
+                       I.plan_requests(specs, F.current_date()), archive, specs, checkpoint or f"{target}/checkpoint",
+                       topic, trigger=None, catch_up=True).awaitTermination()
+    return read_batches(spark, topic, "response_id long, pos int, key string, value string, spec_id long, polled_at timestamp")
+
+
 def first_reposts(stream: DataFrame) -> DataFrame:
     """Pass each (keyword bytes, text bytes) group on once.
 

@@ -8,7 +8,9 @@ import tempfile
 import time
 import urllib.error
 import urllib.parse
+from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from newsbeat.functions.text import is_blank, make_snippet, tag_source
@@ -17,6 +19,8 @@ from newsbeat.operators import sentiment as S
 from newsbeat.plans import ingest_jobs
 from newsbeat.sources import fetch as FE
 from newsbeat.sources.tables import read_table
+from newsbeat.sources.ticks import TickSource
+from newsbeat.streaming import jobs as stream_jobs
 from tests.conftest import data_dir
 
 
@@ -112,21 +116,62 @@ def test_poll_sources_republishes_on_every_tick(spark):
     requests = ingest_jobs.plan_requests(spark, path, as_of="2026-12-01")
     transport = FE.ArchiveTransport(read_table(spark, path, "api_responses"))
     specs = read_table(spark, path, "fetch_specs")
-    ticks = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
-             .option("advanceMillisPerBatch", 10_000).load())
-    q = FE.poll_sources(ticks, requests, transport, specs, f"{scratch}/out", f"{scratch}/ckpt",
-                        interval="2 seconds")
+    spark.dataSource.register(TickSource)
+    ticks = spark.readStream.format("ticks").option("seconds", 2).load()
+    q = FE.poll_sources(ticks, requests, transport, specs, f"{scratch}/ckpt", f"{scratch}/out", trigger="2 seconds")
     deadline = time.time() + 90
     while time.time() < deadline and len([p for p in q.recentProgress if p["numInputRows"] > 0]) < 2:
         time.sleep(1)
     q.stop()
     out = spark.read.parquet(f"{scratch}/out")
-    polls = [r.poll for r in out.select("poll").distinct().collect()]
-    assert len(polls) >= 2
-    per_poll = [sorted((r.key, r.value) for r in out.where(F.col("poll") == p).collect()) for p in polls]
+    polls = [r.polled_at for r in out.select("polled_at").distinct().collect()]
+    assert len(polls) >= 2 and all(p.second % 2 == 0 and p.microsecond == 0 for p in polls)
+    per_poll = [sorted((r.key, r.value) for r in out.where(F.col("polled_at") == p).collect()) for p in polls]
     assert all(p == per_poll[0] for p in per_poll) and per_poll[0]
 
 
+def test_ticks_resume_without_repeats():
+    reader = TickSource({"seconds": "5", "after": "100"}).streamReader(None)
+    assert reader.initialOffset() == {"tick": 100}
+    parts = [p for start, end in ((100, 102), (102, 102), (102, 105)) for p in reader.partitions({"tick": start}, {"tick": end})]
+    got = [row for part in parts for row in reader.read(part)]
+    assert [tick for tick, _ in got] == [101, 102, 103, 104, 105]
+    assert all(at.timestamp() == 5 * tick for tick, at in got)
+    assert TickSource({}).streamReader(None).initialOffset()["tick"] == pytest.approx(time.time() / 10, abs=2)
+
+
+def test_replayed_ticks_see_the_archive_of_their_time(spark):
+    folder, scratch = data_dir("sf0.01"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ticks = spark.read.parquet(f"{folder}/poll_ticks.parquet")
+    run = {"topic_path": f"{scratch}/topic", "checkpoint": f"{scratch}/ckpt", "ticks_path": f"{scratch}/ticks/*"}
+    for i in range(2):
+        ticks.where(f"tick_id % 2 = {i}").coalesce(1).write.parquet(f"{scratch}/ticks/f{i}")
+        got = stream_jobs.poll_sources(spark, folder, **run)
+    # For each firing and fetcher, the messages of the latest responses until then, looked up one by one.
+    at = defaultdict(list)
+    for r in read_table(spark, folder, "api_responses").orderBy("fetched_at", "response_id").collect():
+        at[r.spec_id, r.endpoint, r.video_id].append(r)
+    messages, specs = defaultdict(list), {r.spec_id: r for r in read_table(spark, folder, "fetch_specs").collect()}
+    for m in ingest_jobs.I.ingest_messages(read_table(spark, folder, "api_responses"), read_table(spark, folder, "fetch_specs")).collect():
+        messages[m.response_id].append((m.key, m.value))
+    videos = defaultdict(list)
+    for r in ingest_jobs.extract_video_ids(spark, folder).collect():
+        videos[r.response_id].append((r.pos, r.video_id))
+    want = Counter()
+    for tick in ticks.collect():
+        def latest(*key):
+            return next((r for r in reversed(at[key]) if r.fetched_at <= tick.ticked_at), None)
+        for spec in specs.values():
+            answers = [latest(spec.spec_id, "news", None)] if spec.source == "news" else []
+            search = latest(spec.spec_id, "search", None) if spec.source == "video" else None
+            for pos, video in videos[search.response_id] if search else []:
+                if spec.max_results is None or pos <= spec.max_results:
+                    answers.append(latest(spec.spec_id, "comments", video))
+            for a in filter(None, answers):
+                want.update((tick.ticked_at, spec.spec_id, *m) for m in messages[a.response_id])
+    assert Counter((r.polled_at, r.spec_id, r.key, r.value) for r in got.collect()) == want and want
+
+
 # Made-up replies covering every shape the service produced or could produce.
 REPLIES = [
     (1, 200, '[[{"label":"POS","score":0.2},{"label":"NEG","score":0.8}]]', "POS", 0.2, "ok"),
