@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -124,21 +125,24 @@ def train_topic_model(corpus: DataFrame, text_col: str = "text", label_col: str
     return TopicModel(vectorizer, classifier, indexer)
 
 
-def coefficient_table(model: TopicModel, spark: SparkSession) -> DataFrame:
-    """(label, class_idx, intercept, coefficients) of the fitted classifier.
+def saved_coefficients(spark: SparkSession, path: str) -> DataFrame:
+    """(class_idx, intercept, term_idx, coefficient) of the classifier saved in a bundle, zeros left out.
 
-    The coefficient matrix is class count x vocabulary size, bounded by the
-    vocabulary cap; each row carries one class's sparse coefficient vector.
+    The matrix of classes by terms is read from the bundle on the executors.  It is
+    stored class by class or term by term, in full or with zeros left out.
     """
-    lr = model.classifier
-    matrix = lr.coefficientMatrix
-    intercepts = lr.interceptVector.toArray()
-    rows = []
-    labels = model.labels
-    dense = matrix.toArray()
-    for k in range(matrix.numRows):
-        nz = [(int(i), float(v)) for i, v in enumerate(dense[k]) if v != 0.0]
-        rows.append((labels[k] if k < len(labels) else UNKNOWN, k, float(intercepts[k]),
-                     [i for i, _ in nz], [v for _, v in nz]))
-    return spark.createDataFrame(
-        rows, "label string, class_idx int, intercept double, term_idx array<int>, weight array<double>")
+    saved = spark.read.parquet(f"{path}/lr/data").select(
+        F.unwrap_udt("coefficientMatrix").alias("m"), vector_to_array("interceptVector").alias("intercepts"))
+    by_class = F.col("m.isTransposed")
+    lines, width = (F.when(by_class, F.col(f"m.{a}")).otherwise(F.col(f"m.{b}")) for a, b in (("numRows", "numCols"), ("numCols", "numRows")))
+    # Where each line of the matrix starts among the stored values, and where it ends.
+    ends = F.coalesce("m.colPtrs", F.transform(F.sequence(F.lit(0), lines), lambda i: i * width))
+    cells = saved.select("m", "intercepts", by_class.alias("by_class"), ends.alias("ends"), F.explode(F.sequence(F.lit(0), lines - 1)).alias("line"))
+    start, end = F.get("ends", F.col("line")), F.get("ends", F.col("line") + 1)
+    at = F.coalesce(F.slice("m.rowIndices", start + 1, end - start), F.sequence(F.lit(0), width - 1))
+    cells = cells.select("intercepts", "by_class", "line", F.explode(F.arrays_zip(
+        at.alias("at"), F.slice("m.values", start + 1, end - start).alias("coefficient"))).alias("cell"))
+    class_idx = F.when(F.col("by_class"), F.col("line")).otherwise(F.col("cell.at"))
+    return cells.filter("cell.coefficient <> 0").select(
+        class_idx.alias("class_idx"), F.get("intercepts", class_idx).alias("intercept"),
+        F.when(F.col("by_class"), F.col("cell.at")).otherwise(F.col("line")).alias("term_idx"), "cell.coefficient")

@@ -195,6 +195,13 @@ def sparse_entries(vector_col: str | Column) -> Column:
                       lambda i, w: F.struct(i.alias("idx"), w.alias("weight")))
 
 
+def count_terms(df: DataFrame, vectorizer: Vectorizer, text_col: str = "text") -> DataFrame:
+    """Add the number of ``tokens`` without stop words, and of ``known_tokens`` in the vocabulary."""
+    counted = vectorizer.count_model.transform(df.withColumn(DOC_TERMS, content_tokens(F.coalesce(text_col, F.lit("")))))
+    known = F.aggregate(F.unwrap_udt(TF)["values"], F.lit(0.0), lambda n, tf: n + tf)
+    return counted.withColumns({"tokens": F.size(DOC_TERMS).cast("long"), "known_tokens": known.cast("long")}).drop(DOC_TERMS, TF)
+
+
 def top_indices(vector_col: str | Column, k: int = TOP_K) -> Column:
     """Vocabulary indexes of the k heaviest entries, ties to the lower index.
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsbeat.operators.classify import TopicModel, train_topic_model
+from newsbeat.operators.vectorize import Vectorizer, fit_vectorizer
 from newsbeat.session import fresh_dir
 from newsbeat.sources.corpus import read_corpus
 from newsbeat.sources.tables import read_table, table_path
@@ -16,6 +19,7 @@ from newsbeat.sources.tables import read_table, table_path
 _LOCK = threading.Lock()
 _SAVED: dict[tuple, str] = {}
 _LOADED: dict[str, TopicModel] = {}
+_VECTORIZERS: dict[str, Vectorizer] = {}
 
 
 def holdout_flag(path: str | Column = "path") -> Column:
@@ -36,21 +40,43 @@ def train_and_save(spark: SparkSession, docs: DataFrame, path: str) -> TopicMode
     return model
 
 
+def _corpus_key(spark: SparkSession, data_dir: str, kind: str) -> tuple:
+    """What a saved model depends on: the corpus table, and the time and size of its files."""
+    files = read_table(spark, data_dir, "corpus_files").groupBy("_metadata.file_path").agg(
+        F.first("_metadata.file_modification_time").alias("at"), F.first("_metadata.file_size").alias("size"))
+    state = files.agg(F.count("*"), F.max("at"), F.sum("size")).first()
+    return spark.sparkContext.applicationId, table_path(data_dir, "corpus_files"), *state, kind
+
+
+def _saved(spark: SparkSession, data_dir: str, kind: str, fit: Callable[[str], object]) -> str:
+    """Folder that ``fit`` wrote for a corpus; it is called on first use and when the corpus has changed."""
+    key = _corpus_key(spark, data_dir, kind)
+    with _LOCK:
+        if key not in _SAVED:
+            path = fresh_dir(spark, f"topic-model-{hashlib.sha1(repr(key).encode()).hexdigest()[:10]}")
+            fit(path)
+            _SAVED[key] = path
+        return _SAVED[key]
+
+
 def bundle_path(spark: SparkSession, data_dir: str, holdout: bool) -> str:
     """Folder of the saved bundle for a corpus, training it on first use.
 
     The bundle is written below the shared folder and reused by every later
-    job of this process over the same corpus table.
+    job of this process until the corpus table changes.
     """
-    key = (spark.sparkContext.applicationId, table_path(data_dir, "corpus_files"), holdout)
+    docs = corpus(spark, data_dir)
+    return _saved(spark, data_dir, "holdout" if holdout else "whole",
+                  lambda path: train_and_save(spark, docs.where(~holdout_flag()) if holdout else docs, path))
+
+
+def load_vectorizer(spark: SparkSession, data_dir: str) -> Vectorizer:
+    """The vectorizer fitted on all accepted files, saved by itself: no classifier is trained for it."""
+    path = _saved(spark, data_dir, "vectorizer", lambda path: fit_vectorizer(corpus(spark, data_dir)).pipeline.save(path))
     with _LOCK:
-        if key not in _SAVED:
-            tag = hashlib.sha1(repr(key).encode()).hexdigest()[:10]
-            path = fresh_dir(spark, f"topic-model-{tag}")
-            docs = corpus(spark, data_dir)
-            train_and_save(spark, docs.where(~holdout_flag()) if holdout else docs, path)
-            _SAVED[key] = path
-        return _SAVED[key]
+        if path not in _VECTORIZERS:
+            _VECTORIZERS[path] = Vectorizer(PipelineModel.load(path))
+        return _VECTORIZERS[path]
 
 
 def load_saved(path: str) -> TopicModel:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from newsbeat.functions.text import content_tokens, has_no_visible_char, has_non_ascii
 from newsbeat.operators import vectorize as V
-from newsbeat.operators.classify import TopicModel, coefficient_table, index_labels
-from newsbeat.plans.bundle import bundle_path, corpus, holdout_flag, load_bundle, train_and_save
+from newsbeat.operators.classify import TopicModel, decode_category, index_labels, saved_coefficients
+from newsbeat.plans.bundle import bundle_path, corpus, holdout_flag, load_bundle, load_saved, load_vectorizer, train_and_save
 from newsbeat.session import fresh_dir
-from newsbeat.sources.corpus import validate_corpus as validate
+from newsbeat.sources.corpus import folder_documents, validate_corpus as validate
 from newsbeat.sources.tables import read_table
 
 
@@ -73,14 +73,9 @@ def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocab.select("term", V.idf_column("df", n_docs).alias("idf"))
 
 
-def _whole_corpus_model(spark: SparkSession, data_dir: str) -> TopicModel:
-    return load_bundle(spark, data_dir, holdout=False)
-
-
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """(path, idx, term, tf, weight) for every file and vocabulary term it contains."""
-    model = _whole_corpus_model(spark, data_dir)
-    return V.long_form(corpus(spark, data_dir), model.vectorizer, spark)
+    return V.long_form(corpus(spark, data_dir), load_vectorizer(spark, data_dir), spark)
 
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +89,10 @@ def corpus_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     Ranking happens inside each row's sparse vector, so no shuffle is needed;
     terms come from a size-checked broadcast of the vocabulary.
     """
-    model = _whole_corpus_model(spark, data_dir)
-    vec = model.featurize(corpus(spark, data_dir).select("path", "text"))
+    vectorizer = load_vectorizer(spark, data_dir)
+    vec = vectorizer.transform(corpus(spark, data_dir).select("path", "text"))
     top = vec.select("path", F.posexplode(V.top_indices(V.FEATURES, V.TOP_K)).alias("p", "idx"))
-    vocab = V.vocabulary_side(model.vectorizer, spark).select("idx", "term")
+    vocab = V.vocabulary_side(vectorizer, spark).select("idx", "term")
     return (top.join(vocab, "idx")
             .select("path", (F.col("p") + 1).cast("int").alias("pos"), "term"))
 
@@ -147,18 +142,23 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(label, class_idx, intercept, term, coefficient) of the classifier fitted on all files.
+    """(label, class_idx, intercept, term, coefficient) of the classifier fitted on all files."""
+    path = bundle_path(spark, data_dir, holdout=False)
+    model = load_saved(path)
+    vocab = V.vocabulary_side(model.vectorizer, spark).select(F.col("idx").alias("term_idx"), "term")
+    label = decode_category(F.col("class_idx").cast("double"), model.labels)
+    return (saved_coefficients(spark, path).join(vocab, "term_idx")
+            .select(label.alias("label"), "class_idx", "intercept", "term", "coefficient"))
 
-    Coefficients are exploded against the vocabulary in Spark; only the
-    bounded class-by-vocabulary matrix is handled by the driver.
+
+def train_from_folder(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
+    """Train on a folder with one subfolder of text files per label, and check the saved bundle.
+
+    Every file is read, empty ones included.  The bundle at ``model_path``
+    replaces an earlier one; it is loaded again and classifies the same files.
+    Returns the files of each label and how many were put under it.
     """
-    model = _whole_corpus_model(spark, data_dir)
-    coef = coefficient_table(model, spark)
-    vocab = V.vocabulary_side(model.vectorizer, spark).select(F.col("idx").alias("term_idx"), "term")
-    pairs = coef.select("label", "class_idx", "intercept",
-                        F.explode(F.arrays_zip(F.col("term_idx").alias("term_idx"),
-                                               F.col("weight").alias("coefficient"))).alias("e"))
-    return (pairs.select("label", "class_idx", "intercept", F.col("e.term_idx").alias("term_idx"),
-                         F.col("e.coefficient").alias("coefficient"))
-            .join(vocab, "term_idx")
-            .select("label", "class_idx", "intercept", "term", "coefficient"))
+    docs = folder_documents(spark, folder)
+    train_and_save(spark, docs, model_path)
+    return (TopicModel.load(model_path).predict(docs).groupBy("label")
+            .agg(F.count("*").alias("files"), F.count_if(F.col("category") == F.col("label")).alias("correct")))

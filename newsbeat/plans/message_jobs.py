@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsbeat.functions.time import utc_day
 from newsbeat.operators import monitoring as M
 from newsbeat.operators import terms as TR
+from newsbeat.operators import vectorize as V
+from newsbeat.plans.bundle import load_vectorizer
 from newsbeat.session import fresh_dir
 from newsbeat.sinks.topic import append_lines
-from newsbeat.sources.messages import MESSAGE_SCHEMA, decode_messages as decode
+from newsbeat.sources.messages import MESSAGE_SCHEMA, RECORD_KEY, distinct_records
+from newsbeat.sources.messages import decode_messages as decode
 from newsbeat.sources.messages import read_messages
 from newsbeat.sources.tables import table_path
 
@@ -101,3 +105,16 @@ def write_lines(spark: SparkSession, data_dir: str, lines_path: str | None = Non
     lines = M.write_lines(read_messages(spark, data_dir))
     append_lines(lines, lines_path or fresh_dir(spark, "printer-lines"))
     return lines
+
+
+def vocabulary_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, how many tokens of the messages the topic model's vocabulary knows.
+
+    Records without any known term are counted apart: their category rests on
+    nothing they say, and when they become more, the model is due for retraining.
+    """
+    terms = V.count_terms(decode_messages(spark, data_dir), load_vectorizer(spark, data_dir))
+    records = distinct_records(terms.select(*RECORD_KEY, utc_day("timestamp").alias("day"), "tokens", "known_tokens"))
+    return records.groupBy("day").agg(
+        F.count("*").alias("records"), F.sum("tokens").alias("tokens"), F.sum("known_tokens").alias("known_tokens"),
+        F.count_if(F.col("known_tokens") == 0).alias("unknown_records"))

@@ -65,3 +65,9 @@ def list_corpus_files(spark: SparkSession, root: str, min_partitions: int | None
     pattern = f"{root.rstrip('/')}/*/*"
     files = spark.sparkContext.wholeTextFiles(pattern, minPartitions=min_partitions)
     return spark.createDataFrame(files, "path string, content string")
+
+
+def folder_documents(spark: SparkSession, root: str) -> DataFrame:
+    """(path, label, text) of every file in the subfolders of ``root``; the subfolder's name is the label."""
+    return list_corpus_files(spark, root).select(
+        "path", F.element_at(F.split("path", "/"), -2).alias("label"), F.col("content").alias("text"))

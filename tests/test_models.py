@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import tempfile
 from collections import Counter, defaultdict
 
 import pytest
@@ -274,3 +275,61 @@ def test_token_and_text_paths_give_the_same_features(spark):
     tokens = docs.select("path", content_tokens("text").alias("tokens"))
     from_tokens = {r.path: r.features for r in model.vectorizer.transform_tokens(tokens, "tokens").collect()}
     assert from_text == from_tokens
+
+
+def test_coefficients_are_those_of_the_model(spark):
+    from pyspark.ml.linalg import DenseMatrix, SparseMatrix, Vectors, VectorUDT, MatrixUDT
+    from pyspark.sql import types as T
+
+    from newsbeat.operators.classify import saved_coefficients
+    path = data_dir("sf0.01")
+    model = load_bundle(spark, path)
+    matrix, terms = model.classifier.coefficientMatrix.toArray(), model.vectorizer.vocabulary
+    got = {(r.class_idx, r.term): (r.label, r.intercept, r.coefficient) for r in corpus_jobs.fit_classifier(spark, path).collect()}
+    assert got == {(k, terms[i]): (model.labels[k], model.classifier.interceptVector[k], matrix[k, i])
+                   for k in range(len(matrix)) for i in range(len(terms)) if matrix[k, i]}
+    # Each way a matrix can be stored: [[1, 0, 2], [0, 3, 0]].
+    want = {(0, 0, 1.0), (0, 2, 2.0), (1, 1, 3.0)}
+    schema = T.StructType([T.StructField("coefficientMatrix", MatrixUDT()), T.StructField("interceptVector", VectorUDT())])
+    for stored in (DenseMatrix(2, 3, [1, 0, 0, 3, 2, 0]), DenseMatrix(2, 3, [1, 0, 2, 0, 3, 0], True),
+                   SparseMatrix(2, 3, [0, 1, 2, 3], [0, 1, 0], [1, 3, 2]), SparseMatrix(2, 3, [0, 2, 3], [0, 2, 1], [1, 2, 3], True)):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.createDataFrame([(stored, Vectors.dense([7.0, 8.0]))], schema).write.parquet(f"{folder}/lr/data")
+        rows = saved_coefficients(spark, folder).collect()
+        assert {(r.class_idx, r.term_idx, r.coefficient) for r in rows} == want, stored
+        assert all(r.intercept == 7.0 + r.class_idx for r in rows)
+
+
+def test_training_from_a_folder(spark, tmp_path):
+    docs = corpus(spark, data_dir("sf0.01")).collect()
+    for i, d in enumerate(docs):
+        (tmp_path / "in" / d.label).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / d.label / f"{i}.txt").write_bytes(d.text.encode())
+    got = {r.label: r for r in corpus_jobs.train_from_folder(spark, str(tmp_path / "in"), str(tmp_path / "model")).collect()}
+    assert {label: r.files for label, r in got.items()} == Counter(d.label for d in docs)
+    predicted = load_bundle(spark, data_dir("sf0.01")).predict(corpus(spark, data_dir("sf0.01"))).where("category = label").count()
+    assert sum(r.correct for r in got.values()) == predicted
+
+
+def test_vocabulary_coverage_equals_a_plain_count(spark):
+    from newsbeat.plans import enrich_jobs, message_jobs
+    path = data_dir("odd")
+    known = {r.term for r in corpus_jobs.fit_vocabulary(spark, path).collect()}
+    tokens = message_jobs.decode_messages(spark, path).distinct().select(
+        F.to_date("timestamp").alias("day"), content_tokens(F.coalesce("text", F.lit(""))).alias("tokens")).collect()
+    want = {}
+    for r in tokens:
+        n = sum(t in known for t in r.tokens)
+        want[r.day] = tuple(map(sum, zip(want.get(r.day, (0,) * 4), (1, len(r.tokens), n, n == 0))))
+    got = {r.day: tuple(r)[1:] for r in message_jobs.vocabulary_coverage_daily(spark, path).collect()}
+    assert got == want
+    assert sum(v[3] for v in got.values()) == enrich_jobs.message_keywords(spark, path).where("size(keywords) = 0").count()
+
+
+def test_vectorizer_is_fitted_without_a_classifier(spark, monkeypatch):
+    from newsbeat.plans import bundle
+    monkeypatch.setattr(bundle, "_SAVED", {})
+    monkeypatch.setattr(bundle, "train_and_save", None)
+    path = data_dir("sf0.001")
+    for job in (corpus_jobs.corpus_top_keywords, corpus_jobs.tfidf_vectors, corpus_jobs.term_frequencies):
+        assert job(spark, path).count() > 0
