@@ -1,21 +1,25 @@
-"""Remove lines that nearly repeat an earlier line, by a segment-partition edit join.
+"""Find lines that nearly repeat an earlier line, by a segment-partition edit join.
 
-Two lines are linked if at most ``EDITS`` single characters must be inserted,
-deleted or replaced to turn one into the other.  Linked lines form classes, and
-each class keeps its first line in order of doc_id and position.
+Two lines are linked if a few single characters must be inserted, deleted or replaced to
+turn one into the other: one for every full ``CHARS_PER_EDIT`` characters of the shorter
+line, ``EDITS`` at most.  So very short lines must be equal.  Linked lines form classes,
+directly or through other lines, and each class is named after its first line in order of
+doc_id and position.
 
-A line is split into ``EDITS`` + 1 segments.  However the edits fall, one segment
-stays whole, so the shorter line of each pair is indexed by its segments and the
+A line that may take ``EDITS`` edits is split into ``EDITS`` + 1 segments.  However the edits
+fall, one segment stays whole, so the shorter line of each pair is indexed by its segments and the
 other one looks them up.  Length and place of a segment limit where it can stand
 in the other line; only those substrings are looked up.  The pairs found are
 verified exactly by a banded automaton whose states are bits: one number holds,
 for each count of edits, all offsets between the lines that it can reach.
+Lines that may take one edit are found by what is left of them without one character.
 
-If both lines have fewer than ``MIN_CHARS`` characters, two edits would change too
-much of them, so these are linked by a single edit.  They are found by what is left
-of them without one character.  Lines without a word do not count.  Null and empty texts
-have no lines.  Repeated rows are returned one by one; documents without an id
-come last in order.
+Classes do not need all their pairs.  Where many lines share a segment, they are compared with the
+most frequent of them first, and then only with lines that are still in another class.
+
+Every piece of text between line feeds is a line, blank ones included.  An empty text is one
+empty line, a null text has none.  Repeated rows count one by one; documents without an id
+come last in order.  Lines are told apart by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -30,7 +34,9 @@ from newsbeat.llm.components import components
 from newsbeat.session import cut_lineage
 
 EDITS = 2
-MIN_CHARS = 20
+CHARS_PER_EDIT = 10
+MIN_CHARS = EDITS * CHARS_PER_EDIT  # of lines that may take all edits
+CROWD = 50  # lines with the same segment that are all compared with each other
 
 # Letters counted to tell lines apart: the first group before pairs are made, all before texts are compared.
 # Less frequent letters come first, as they are counted faster.
@@ -116,48 +122,42 @@ def _edits_between(a: Column, b: Column) -> Column:
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, row, position and text of every line with a word."""
-    lines = F.transform(F.split("text", "\n"), lambda t, i: F.struct(i.alias("at"), t.alias("line")))
-    worded = F.filter(lines, lambda x: x["line"].rlike(r"[^\x20\x09-\x0D]"))
+    """doc_id, row, position (from 1) and text of every line."""
     return docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")) \
-        .select("doc_id", "row", F.explode_outer(worded).alias("x")).select("doc_id", "row", "x.at", "x.line")
+        .select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("at", "line")).withColumn("at", F.col("at") + 1)
 
 
 def short_links(lines: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) between hashes of lines below ``MIN_CHARS`` characters that are one edit apart."""
+    """Links (``a``, ``b``) that connect lines one edit apart, the shorter of which may take one edit."""
     line, length = F.col("line"), F.length("line")
     rests = F.transform(F.sequence(F.lit(1), length), lambda i: F.concat(
         F.substring(line, F.lit(1), i - 1), F.substring(line, i + 1, F.lit(MIN_CHARS))))
-    short = cut_lineage(lines.filter(length.between(1, MIN_CHARS - 1)).select("line").distinct()
-                        .select(F.xxhash64("line").alias("name"), F.posexplode(rests).alias("at", "rest"))
-                        .select("name", F.xxhash64("rest").alias("rest"), F.xxhash64("rest", "at").alias("key")))
-    one, other = short.select("key", F.col("name").alias("a")), short.select("key", F.col("name").alias("b"))
-    replaced = one.join(other, "key").filter("a < b").select("a", "b")
-    names = short.select(F.col("name").alias("rest")).distinct()
-    deleted = short.join(names, "rest").select(F.least("name", "rest").alias("a"), F.greatest("name", "rest").alias("b"))
-    return replaced.union(deleted.distinct())
-
-
-def near_lines(lines: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) between hashes of different lines within the edits."""
-    # Only hashes and counts are shuffled, not the lines.  Index and lookup must differ only after the explosion:
-    # then Spark makes and shuffles the distinct lines once for both.
-    line, length = F.col("line"), F.length("line")
-    different = lines.filter(length >= MIN_CHARS - EDITS).select(
-        F.xxhash64("line").alias("name"), length.alias("chars"), letter_counts(line, LETTERS[0]).alias("letters"),
-        line_keys(line, length).alias("keys")).distinct()
-    keys = different.select("name", "chars", "letters", F.posexplode("keys").alias("place", "key"))
-    index = keys.filter(F.col("place").isin(UNMOVED)) \
-        .select("key", F.col("name").alias("a"), F.col("chars").alias("chars_a"), F.col("letters").alias("in_a"))
-    lookup = keys.select(F.col("key").alias("wanted"), F.col("name").alias("b"), F.col("chars").alias("chars_b"),
-                         F.col("letters").alias("in_b"))
-    # Lines of equal length find each other twice; once is enough.
-    longer = F.col("chars_b") - F.col("chars_a")
-    near = (F.col("key") == F.col("wanted")) & (F.greatest("chars_a", "chars_b") >= MIN_CHARS) \
-        & (longer.between(1, EDITS) | ((longer == 0) & (F.col("a") < F.col("b")))) \
-        & (counts_apart(F.col("in_a"), F.col("in_b")) <= 2 * EDITS)
-    pairs = cut_lineage(index.join(lookup, near)
-                        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    short = cut_lineage(lines.filter(length.between(CHARS_PER_EDIT, MIN_CHARS)).select("line").distinct()
+                        .select(F.xxhash64("line").alias("name"), length.alias("chars"), F.posexplode(rests).alias("at", "rest"))
+                        .select("name", "chars", F.xxhash64("rest").alias("rest"), F.xxhash64("rest", "at").alias("key")))
+    # Lines that are equal but for the character at one place are all one edit apart, so one of them connects them.
+    first = short.groupBy("key").agg(F.min("name").alias("b"), F.count("*").alias("n")).filter("n > 1")
+    replaced = short.join(first, "key").select(F.col("name").alias("a"), "b")
+    names = short.select(F.col("name").alias("b")).distinct()
+    deleted = short.filter(F.col("chars") > CHARS_PER_EDIT).join(names, F.col("rest") == F.col("b")).select(F.col("name").alias("a"), "b")
+    return cut_lineage(replaced.filter("a <> b").distinct()).union(cut_lineage(deleted.distinct()))
+
+
+def _near(shorter: str, longer: str) -> Column:
+    """Whether two candidates can be within the edits, by their lengths and letters; equally long ones come once."""
+    more = F.col(f"{longer}.chars") - F.col(f"{shorter}.chars")
+    return more.between(0, EDITS) & (F.col(f"{longer}.name") != F.col(f"{shorter}.name")) \
+        & (counts_apart(F.col(f"{shorter}.letters"), F.col(f"{longer}.letters")) <= 2 * EDITS)
+
+
+def _pairs(found: DataFrame) -> DataFrame:
+    a, b = F.col("a.name"), F.col("b.name")
+    return found.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs of names whose lines are within the edits."""
+    pairs, line = cut_lineage(pairs), F.col("line")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
     texts = cut_lineage(lines.select(F.xxhash64("line").alias("name"), "line").join(wanted, "name", "left_semi").distinct())
     counts = F.array(*[letter_counts(line, group) for group in LETTERS])
@@ -165,37 +165,52 @@ def near_lines(lines: DataFrame) -> DataFrame:
     other = texts.select(F.col("name").alias("b"), line.alias("y"), counts.alias("in_y"))
     apart = sum((counts_apart(F.col("in_x")[i], F.col("in_y")[i]) for i in range(len(LETTERS))), F.lit(0))
     return pairs.join(one, "a").join(other, "b").filter(apart <= 2 * EDITS) \
-        .filter(edits_between(F.col("x"), F.col("y")).isNotNull()).select("a", "b") \
-        .union(short_links(lines))
+        .filter(edits_between(F.col("x"), F.col("y")).isNotNull()).select("a", "b")
+
+
+def long_links(lines: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect lines within all edits, both of which may take them."""
+    # Only hashes and counts are shuffled, not the lines.  Index and lookup must differ only after the explosion:
+    # then Spark makes and shuffles the distinct lines once for both.
+    line, length = F.col("line"), F.length("line")
+    different = lines.filter(length >= MIN_CHARS).select(
+        F.xxhash64("line").alias("name"), length.alias("chars"), letter_counts(line, LETTERS[0]).alias("letters"),
+        line_keys(line, length).alias("keys")).groupBy("name", "chars", "letters", "keys").agg(F.count("*").alias("n"))
+    keys = different.select("name", "chars", "letters", "n", F.posexplode("keys").alias("place", "key"))
+    index = keys.filter(F.col("place").isin(UNMOVED))
+    crowds = cut_lineage(index.groupBy("key").agg(F.count("*").alias("lines")).filter(F.col("lines") > CROWD).select("key"))
+    few = index.join(crowds, "key", "left_anti").alias("a").join(keys.alias("b"), "key").filter(_near("a", "b"))
+
+    crowded = cut_lineage(keys.join(crowds, "key", "left_semi"))
+    indexed = crowded.filter(F.col("place").isin(UNMOVED))
+    # The most frequent line of each crowd, among those that are indexed and those that look it up.
+    line = F.struct("n", "name", "chars", "letters")
+    leaders = [side.groupBy("key").agg(F.max(line).alias("x")).select("key", "x.*") for side in (indexed, crowded)]
+    led = [_pairs(leaders[0].alias("a").join(crowded.alias("b"), "key").filter(_near("a", "b"))),
+           _pairs(indexed.alias("a").join(leaders[1].alias("b"), "key").filter(_near("a", "b")))]
+    links = cut_lineage(_verified(_pairs(few).union(led[0]).union(led[1]).distinct(), lines))
+    classes = components(links).select(F.col("node").alias("name"), F.col("component").alias("class"))
+    sides = [side.join(classes, "name", "left").withColumn("class", F.coalesce("class", "name")).alias(alias)
+             for side, alias in ((indexed, "a"), (crowded, "b"))]
+    apart = sides[0].join(sides[1], (F.col("a.key") == F.col("b.key")) & (F.col("a.class") != F.col("b.class")) & _near("a", "b"))
+    return links.union(cut_lineage(_verified(_pairs(apart), lines)))
 
 
 def number_classes(docs: DataFrame) -> DataFrame:
-    """doc_id, ``n_lines`` and ``lines`` of every document.
+    """doc_id and line_no of every line, and of the first line of its class, and the lines of the class.
 
-    ``lines`` has, for every line with a word, its position, the document and
-    position of the first line of its class, and how many different lines it is
-    linked to.  A line that is not the first of its class can be removed.
+    A line can be removed if another one is the first of its class.
     """
     lines = split_lines(docs)
     places = cut_lineage(lines.select("doc_id", "row", "at", F.xxhash64("line").alias("name")))
-    links = cut_lineage(near_lines(lines))
-    degree = links.select(F.explode(F.array("a", "b")).alias("name")).groupBy("name").agg(F.count("*").alias("links"))
-    joined = cut_lineage(degree.join(components(links).withColumnRenamed("node", "name"), "name", "left")
-                         .select("name", "links", F.coalesce("component", "name").alias("class")))
+    # Spark 4.1 mixes up what it knows of the columns of stored tables in a union; taken out of a struct, they are new to it.
+    links = long_links(lines).union(short_links(lines)).select(F.explode(F.array(F.struct("a", "b"))).alias("x")).select("x.a", "x.b")
+    joined = components(links).select(F.col("node").alias("name"), F.col("component").alias("class"))
     place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row", "at")
-    first = places.filter("at is not null").groupBy("name").agg(F.min(place).alias("first")) \
-        .join(joined, "name", "left").withColumn("class", F.coalesce("class", "name"))
-    first = cut_lineage(first)
-    classes = first.groupBy("class").agg(F.min("first").alias("head"))
-    named = first.join(classes, "class").select("name", "head", F.coalesce("links", F.lit(0)).alias("links"))
-    line = F.struct("at", F.col("head.doc_id").alias("first_doc"), F.col("head.row").alias("first_row"),
-                    F.col("head.at").alias("first_at"), "links")
-    return places.join(named, "name", "left") \
-        .groupBy("row").agg(F.first("doc_id").alias("doc_id"),
-                            F.array_sort(F.collect_list(F.when(F.col("at").isNotNull(), line))).alias("lines")) \
-        .select("doc_id", F.size("lines").cast("long").alias("n_lines"), "row", "lines")
-
-
-def repeated(lines: Column, row: Column) -> Column:
-    """The entries of ``lines`` that are not the first of their class."""
-    return F.filter(lines, lambda x: (x["first_row"] != row) | (x["first_at"] != x["at"]))
+    different = cut_lineage(places.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("lines"))
+                            .join(joined, "name", "left").withColumn("class", F.coalesce("class", "name")))
+    classes = different.groupBy("class").agg(F.min("first").alias("first"), F.sum("lines").alias("lines"))
+    named = different.select("name", "class").join(classes, "class").drop("class")
+    return places.join(named, "name").select(
+        "doc_id", F.col("at").alias("line_no"), F.col("first.doc_id").alias("first_doc_id"), F.col("first.at").alias("first_line_no"),
+        F.col("lines").alias("class_lines"))

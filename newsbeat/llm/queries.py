@@ -99,11 +99,8 @@ def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_line_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of every document, how many nearly repeat an earlier line, and the class and links of each."""
-    found = near_lines.number_classes(documents(spark, data_dir))
-    again = near_lines.repeated(F.col("lines"), F.col("row"))
-    return found.select("doc_id", "n_lines", F.size(again).cast("long").alias("n_repeated"),
-                        F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["links"]).alias("n_links"), "lines")
+    """The class of every line of the documents: lines that are equal but for a few typing differences."""
+    return near_lines.number_classes(documents(spark, data_dir))
 
 
 def _tokenizer(folder: str | None, name: str) -> str:

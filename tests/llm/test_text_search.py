@@ -90,41 +90,60 @@ def test_edits_equal_the_edit_distance(spark):
     assert all(r.got == (r.want if r.want <= near_lines.EDITS else None) for r in got)
 
 
-def test_near_lines_find_every_pair(spark, nothing):
-    rng, lines = random.Random(5), []
-    for _ in range(12):
-        base = corpus.sentence(rng, 8)
-        for _ in range(6):
-            chars = list(base)
-            for _ in range(rng.randrange(4)):
-                at = rng.randrange(len(chars))
-                chars[at:at + rng.randrange(2)] = rng.choice(["", "x", "é"])
-            lines.append("".join(chars))
-    frame = spark.createDataFrame([(x,) for x in lines], "line string")
-    different = frame.distinct().withColumn("name", F.xxhash64("line"))
-    a, b = different.alias("a"), different.alias("b")
-    want = {(r[0], r[1]) for r in a.join(b, F.expr("a.name < b.name and levenshtein(a.line, b.line) <= 2"))
-            .select("a.name", "b.name").collect()}
-    assert want and {(r.a, r.b) for r in near_lines.near_lines(frame).collect()} == want
-    texts = [(2, lines[0] + "\n\nshort"), (1, "short\n" + lines[0] + "!"), (3, None), (3, ""), (None, "short")]
-    found = near_lines.number_classes(spark.createDataFrame(texts, "doc_id long, text string"))
-    got = {(r.doc_id, r.n_lines, r.again) for r in found.select(
-        "doc_id", "n_lines", F.size(near_lines.repeated(F.col("lines"), F.col("row"))).alias("again")).collect()}
-    assert got == {(1, 2, 0), (2, 2, 2), (3, 0, 0), (None, 1, 1)}
+def levenshtein(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for k, y in enumerate(b, 1):
+            before, row[k] = row[k], min(row[k] + 1, row[k - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def line_classes(rows):
+    """The class of every line, by comparing each line with all others."""
+    places = [(doc is None, doc, at, line) for doc, text in rows if text is not None for at, line in enumerate(text.split("\n"), 1)]
+    lines = sorted({p[3] for p in places})
+    parent = {x: x for x in lines}
+
+    def top(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for i, a in enumerate(lines):
+        for b in lines[i + 1:]:
+            k = min(len(a) // 10, len(b) // 10, 2)
+            if abs(len(a) - len(b)) <= k and top(a) != top(b) and levenshtein(a, b) <= k:
+                parent[top(a)] = top(b)
+    members = {}
+    for nameless, doc, at, line in places:
+        members.setdefault(top(line), []).append((nameless, doc or 0, at, doc))
+    first = {x: min(m) for x, m in members.items()}
+    return Counter((doc, at, first[top(line)][3], first[top(line)][2], len(members[top(line)])) for _, doc, at, line in places)
+
+
+@pytest.mark.parametrize("crowd", [50, 3])
+def test_line_classes_equal_a_comparison_of_all_lines(spark, nothing, monkeypatch, crowd):
+    monkeypatch.setattr(near_lines, "CROWD", crowd)
+    rng, texts = random.Random(5), ["1\n2\n3\nYes\nNo\nTo", "7\nx\n", "", None, "Share this article\nShare this article.\nshare", " \n\t"]
+    for length in (3, 8, 9, 10, 11, 18, 19, 20, 21, 22, 30, 60, 200):
+        for _ in range(2):
+            base = "".join(rng.choice("abcé 🙂") for _ in range(length))
+            for _ in range(14):
+                chars = list(base)
+                for _ in range(rng.randrange(4)):
+                    at = rng.randrange(len(chars))
+                    chars[at:at + rng.randrange(2)] = rng.choice(["", "x", "é", "🙂"])
+                texts += ["".join(chars)] * rng.choice([1, 1, 1, 3])
+    rng.shuffle(texts)
+    rows = [(i, t) for i, t in enumerate("\n".join(filter(None, texts[i:i + 4])) for i in range(0, len(texts), 4))]
+    rows += [(1000, None), (1001, ""), (None, texts[0] or "x"), (1002, "1\n2\n3"), (1003, "x" * 5000), (1004, "x" * 4999 + "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_lines.number_classes(corpus.with_clashes(docs)).collect()
+    assert Counter(map(tuple, got)) == line_classes(rows)
     assert near_lines.number_classes(nothing).count() == 0
 
 
-def test_short_lines_are_linked_by_one_edit(spark):
-    rng = random.Random(6)
-    lines = {"".join(rng.choice("abé") for _ in range(rng.randrange(1, 7))) for _ in range(150)}
-    lines |= {"Share this article", "Share this article.", "Share that article"}
-    frame = spark.createDataFrame([(x,) for x in sorted(lines)], "line string")
-    named = frame.withColumn("name", F.xxhash64("line"))
-    want = sorted((r[0], r[1]) for r in named.alias("a").join(
-        named.alias("b"), F.expr("a.name < b.name and levenshtein(a.line, b.line) <= 1")).select("a.name", "b.name").collect())
-    assert want and sorted((r.a, r.b) for r in near_lines.near_lines(frame).collect()) == want
-
-
 def test_secrets_are_linked_only_beside_their_complement(spark, nothing):
     # All keys and hosts here are made up for the test.
     key, secret, host = "AKIA" + "Q7" * 8, "aB3/" * 10, "https://store.example/x"
