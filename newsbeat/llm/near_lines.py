@@ -36,7 +36,7 @@ from newsbeat.session import cut_lineage
 EDITS = 2
 CHARS_PER_EDIT = 10
 MIN_CHARS = EDITS * CHARS_PER_EDIT  # of lines that may take all edits
-CROWD = 50  # lines with the same segment that are all compared with each other
+CROWD = 10  # lines with the same segment that are all compared with each other
 
 # Letters counted to tell lines apart: the first group before pairs are made, all before texts are compared.
 # Less frequent letters come first, as they are counted faster.
@@ -155,27 +155,34 @@ def _pairs(found: DataFrame) -> DataFrame:
     return found.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
+def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Name, text and counts of all letters of the lines with a wanted name."""
+    texts = lines.select(F.xxhash64("line").alias("name"), "line").join(wanted, "name", "left_semi").distinct()
+    return texts.withColumn("counts", F.array(*[letter_counts(F.col("line"), group) for group in LETTERS]))
+
+
+def _letters_fit(x: Column, y: Column) -> Column:
+    """Whether the counts of all letters allow two lines to be within the edits."""
+    return sum((counts_apart(x[i], y[i]) for i in range(len(LETTERS))), F.lit(0)) <= 2 * EDITS
+
+
 def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The pairs of names whose lines are within the edits."""
-    pairs, line = cut_lineage(pairs), F.col("line")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    texts = cut_lineage(lines.select(F.xxhash64("line").alias("name"), "line").join(wanted, "name", "left_semi").distinct())
-    counts = F.array(*[letter_counts(line, group) for group in LETTERS])
-    one = texts.select(F.col("name").alias("a"), line.alias("x"), counts.alias("in_x"))
-    other = texts.select(F.col("name").alias("b"), line.alias("y"), counts.alias("in_y"))
-    apart = sum((counts_apart(F.col("in_x")[i], F.col("in_y")[i]) for i in range(len(LETTERS))), F.lit(0))
-    return pairs.join(one, "a").join(other, "b").filter(apart <= 2 * EDITS) \
+    pairs = cut_lineage(pairs)
+    texts = cut_lineage(_texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()))
+    one, other = (texts.select(F.col("name").alias(name), F.col("line").alias(line), F.col("counts").alias(f"in_{line}"))
+                  for name, line in (("a", "x"), ("b", "y")))
+    return pairs.join(one, "a").join(other, "b").filter(_letters_fit(F.col("in_x"), F.col("in_y"))) \
         .filter(edits_between(F.col("x"), F.col("y")).isNotNull()).select("a", "b")
 
 
 def long_links(lines: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that connect lines within all edits, both of which may take them."""
-    # Only hashes and counts are shuffled, not the lines.  Index and lookup must differ only after the explosion:
-    # then Spark makes and shuffles the distinct lines once for both.
+    # Only hashes and counts are stored and shuffled, not the lines.
     line, length = F.col("line"), F.length("line")
-    different = lines.filter(length >= MIN_CHARS).select(
+    different = cut_lineage(lines.filter(length >= MIN_CHARS).select(
         F.xxhash64("line").alias("name"), length.alias("chars"), letter_counts(line, LETTERS[0]).alias("letters"),
-        line_keys(line, length).alias("keys")).groupBy("name", "chars", "letters", "keys").agg(F.count("*").alias("n"))
+        line_keys(line, length).alias("keys")).groupBy("name", "chars", "letters", "keys").agg(F.count("*").alias("n")))
     keys = different.select("name", "chars", "letters", "n", F.posexplode("keys").alias("place", "key"))
     index = keys.filter(F.col("place").isin(UNMOVED))
     crowds = cut_lineage(index.groupBy("key").agg(F.count("*").alias("lines")).filter(F.col("lines") > CROWD).select("key"))
@@ -190,9 +197,12 @@ def long_links(lines: DataFrame) -> DataFrame:
            _pairs(indexed.alias("a").join(leaders[1].alias("b"), "key").filter(_near("a", "b")))]
     links = cut_lineage(_verified(_pairs(few).union(led[0]).union(led[1]).distinct(), lines))
     classes = components(links).select(F.col("node").alias("name"), F.col("component").alias("class"))
-    sides = [side.join(classes, "name", "left").withColumn("class", F.coalesce("class", "name")).alias(alias)
+    # Lines may share a segment by the thousand without being alike; the counts of all letters tell most of them apart.
+    counts = cut_lineage(_texts(lines, crowded.select("name").distinct()).select("name", "counts"))
+    sides = [side.join(counts, "name").join(classes, "name", "left").withColumn("class", F.coalesce("class", "name")).alias(alias)
              for side, alias in ((indexed, "a"), (crowded, "b"))]
-    apart = sides[0].join(sides[1], (F.col("a.key") == F.col("b.key")) & (F.col("a.class") != F.col("b.class")) & _near("a", "b"))
+    apart = sides[0].join(sides[1], (F.col("a.key") == F.col("b.key")) & (F.col("a.class") != F.col("b.class"))
+                          & _near("a", "b") & _letters_fit(F.col("a.counts"), F.col("b.counts")))
     return links.union(cut_lineage(_verified(_pairs(apart), lines)))
 
 
