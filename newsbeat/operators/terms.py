@@ -12,11 +12,11 @@ from newsbeat.sources.messages import RECORD_KEY, distinct_records
 
 def record_terms(messages: DataFrame, keep: tuple[str, ...] = ("keyword",)) -> DataFrame:
     """One row per token of every distinct record (tag included, null as empty)."""
-    rec = distinct_records(messages.select(*RECORD_KEY, "key", "value", "timestamp"))
     cols = {"keyword": normalize_keyword("key").alias("keyword"),
             "day": utc_day("timestamp").alias("day")}
-    return rec.select(*[cols[k] for k in keep],
-                      F.explode(content_tokens(decode_utf8("value"))).alias("term"))
+    # Copies of a record give the same values, so only what is counted is shuffled to find them.
+    rec = distinct_records(messages.select(*RECORD_KEY, "value", *[cols[k] for k in keep]))
+    return rec.select(*keep, F.explode(content_tokens(decode_utf8("value"))).alias("term"))
 
 
 def top_terms_per_key(messages: DataFrame, n: int = 10) -> DataFrame:
@@ -41,12 +41,11 @@ def trending_terms_daily(messages: DataFrame, n: int = 10, min_count: int = 5) -
     """
     counts = (record_terms(messages, ("day",)).groupBy("day", "term")
               .agg(F.count(F.lit(1)).alias("occurrences")))
-    prev = counts.select(F.date_add("day", 1).alias("day"), "term",
-                         F.col("occurrences").alias("previous"))
     first_day = messages.select(F.min(utc_day("timestamp"))).scalar()
-    scored = (counts.where((F.col("occurrences") >= min_count) & (F.col("day") > first_day))
-              .join(prev, ["day", "term"], "left")
-              .withColumn("previous", F.coalesce("previous", F.lit(0)).cast("long"))
+    by_day = Window.partitionBy("term").orderBy("day")  # one row a day, however frequent the term
+    before = F.when(F.lag("day").over(by_day) == F.date_sub("day", 1), F.lag("occurrences").over(by_day))
+    scored = (counts.withColumn("previous", F.coalesce(before, F.lit(0)).cast("long"))
+              .where((F.col("occurrences") >= min_count) & (F.col("day") > first_day))
               .withColumn("score", (F.col("occurrences") + 1.0) / (F.col("previous") + 1.0)))
     w = Window.partitionBy("day").orderBy(F.col("score").desc(), F.col("occurrences").desc(),
                                           F.col("term").asc())

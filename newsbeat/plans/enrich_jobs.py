@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsbeat.functions.time import utc_day
 from newsbeat.functions.text import normalize_keyword
 from newsbeat.operators import sentiment as S
-from newsbeat.operators.enrich import decode_records, enrich, replay_scorer
+from newsbeat.operators.enrich import enrich, replay_scorer
 from newsbeat.operators.vectorize import FEATURES, resolve_terms, top_indices
 from newsbeat.plans.bundle import load_bundle
 from newsbeat.session import cut_lineage, fresh_dir
@@ -151,11 +151,9 @@ def category_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_sentiment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per (predicted category, replayed sentiment label)."""
-    model = load_bundle(spark, data_dir)
-    scored = S.score_replay(decode_records(_records(spark, data_dir)), _replies(spark, data_dir), "text")
-    pred = model.predict(scored)
-    return (pred.groupBy("category", "sentiment_label")
-            .agg(F.count(F.lit(1)).alias("records")))
+    snippet = S.request_snippet(F.make_valid_utf8(F.col("value").cast("string"))).alias("snippet")
+    scored = S.replay_by_snippet(classified_records(spark, data_dir, snippet), _replies(spark, data_dir), "snippet")
+    return scored.groupBy("category", "sentiment_label").agg(F.count(F.lit(1)).alias("records"))
 
 
 def enriched(spark: SparkSession, data_dir: str, keep_position: bool = False) -> DataFrame:

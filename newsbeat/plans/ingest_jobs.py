@@ -61,11 +61,9 @@ def validate_responses(spark: SparkSession, data_dir: str,
                        quarantine_path: str | None = None) -> DataFrame:
     """Outcome of every archived response; failures are set aside in a quarantine table."""
     responses = _responses(spark, data_dir)
-    checked = I.validate_responses(responses)
-    failed = (responses.join(checked.where(F.col("outcome") != "ok").select("response_id", "outcome"),
-                             "response_id"))
+    failed = responses.withColumn("outcome", I.response_outcome()).where(F.col("outcome") != "ok")
     failed.write.mode("append").parquet(quarantine_path or fresh_dir(spark, "response-quarantine"))
-    return checked
+    return I.validate_responses(responses)
 
 
 def response_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,17 +85,18 @@ def _origin_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_ingest(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Messages emitted for the first time by their spec, across polls and runs.
 
-    Already emitted (spec_id, value) pairs live in a state table; a run emits
+    Specs and SHA-256 digests of emitted messages live in a state table; a run emits
     the earliest occurrence of every new pair and appends it to the state, so
     re-running over the same responses emits nothing.
     """
     state = state_path or fresh_dir(spark, "ingest-state")
+    digest = F.sha2("value", 256)
     first = I.first_emissions(_origin_messages(spark, data_dir))
     if table_exists(spark, state):
-        seen = spark.read.parquet(state).select("spec_id", "value")
-        first = first.join(seen, ["spec_id", "value"], "left_anti")
+        seen = spark.read.parquet(state).select("spec_id", "digest")
+        first = first.withColumn("digest", digest).join(seen, ["spec_id", "digest"], "left_anti")
     new = cut_lineage(first.select("response_id", "pos", "spec_id", "key", "value"))
-    new.select("spec_id", "value").write.mode("append").parquet(state)
+    new.select("spec_id", digest.alias("digest")).write.mode("append").parquet(state)
     return new
 
 
