@@ -27,7 +27,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import accumulate, chain
+from itertools import accumulate, chain, compress, count
 from pathlib import Path
 
 import numpy as np
@@ -103,8 +103,10 @@ class Tokenizers:
 
     def encode(self, stretches: list[str]) -> tuple[list[list[int]], list[list[int]], list[bool]]:
         """Ids of both tokenizers for each stretch, and whether the second one spells it out; the first always does."""
-        first = [self._fast.encode_ordinary(s) if AGREED.fullmatch(s) else
-                 self.pairs.library.encode(s, add_special_tokens=False).ids for s in stretches]
+        if AGREED.fullmatch("".join(stretches)):
+            first = list(map(self._fast.encode_ordinary, stretches))
+        else:
+            first = [self.pairs.library.encode(s, add_special_tokens=False).ids for s in stretches]
         # The model puts a space before all that it encodes.
         pieces = self._model.encode([s[1:] if s[0] == " " else s for s in stretches], num_threads=1)
         second = [ids if s[0] == " " else ids[1:] for s, ids in zip(stretches, pieces)]
@@ -112,16 +114,17 @@ class Tokenizers:
         return first, second, [b"".join(map(spelled, ids)) == s.encode() for s, ids in zip(stretches, second)]
 
 
-def groups(first: list[int], second: list[int], first_size: list[int], second_size: list[int]) -> list[Group]:
-    """Both id lists, cut wherever tokens of both end at the same byte."""
+def groups(first: list[int], second: list[int], first_size: list[int], second_size: list[int]) -> tuple[list[Group], list[int]]:
+    """Both id lists, cut wherever tokens of both end at the same byte, and these ends."""
     first_at = {end: i for i, end in enumerate(accumulate(map(first_size.__getitem__, first)), 1)}
     second_at = {end: i for i, end in enumerate(accumulate(map(second_size.__getitem__, second)), 1)}
     first, second, found, i, k = tuple(first), tuple(second), [], 0, 0
-    for end in sorted(first_at.keys() & second_at.keys()):
+    common = sorted(first_at.keys() & second_at.keys())
+    for end in common:
         j, m = first_at[end], second_at[end]
         found.append((first[i:j], second[k:m]))
         i, k = j, m
-    return found
+    return found, common
 
 
 def links(group: Group, first_size: list[int], second_size: list[int]) -> list[tuple[int, int]]:
@@ -140,6 +143,19 @@ def links(group: Group, first_size: list[int], second_size: list[int]) -> list[t
     return found
 
 
+class _Described(dict):
+    """Groups as text and as links, each ``first << 32 | second``; most groups return in many stretches."""
+
+    def __init__(self, sizes: tuple[list[int], list[int]]):
+        super().__init__()
+        self.sizes = sizes
+
+    def __missing__(self, group: Group) -> tuple[str, list[int]]:
+        text = "|".join(",".join(map(str, ids)) for ids in group)
+        self[group] = text, [a << 32 | b for a, b in links(group, *self.sizes)]
+        return self[group]
+
+
 class _Chunk:
     """Numbers the different stretches of some documents, and keeps tokens, alignment and links of each."""
 
@@ -151,37 +167,34 @@ class _Chunk:
         self.tokens, self.links, self.link_sizes = [array("i") for _ in range(3)], array("q"), array("i")
         self.used: list[np.ndarray] = []
         self.held = self.length = 0
-        self.known: dict[Group, tuple[str, list[int]]] = {}
-
-    def _describe(self, group: Group) -> tuple[str, list[int]]:
-        """A group as text and as links, each ``first << 32 | second``; most groups return in many stretches."""
-        if group not in self.known:
-            text = "|".join(",".join(map(str, ids)) for ids in group)
-            self.known[group] = text, [a << 32 | b for a, b in links(group, *self.tokenizers.sizes)]
-        return self.known[group]
+        self.described = _Described(tokenizers.sizes)
 
     def _number(self, stretches: list[str]) -> list[int]:
         """Number of each stretch, -1 for those that a tokenizer does not spell out."""
         numbers = self.numbers
         new = list(dict.fromkeys([s for s in stretches if s not in numbers]))
         if new:
-            # One step after the other for all of them is a good deal faster than all steps for one after the other.
             first, second, spelled = self.tokenizers.encode(new)
-            found = [groups(a, b, *self.tokenizers.sizes) if ok else [] for a, b, ok in zip(first, second, spelled)]
-            described = [[self._describe(group) for group in of_stretch] for of_stretch in found]
-            texts = [";".join([text for text, _ in of_stretch]) for of_stretch in described]
-            numbers.update(zip(new, [i if ok else -1 for i, ok in enumerate(spelled, len(self.texts))]))
-            for held, of_each in zip(self.tokens, (first, second, found)):
-                held.extend(map(len, of_each))
-            for of_stretch in described:
-                before = len(self.links)
-                for _, linked in of_stretch:
-                    self.links.extend(linked)
-                self.link_sizes.append(len(self.links) - before)
-            self.texts += texts
-            self.held += sum(map(len, texts))
+            numbers.update(zip(compress(new, spelled), count(len(self.texts))))
+            numbers.update((stretch, -1) for stretch, ok in zip(new, spelled) if not ok)
+            self._describe(*([list(compress(of_each, spelled)) for of_each in (new, first, second)]))
         return list(map(numbers.__getitem__, stretches))
 
+    def _describe(self, stretches: list[str], first: list[list[int]], second: list[list[int]]) -> None:
+        """Keep what belongs to new stretches.  Both tokenizers end with each of them, so all are cut into groups at once."""
+        found, ends = groups(list(chain.from_iterable(first)), list(chain.from_iterable(second)), *self.tokenizers.sizes)
+        described = list(map(self.described.__getitem__, found))
+        lasts = np.searchsorted(ends, np.cumsum([len(s.encode()) for s in stretches], dtype=np.int64), side="right")
+        starts = np.concatenate([[0], lasts])[:-1]
+        texts = [text for text, _ in described]
+        self.texts += [";".join(texts[i:k]) for i, k in zip(starts.tolist(), lasts.tolist())]
+        link_ends = np.cumsum([0, *[len(linked) for _, linked in described]])
+        self.links.extend(chain.from_iterable([linked for _, linked in described]))
+        self.link_sizes.extend((link_ends[lasts] - link_ends[starts]).tolist())
+        for held, of_each in zip(self.tokens, (map(len, first), map(len, second), (lasts - starts).tolist())):
+            held.extend(of_each)
+        self.held += sum(map(len, texts)) + len(texts)
+
     def align(self, text: str | None) -> tuple[np.ndarray, str]:
         """Numbers of a text's stretches and its alignment."""
         at = self._number(self.tokenizers.cut(text)) if text else []
