@@ -138,12 +138,6 @@ def replay_by_snippet(df: DataFrame, replies: DataFrame, snippet_col: str) -> Da
     return look_up_replies(df, latest_replies(replies), snippet_col).drop("sentiment_status")
 
 
-def score_replay(records: DataFrame, replies: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add sentiment_label and sentiment_score by replaying logged replies."""
-    keyed = records.withColumn("_snippet", request_snippet(text_col))
-    return replay_by_snippet(keyed, replies, "_snippet").drop("_snippet")
-
-
 def reply_repairs(replies: DataFrame) -> DataFrame:
     """(snippet, failure, sentiment_label, sentiment_score) of snippets whose first call failed.
 
