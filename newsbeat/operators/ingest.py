@@ -114,10 +114,10 @@ def article_catalog(responses: DataFrame) -> DataFrame:
             .select("url", "article.*", "first_seen", "last_seen", "specs"))
 
 
-def extract_video_ids(responses: DataFrame) -> DataFrame:
-    """(response_id, pos, video_id) for video hits of search responses."""
-    ex = _explode_results(responses, "search", ["response_id"])
-    return (ex.select("response_id", "pos", video_id_of(F.col("item")).alias("video_id"))
+def extract_video_ids(responses: DataFrame, *keep: str) -> DataFrame:
+    """(response_id, pos, video_id) for video hits of search responses, then the response's ``keep`` columns."""
+    ex = _explode_results(responses, "search", ["response_id", *keep])
+    return (ex.select("response_id", "pos", video_id_of(F.col("item")).alias("video_id"), *keep)
             .where(F.col("video_id").isNotNull()))
 
 
@@ -233,8 +233,7 @@ def spec_yield(specs: DataFrame, responses: DataFrame, messages: DataFrame) -> D
 
 def video_fanout(responses: DataFrame) -> DataFrame:
     """Per found video: times found, distinct finding specs, extracted comments."""
-    found = (extract_video_ids(responses)
-             .join(responses.select("response_id", "spec_id"), "response_id")
+    found = (extract_video_ids(responses, "spec_id")
              .groupBy("video_id").agg(F.count(F.lit(1)).alias("times_found"),
                                       F.countDistinct("spec_id").alias("specs")))
     comments = extract_comments(responses).groupBy("video_id").agg(F.count(F.lit(1)).alias("comments"))
@@ -251,15 +250,13 @@ def video_comments(responses: DataFrame, window_seconds: int = COMMENT_WINDOW_SE
     the smaller response id.  The range condition is turned into an equi-join
     on time buckets of the window's width (each search probes its own bucket
     and the next), so a video found by many searches never pairs every search
-    with every comment response.
+    with every comment response.  Both joins merge sorted partitions: their
+    sides grow with the archive, so neither is collected for a broadcast.
     """
     micros = window_seconds * 1_000_000
-    searches = (extract_video_ids(responses)
-                .join(responses.where(F.col("endpoint") == "search")
-                      .select("response_id", "spec_id", F.col("fetched_at").alias("search_at")),
-                      "response_id")
-                .select(F.col("response_id").alias("search_response_id"),
-                        F.col("pos").alias("video_pos"), "video_id", "spec_id", "search_at"))
+    searches = extract_video_ids(responses, "spec_id", "fetched_at").select(
+        F.col("response_id").alias("search_response_id"), F.col("pos").alias("video_pos"),
+        "video_id", "spec_id", F.col("fetched_at").alias("search_at"))
     probes = searches.withColumn(
         "bucket", F.explode(F.array(F.floor(F.unix_micros("search_at") / micros),
                                     F.floor(F.unix_micros("search_at") / micros) + 1)))
@@ -267,7 +264,7 @@ def video_comments(responses: DataFrame, window_seconds: int = COMMENT_WINDOW_SE
                .select(F.col("response_id").alias("comment_response_id"), "spec_id", "video_id",
                        F.col("fetched_at").alias("comment_at"))
                .withColumn("bucket", F.floor(F.unix_micros("comment_at") / micros)))
-    pairs = (probes.join(threads, ["spec_id", "video_id", "bucket"])
+    pairs = (probes.join(threads.hint("merge"), ["spec_id", "video_id", "bucket"])
              .where((F.col("comment_at") >= F.col("search_at"))
                     & (F.unix_micros("comment_at") < F.unix_micros("search_at") + micros)))
     chosen = (pairs.groupBy("search_response_id", "video_pos", "video_id")
@@ -276,6 +273,6 @@ def video_comments(responses: DataFrame, window_seconds: int = COMMENT_WINDOW_SE
                       F.col("c.comment_response_id").alias("comment_response_id")))
     comments = extract_comments(responses).select(F.col("response_id").alias("comment_response_id"),
                                                   "pos", "text")
-    return chosen.join(comments, "comment_response_id").select(
+    return chosen.hint("merge").join(comments, "comment_response_id").select(
         "search_response_id", "video_pos", "video_id", "comment_response_id", "pos", "text")
 

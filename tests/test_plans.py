@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import re
 
+from newsbeat.operators import ingest
 from newsbeat.plans import corpus_jobs, enrich_jobs, message_jobs
 from tests.conftest import data_dir
 
@@ -51,3 +53,16 @@ def test_top_n_per_group_limits_before_the_shuffle(spark):
 def test_corpus_keywords_rank_inside_rows(spark):
     plan = plan_of(corpus_jobs.corpus_top_keywords(spark, data_dir("sf0.01")))
     assert "Window" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_video_comments_are_joined_without_a_broadcast(spark):
+    # Made-up responses: one search that finds one video, and the comments fetched for it a second later.
+    at = dt.datetime(2026, 11, 1, 12)
+    found = '{"items": [{"id": {"kind": "youtube#video", "videoId": "v1"}}]}'
+    thread = '{"items": [{"snippet": {"topLevelComment": {"snippet": {"textOriginal": "nice"}}}}]}'
+    responses = spark.createDataFrame(
+        [(1, 7, "search", None, at, found), (2, 7, "comments", "v1", at + dt.timedelta(seconds=1), thread)],
+        "response_id long, spec_id long, endpoint string, video_id string, fetched_at timestamp, body string")
+    pairs = ingest.video_comments(responses)
+    assert [tuple(r) for r in pairs.collect()] == [(1, 1, "v1", 2, 1, "nice")]
+    assert "Broadcast" not in plan_of(pairs)
