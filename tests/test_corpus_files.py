@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from newsbeat.sources.corpus import list_corpus_files, read_corpus, validate_corpus
+from newsbeat.sources.corpus import folder_documents, list_corpus_files, read_corpus, validate_corpus
 
 
 def test_corpus_folder_layout_is_read_like_the_listing(spark):
@@ -34,3 +34,14 @@ def test_corpus_folder_layout_is_read_like_the_listing(spark):
     status = {r.path.split(uri_root + "/")[1]: r.status for r in validate_corpus(listed, uri_root).collect()}
     assert status["sport/archive/004.txt"] == "wrong_depth" and status["tech/README.md"] == "not_txt"
     assert status["sport/002.txt"] == "empty" and status["sport/001.txt"] == "ok"
+
+
+def test_corpus_folder_is_read_by_all_cores(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{root}/sport")
+    for i in range(64):
+        with open(f"{root}/sport/{i}.txt", "w", encoding="utf-8") as fh:
+            fh.write(f"Match report {i:02d}")
+    docs = folder_documents(spark, root)
+    assert docs.count() == 64
+    assert docs.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
