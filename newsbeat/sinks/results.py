@@ -2,7 +2,7 @@
 
 Tables are Parquet folders.  A keyed merge rewrites only the partitions a
 batch touches (event day and id hash bucket for results), using dynamic
-partition overwrite on a checkpointed (lineage-cut) merge result, so
+partition overwrite, so
 re-running a batch leaves the table unchanged.
 """
 
@@ -48,15 +48,17 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     one row per key is kept from the batch.  ``partition_cols`` must be
     functions of the keys, so a key never moves between partitions: only the
     partitions the batch touches are read and rewritten (dynamic partition
-    overwrite), however large the table has grown.  The merge result is
-    checkpointed first, so the overwrite never reads what it replaces, and
-    merging the same batch twice changes nothing.  ``unique_keys`` skips the
+    overwrite), however large the table has grown.  Spark writes new files
+    beside the old partitions and swaps them when all tasks are done, so the
+    merge can read what it replaces; merging the same batch twice changes
+    nothing.  Rows are gathered by partition first, or every task would leave
+    a file in every partition for the next merge to open.  ``unique_keys`` skips the
     per-key deduplication for batches that already hold one row per key
     (such as aggregation output).
     """
     batch = batch if unique_keys else batch.dropDuplicates(keys)
     if not table_exists(spark, path):
-        batch.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        batch.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
         return
     incoming = cut_lineage(batch)
     current = spark.read.parquet(path)
@@ -69,8 +71,8 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     key_match = [current[k].eqNullSafe(incoming[k]) for k in keys]
     kept = (current.join(touched, partition_cols, "left_semi")
             .join(incoming.select(*keys), key_match, "left_anti"))
-    merged = cut_lineage(kept.unionByName(incoming.select(*current.columns)))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    merged = kept.unionByName(incoming.select(*current.columns))
+    (merged.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 

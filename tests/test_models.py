@@ -17,7 +17,7 @@ from newsbeat.operators.vectorize import fit_vectorizer, long_form, top_indices
 from newsbeat.plans import corpus_jobs, enrich_jobs
 from newsbeat.plans.bundle import corpus, load_bundle
 from newsbeat.session import fresh_dir
-from newsbeat.sinks.results import read_results, upsert_results
+from newsbeat.sinks.results import merge_by_key, read_results, upsert_results
 from newsbeat.sources.messages import RECORD_KEY, distinct_records, read_messages
 from tests.conftest import data_dir, rows_of
 from tests.test_message_reports import records, text_of
@@ -333,3 +333,15 @@ def test_vectorizer_is_fitted_without_a_classifier(spark, monkeypatch):
     path = data_dir("sf0.001")
     for job in (corpus_jobs.corpus_top_keywords, corpus_jobs.tfidf_vectors, corpus_jobs.term_frequencies):
         assert job(spark, path).count() > 0
+
+
+def test_merge_leaves_one_file_per_small_partition(spark):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    old = spark.range(0, 800, numPartitions=8).select("id", F.lit("old").alias("state"), (F.col("id") % 4).alias("part"))
+    new = spark.range(400, 1200, numPartitions=8).select("id", F.lit("new").alias("state"), (F.col("id") % 4).alias("part"))
+    for batch in (old, new, new):
+        merge_by_key(spark, batch, table, ["id"], ["part"], unique_keys=True)
+        assert spark.read.parquet(table).select("_metadata.file_path").distinct().count() == 4
+    merged = {r.id: r.state for r in spark.read.parquet(table).collect()}
+    assert merged == {i: "old" if i < 400 else "new" for i in range(1200)}
+    assert spark.read.parquet(table).count() == 1200
